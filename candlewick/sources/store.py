@@ -50,14 +50,16 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def append_raw(df: DataFrame, path: str, ts_col: str) -> None:
-    """Write raw rows partitioned by UTC date of ``ts_col`` and ``batch_id``; a batch
-    written again replaces its own partitions."""
+def append_raw(df: DataFrame, path: str, ts_col: str, by_batch: bool = True) -> None:
+    """Write raw rows partitioned by UTC date of ``ts_col`` and, when ``by_batch``, by
+    ``batch_id``: a batch written again replaces its own partitions. Without
+    ``by_batch`` the load replaces the days it holds rows for."""
     out = df.withColumn("dt", utc_date(ts_col))
+    parts = ["dt", "batch_id"] if by_batch else ["dt"]
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt", "batch_id")
+        .partitionBy(*parts)
         .parquet(path)
     )
 
@@ -70,6 +72,15 @@ def read_store(spark: SparkSession, path: str, ddl: str | None = None) -> DataFr
     return reader.parquet(path)
 
 
+def read_days(spark: SparkSession, path: str, ddl: str, days: list[str]) -> DataFrame:
+    """Read only the listed ``dt`` folders of a store, so neither listing nor scan touches
+    other days."""
+    paths = [f"{path.rstrip('/')}/dt={d}" for d in days if exists(spark, f"{path.rstrip('/')}/dt={d}")]
+    if not paths:
+        return spark.createDataFrame([], ddl)
+    return spark.read.option("basePath", path).schema(ddl).parquet(*paths)
+
+
 def write_days(df: DataFrame, path: str, date_col: str = "dt") -> None:
     """Replace the ``date_col`` partitions that ``df`` holds rows for; other days stay."""
     (
@@ -92,19 +103,21 @@ def expire(spark: SparkSession, path: str, ddl: str, ts_col: str, cutoff: dt.dat
     days = [d for d in list_partitions(spark, path, "dt") if dt.date.fromisoformat(d) <= cutoff_day]
     if not days:
         return 0
-    table = read_store(spark, path, ddl)
+    table = read_days(spark, path, ddl, days)
     cut = F.to_timestamp(F.lit(cutoff.isoformat(sep=" ")))
-    expired = table.filter(F.col("dt") <= F.lit(cutoff_day)).agg(F.count_if(F.col(ts_col) < cut)).first()[0]
+    expired = table.agg(F.count_if(F.col(ts_col) < cut)).first()[0]
     if not expired:
         return 0
     boundary = cutoff_day.isoformat()
     if boundary in days:
+        by_batch = bool(list_partitions(spark, f"{path.rstrip('/')}/dt={boundary}", "batch_id"))
+        sub = ["batch_id"] if by_batch else []
         staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
         keep = table.filter((F.col("dt") == F.lit(cutoff_day)) & (F.col(ts_col) >= cut))
-        keep.drop("dt").write.mode("overwrite").partitionBy("batch_id").parquet(staging)
+        keep.drop("dt").write.mode("overwrite").partitionBy(*sub).parquet(staging)
         delete_path(spark, f"{path.rstrip('/')}/dt={boundary}")
-        staged = spark.read.parquet(staging).withColumn("dt", F.lit(cutoff_day))
-        staged.write.mode("append").partitionBy("dt", "batch_id").parquet(path)
+        staged = spark.read.schema(keep.drop("dt").schema).parquet(staging).withColumn("dt", F.lit(cutoff_day))
+        staged.write.mode("append").partitionBy("dt", *sub).parquet(path)
         delete_path(spark, staging)
     for d in days:
         if d != boundary:
