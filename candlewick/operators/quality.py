@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from candlewick.session import checkpoint_root
 
-_ORDER = F.struct("timestamp", "partition", "offset")
+def _order():
+    return F.struct("timestamp", "partition", "offset")
 
 
 def message_keys(messages: DataFrame) -> DataFrame:
     """One row per (message, distinct symbol) with the message's order and envelope time."""
     return messages.select(
-        _ORDER.alias("ord"), "envelope_time", F.explode(F.array_distinct("symbols")).alias("symbol")
+        _order().alias("ord"), "envelope_time", F.explode(F.array_distinct("symbols")).alias("symbol")
     )
 
 
@@ -44,7 +45,7 @@ def resolve_key_conflicts(messages: DataFrame, stored: DataFrame, max_rounds: in
     """
     spark = messages.sparkSession
     checkpoint_root(spark)
-    msgs = messages.withColumn("ord", _ORDER)
+    msgs = messages.withColumn("ord", _order())
     keys = message_keys(messages)
     stored_keys = stored.select(F.col("currency").alias("symbol"), F.col("timestamp").alias("envelope_time"))
     stored_hit = keys.join(stored_keys, ["symbol", "envelope_time"], "left_semi").select("ord").distinct()

@@ -25,3 +25,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema, so scans prune columns and
     push filters down to Parquet."""
     return spark.read.schema(S.struct_type(TABLE_SCHEMAS[name])).parquet(table_path(data_dir, name))
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are; a single landed file as a
+    glob naming just that file (file streams list folders or patterns, not files)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return path[:-1] + f"[{path[-1]}]"
+    return path
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landed table read as a stream of new files, with its declared schema."""
+    reader = spark.readStream.schema(S.struct_type(TABLE_SCHEMAS[name]))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_source_path(spark, table_path(data_dir, name)))

@@ -80,5 +80,7 @@ def read_topic_stream(spark: SparkSession, target: str, topic: str, max_files_pe
         reader = spark.readStream.schema(S.struct_type(S.TOPIC_MESSAGE_DDL))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        df = reader.parquet(target).filter(F.col("topic") == topic)
+        from candlewick.sources.tables import stream_source_path
+
+        df = reader.parquet(stream_source_path(spark, target)).filter(F.col("topic") == topic)
     return df.select("key", "value", "topic", "partition", "offset", "timestamp")
