@@ -75,6 +75,68 @@ def normalized_coin(coin_text: Column) -> Column:
     return F.struct(*fields, quotes.alias("quotes"))
 
 
+def parse_coins(coins: Column) -> Column:
+    """Parse each coin text once: its top-level keys, the coin, and each quote's keys
+    and fields. Later expressions read this struct instead of re-parsing the text."""
+    empty = F.array().cast("array<string>")
+
+    def one(c):
+        coin = parse_coin(c)
+        quotes = F.transform(
+            coin.getField("quotes"),
+            lambda q: F.struct(F.coalesce(F.json_object_keys(q), empty).alias("keys"), parse_quote(q).alias("q")),
+        )
+        return F.struct(F.coalesce(F.json_object_keys(c), empty).alias("keys"), coin.alias("coin"), quotes.alias("quotes"))
+
+    return F.transform(coins, one)
+
+
+def _missing(keys: Column, required: list[str]) -> Column:
+    return F.size(F.array_except(F.array(*[F.lit(k) for k in required]), keys)) > 0
+
+
+def parsed_coin_reason(p: Column) -> Column:
+    """``missing_key``, ``no_quotes`` or NULL for one parsed coin (see ``parse_coins``)."""
+    quote_gap = F.coalesce(F.exists(p.getField("quotes"), lambda q: _missing(q.getField("keys"), S.REQUIRED_QUOTE_KEYS)), F.lit(False))
+    return F.when(_missing(p.getField("keys"), S.REQUIRED_COIN_KEYS) | quote_gap, F.lit("missing_key")).when(
+        F.coalesce(F.size(p.getField("quotes")), F.lit(0)) == 0, F.lit("no_quotes")
+    )
+
+
+def parsed_poll_reason(parsed: Column) -> Column:
+    """Why a listing poll is rejected whole, or NULL, from its parsed kept coins.
+
+    Checks run in this order: no coin list, empty list, a missing required key, empty
+    quotes, a NULL symbol, a symbol or name over its stored length, two coins sharing a
+    symbol (compared exactly)."""
+    reasons = F.transform(parsed, parsed_coin_reason)
+    symbols = F.transform(parsed, lambda p: p.getField("coin").getField("symbol"))
+    return (
+        F.when(parsed.isNull(), F.lit("bad_body"))
+        .when(F.size(parsed) == 0, F.lit("empty_poll"))
+        .when(F.array_contains(reasons, "missing_key"), F.lit("missing_key"))
+        .when(F.array_contains(reasons, "no_quotes"), F.lit("no_quotes"))
+        .when(F.exists(symbols, lambda s: s.isNull()), F.lit("null_column"))
+        .when(
+            F.exists(
+                parsed,
+                lambda p: (F.length(p.getField("coin").getField("symbol")) > S.MAX_CURRENCY_LEN)
+                | F.coalesce(F.length(p.getField("coin").getField("name")) > S.MAX_NAME_LEN, F.lit(False)),
+            ),
+            F.lit("too_long"),
+        )
+        .when(F.size(F.array_distinct(symbols)) < F.size(symbols), F.lit("duplicate_key"))
+    )
+
+
+def parsed_record(p: Column) -> Column:
+    """The snake-case envelope record of one parsed coin."""
+    c = p.getField("coin")
+    fields = [c.getField(src).alias(dst) for src, dst, _ in S.COIN_FIELDS]
+    quotes = F.transform(p.getField("quotes"), lambda q: normalized_quote(q.getField("q")))
+    return F.struct(*fields, quotes.alias("quotes"))
+
+
 def listing_reject_reason(coins: Column) -> Column:
     """Why a listing poll is rejected whole, or NULL when it is accepted.
 

@@ -119,21 +119,21 @@ def coin_reject_reasons(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> D
 
 def judged_polls(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> DataFrame:
     """One row per landed listing poll that answered 200 with a JSON body: its kept
-    coins (the first ``limit``) and the reason the poll is rejected whole, or NULL."""
+    coins (the first ``limit``), parsed once, and the reason the poll is rejected whole,
+    or NULL."""
     base = _ok(responses).filter(P.parses_as_object(F.col("body")))
     coins = F.slice(P.listing_coins(F.col("body")), 1, limit)
-    return base.select(
-        "poll_id", "polled_at", coins.alias("coins"),
-    ).withColumn("reject_reason", P.listing_reject_reason(F.col("coins")))
+    parsed = base.select("poll_id", "polled_at", P.parse_coins(coins).alias("parsed"))
+    # Copies are dropped (an aggregate) before callers filter on the reason, so the
+    # filter cannot be pushed below the parse and repeat it.
+    return parsed.withColumn("reject_reason", P.parsed_poll_reason(F.col("parsed"))).dropDuplicates(["poll_id"])
 
 
 def accepted_polls(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> DataFrame:
     """Listing polls accepted for publishing, one row per poll_id, with their kept coins
     as normalized records (the envelope's ``data``) in list order."""
     j = judged_polls(responses, limit).filter(F.col("reject_reason").isNull())
-    return j.select(
-        "poll_id", "polled_at", F.transform("coins", P.normalized_coin).alias("records"),
-    ).dropDuplicates(["poll_id"])
+    return j.select("poll_id", "polled_at", F.transform("parsed", P.parsed_record).alias("records"))
 
 
 def rejected_polls(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> DataFrame:

@@ -21,10 +21,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON text that jobs parse: CPU-heavy per row.
+JSON_TABLES = {"listing_responses", "candle_responses", "topic_messages"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema, so scans prune columns and
-    push filters down to Parquet."""
-    return spark.read.schema(S.struct_type(TABLE_SCHEMAS[name])).parquet(table_path(data_dir, name))
+    push filters down to Parquet.
+
+    JSON-carrying tables landed as fewer files than the cluster has cores are spread
+    over all cores first, since parsing dominates their cost; a large table already
+    has more splits than cores and is read as it lies."""
+    df = spark.read.schema(S.struct_type(TABLE_SCHEMAS[name])).parquet(table_path(data_dir, name))
+    if name in JSON_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
