@@ -167,3 +167,12 @@ def lag_report(messages: DataFrame, late_after_seconds: float = 3600.0) -> DataF
         F.count_if(F.col("lag") > late_after_seconds).alias("late_messages"),
         F.max("lag").cast("double").alias("max_lag_seconds"),
     )
+
+
+# DuckDB reference for dedup_messages over a view named topic_messages.
+MESSAGE_DEDUP_SQL = """
+SELECT topic, arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+       arg_min("offset", ("timestamp", "partition", "offset")) AS "offset",
+       min("timestamp") AS "timestamp", count(*) AS copies
+FROM topic_messages GROUP BY topic, value
+"""

@@ -200,3 +200,49 @@ def nightly_price_append(spark: SparkSession, data_dir: str, history_path: str,
     rows.write.mode("append").partitionBy("dt").parquet(history_path)
     return rows
 
+
+
+# DuckDB reference SQL over views named after the tables, for the default as_of.
+_AS_OF_SQL = "TIMESTAMPTZ '2025-05-29 00:05:00+00'"
+
+# Raw ticks left after 14-day retention.
+RETAINED_TICKS_SQL = f"""
+SELECT * FROM raw_ticks WHERE "timestamp" >= {_AS_OF_SQL} - INTERVAL 14 DAY
+"""
+
+# Raw candles left after 14-day retention, repeats kept.
+RETAINED_CANDLES_SQL = f"""
+SELECT * FROM raw_candles WHERE record_datetime >= {_AS_OF_SQL} - INTERVAL 14 DAY
+"""
+
+# Raw ticks as the partitioned store returns them.
+RAW_APPEND_SQL = """
+SELECT *, CAST(timezone('UTC', "timestamp") AS DATE) AS dt FROM raw_ticks
+"""
+
+# Price history rows with the date of the bucket start.
+HISTORY_WRITE_SQL = f"""
+SELECT *, CAST(timezone('UTC', record_datetime - INTERVAL 1 HOUR) AS DATE) AS dt
+FROM ({rollups.HOURLY_PRICES_SQL})
+"""
+
+# Price history after catching up every day before as_of.
+CATCH_UP_SQL = f"""
+SELECT * FROM ({rollups.HOURLY_PRICES_SQL})
+WHERE record_datetime - INTERVAL 1 HOUR < CAST(CAST(timezone('UTC', {_AS_OF_SQL}) AS DATE) AS TIMESTAMPTZ)
+"""
+
+# Rows written and expired by the nightly run at as_of.
+DAILY_MAINTENANCE_SQL = f"""
+WITH day AS (SELECT CAST(timezone('UTC', {_AS_OF_SQL}) AS DATE) - 1 AS d)
+SELECT 'price_history' AS table_name, count(*) AS rows_written, 0 AS rows_expired
+FROM ({rollups.HOURLY_PRICES_SQL}) p, day
+WHERE CAST(timezone('UTC', p.record_datetime - INTERVAL 1 HOUR) AS DATE) = day.d
+UNION ALL
+SELECT 'ohlc_history', count(*), 0 FROM ({rollups.HOURLY_OHLC_SQL}) o, day
+WHERE CAST(timezone('UTC', o.record_datetime - INTERVAL 1 HOUR) AS DATE) = day.d
+UNION ALL
+SELECT 'raw_ticks', 0, count(*) FROM raw_ticks WHERE "timestamp" < {_AS_OF_SQL} - INTERVAL 14 DAY
+UNION ALL
+SELECT 'raw_candles', 0, count(*) FROM raw_candles WHERE record_datetime < {_AS_OF_SQL} - INTERVAL 14 DAY
+"""

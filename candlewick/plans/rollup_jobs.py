@@ -143,3 +143,38 @@ def expired_row_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     return t.select(F.lit("raw_ticks").alias("table_name"), "expired_rows").unionByName(
         c.select(F.lit("raw_candles").alias("table_name"), "expired_rows")
     )
+
+
+# DuckDB reference SQL over views named after the tables, for the default as_of.
+_AS_OF_SQL = "TIMESTAMPTZ '2025-05-29 00:05:00+00'"
+
+# Raw ticks in the one-day lookback.
+LOOKBACK_TICKS_SQL = f"""
+SELECT * FROM raw_ticks WHERE "timestamp" >= {_AS_OF_SQL} - INTERVAL 1 DAY
+"""
+
+# Hourly prices over the one-day lookback.
+NIGHTLY_PRICE_ROLLUP_SQL = rollups.HOURLY_PRICES_SQL.replace(
+    "FROM raw_ticks", f'FROM raw_ticks WHERE "timestamp" >= {_AS_OF_SQL} - INTERVAL 1 DAY'
+)
+
+# Hourly bars over the one-day lookback, close from the first candle.
+NIGHTLY_OHLC_ROLLUP_SQL = rollups.HOURLY_OHLC_SQL.replace(
+    "FROM raw_candles", f"FROM raw_candles WHERE record_datetime >= {_AS_OF_SQL} - INTERVAL 1 DAY"
+)
+
+# Rows per raw table that 14-day retention removes.
+EXPIRED_ROW_COUNTS_SQL = f"""
+SELECT 'raw_ticks' AS table_name, count(*) AS expired_rows FROM raw_ticks
+ WHERE "timestamp" < {_AS_OF_SQL} - INTERVAL 14 DAY
+UNION ALL
+SELECT 'raw_candles', count(*) FROM raw_candles WHERE record_datetime < {_AS_OF_SQL} - INTERVAL 14 DAY
+"""
+
+# Each currency's latest tick at or before as_of.
+LATEST_TICK_SQL = f"""
+SELECT * EXCLUDE (rn, batch_id) FROM (
+  SELECT *, row_number() OVER (PARTITION BY currency ORDER BY "timestamp" DESC) AS rn
+  FROM raw_ticks WHERE "timestamp" <= {_AS_OF_SQL}
+) WHERE rn = 1
+"""

@@ -65,3 +65,13 @@ def poll_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     if not store.exists(spark, f"{root}/metrics"):
         return spark.createDataFrame([], METRIC_DDL).drop("dt")
     return store.read_store(spark, f"{root}/metrics", METRIC_DDL).drop("dt")
+
+
+# DuckDB reference for the drained per-hour metrics over a view named poll_log.
+POLL_METRICS_BY_HOUR_SQL = """
+WITH p AS (SELECT DISTINCT ON (poll_id) * FROM poll_log)
+SELECT source, time_bucket(INTERVAL 1 HOUR, polled_at) AS hour_start, count(*) AS polls,
+       sum(requests) AS requests, sum(failed_requests) AS failed_requests, sum(items) AS items,
+       sum(payload_bytes) AS payload_bytes
+FROM p GROUP BY ALL
+"""

@@ -26,3 +26,9 @@ def topic_subscribe(spark: SparkSession, data_dir: str, topic: str = S.CANDLE_TO
     land_topic(spark, source, topic, f"{root}/landed", f"{root}/checkpoint")
     land_topic(spark, source, topic, f"{root}/landed", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/landed")
+
+
+# DuckDB reference for the landed candle topic over a view named topic_messages.
+LANDED_CANDLE_TOPIC_SQL = """
+SELECT "partition", "offset", "timestamp", value FROM topic_messages WHERE topic = 'mkt.candles.raw'
+"""

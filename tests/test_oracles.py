@@ -2,8 +2,10 @@
 
 import pytest
 
-from candlewick.operators import metrics, rollups, symbols
-from candlewick.plans import metrics_jobs, rollup_jobs
+from candlewick.operators import envelopes, metrics, rollups, symbols
+from candlewick.plans import ingest_jobs, maintenance, metrics_jobs, rollup_jobs
+from candlewick.streaming import hourly, subscribe
+from candlewick.streaming import metrics as stream_metrics
 from tests.compare import assert_same
 
 CASES = [
@@ -25,6 +27,22 @@ CASES = [
     (metrics_jobs.poll_volume_totals, metrics.POLL_VOLUME_TOTALS_SQL),
     (metrics_jobs.poll_duration_summary, metrics.POLL_DURATION_SUMMARY_SQL),
     (metrics_jobs.poll_duration_histogram, metrics.POLL_DURATION_HISTOGRAM_SQL),
+    (rollup_jobs.lookback_filter, rollup_jobs.LOOKBACK_TICKS_SQL),
+    (rollup_jobs.nightly_price_rollup_as_written, rollup_jobs.NIGHTLY_PRICE_ROLLUP_SQL),
+    (rollup_jobs.nightly_ohlc_rollup_as_written, rollup_jobs.NIGHTLY_OHLC_ROLLUP_SQL),
+    (rollup_jobs.expired_row_counts, rollup_jobs.EXPIRED_ROW_COUNTS_SQL),
+    (rollup_jobs.latest_tick_per_currency, rollup_jobs.LATEST_TICK_SQL),
+    (ingest_jobs.message_dedup, envelopes.MESSAGE_DEDUP_SQL),
+    (maintenance.retain_ticks, maintenance.RETAINED_TICKS_SQL),
+    (maintenance.retain_candles, maintenance.RETAINED_CANDLES_SQL),
+    (maintenance.raw_append, maintenance.RAW_APPEND_SQL),
+    (maintenance.history_write, maintenance.HISTORY_WRITE_SQL),
+    (maintenance.daily_maintenance, maintenance.DAILY_MAINTENANCE_SQL),
+    (maintenance.maintenance_catch_up, maintenance.CATCH_UP_SQL),
+    (hourly.hourly_prices_stream, rollups.HOURLY_PRICES_SQL),
+    (hourly.hourly_ohlc_stream, rollups.HOURLY_OHLC_SQL),
+    (stream_metrics.poll_metrics_stream, stream_metrics.POLL_METRICS_BY_HOUR_SQL),
+    (subscribe.topic_subscribe, subscribe.LANDED_CANDLE_TOPIC_SQL),
 ]
 
 
