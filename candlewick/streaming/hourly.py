@@ -101,16 +101,18 @@ def ohlc_view(state: DataFrame) -> DataFrame:
     )
 
 
+def maintain(spark: SparkSession, stream: DataFrame, merge, history: str, checkpoint: str) -> None:
+    """Drain ``stream`` into ``history`` with ``merge`` (``merge_prices`` or
+    ``merge_ohlc``); resumable from ``checkpoint``."""
+    drain(stream, checkpoint, lambda batch, _batch_id: merge(batch, history))
+
+
 def _run(spark: SparkSession, data_dir: str, table: str, merge, label: str, state_ddl: str) -> DataFrame:
     ensure_utc(spark)
     root = run_dir(spark, label)
     hist = f"{root}/history"
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge(batch, hist)
-
     for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
-        drain(stream_table(spark, data_dir, table), f"{root}/checkpoint", on_batch)
+        maintain(spark, stream_table(spark, data_dir, table), merge, hist, f"{root}/checkpoint")
     if not store.exists(spark, hist):
         return spark.createDataFrame([], state_ddl)
     return store.read_store(spark, hist, state_ddl)
