@@ -33,9 +33,11 @@ def before(df: DataFrame, ts_col: str, cutoff: dt.datetime, date_col: str | None
     return out
 
 
-def expired_count(df: DataFrame, ts_col: str, cutoff: dt.datetime) -> Column:
-    """Aggregate: rows that retention at ``cutoff`` removes, repeats counted each time."""
-    return F.count_if(F.col(ts_col) < _ts(cutoff))
+def expired_rows(df: DataFrame, ts_col: str, cutoff: dt.datetime) -> DataFrame:
+    """One row, ``expired_rows``: rows that retention at ``cutoff`` removes, repeats
+    counted each time. The filter reaches the Parquet scan, so row groups that hold
+    only recent rows are skipped."""
+    return before(df, ts_col, cutoff).agg(F.count(F.lit(1)).alias("expired_rows"))
 
 
 def with_utc_date(df: DataFrame, ts_col: str, name: str = "dt") -> DataFrame:

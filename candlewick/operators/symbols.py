@@ -3,7 +3,7 @@ candle poller requests, renames, and current snapshots."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick import schemas as S
@@ -35,8 +35,10 @@ def symbol_renames(ticks: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("ticks"),
         )
     )
-    renamed = per_name.groupBy("currency").agg(F.count(F.lit(1)).alias("names")).filter("names >= 2")
-    return per_name.join(renamed.select("currency"), "currency", "left_semi")
+    # The window runs over the aggregated (currency, name) rows, a handful per currency,
+    # so the raw table is scanned once and no currency's ticks meet in one task.
+    names = F.count(F.lit(1)).over(Window.partitionBy("currency"))
+    return per_name.withColumn("__names", names).filter("__names >= 2").drop("__names")
 
 
 def latest_ticks(ticks: DataFrame, as_of_literal: str) -> DataFrame:

@@ -136,10 +136,8 @@ def nightly_ohlc_rollup_as_written(spark: SparkSession, data_dir: str, as_of: st
 def expired_row_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rows per raw table that 14-day retention removes at ``as_of``."""
     cutoff = as_timestamp(as_of) - dt.timedelta(days=S.RETENTION_DAYS)
-    t = _ticks(spark, data_dir).agg(retention.expired_count(None, "timestamp", cutoff).alias("expired_rows"))
-    c = _candles(spark, data_dir).agg(
-        retention.expired_count(None, "record_datetime", cutoff).alias("expired_rows")
-    )
+    t = retention.expired_rows(_ticks(spark, data_dir), "timestamp", cutoff)
+    c = retention.expired_rows(_candles(spark, data_dir), "record_datetime", cutoff)
     return t.select(F.lit("raw_ticks").alias("table_name"), "expired_rows").unionByName(
         c.select(F.lit("raw_candles").alias("table_name"), "expired_rows")
     )
