@@ -23,7 +23,8 @@ _SUM_DECIMAL = "decimal(38,12)"
 
 
 def distinct_polls(poll_log: DataFrame) -> DataFrame:
-    """One row per poll_id (logged copies are identical)."""
+    """One row per poll_id (logged copies are identical). The metric functions below
+    take this frame, so a plain row count is the number of distinct polls."""
     return poll_log.dropDuplicates(["poll_id"])
 
 
@@ -34,7 +35,7 @@ def exact_sum(col: str):
 
 def request_counts(polls: DataFrame) -> DataFrame:
     return polls.groupBy("source").agg(
-        F.count_distinct("poll_id").alias("polls"),
+        F.count(F.lit(1)).alias("polls"),
         F.sum("requests").alias("requests"),
         F.sum("failed_requests").alias("failed_requests"),
     )
@@ -42,7 +43,7 @@ def request_counts(polls: DataFrame) -> DataFrame:
 
 def volume_totals(polls: DataFrame) -> DataFrame:
     return polls.groupBy("source").agg(
-        F.count_distinct("poll_id").alias("polls"),
+        F.count(F.lit(1)).alias("polls"),
         F.sum("items").alias("items"),
         F.sum("payload_bytes").alias("payload_bytes"),
     )
@@ -80,7 +81,7 @@ def duration_quantiles(polls: DataFrame, qs: list[float] = DURATION_QUANTILES, a
 def poll_metrics(polls: DataFrame) -> DataFrame:
     """Every counter and summary per source in one aggregation."""
     return polls.groupBy("source").agg(
-        F.count_distinct("poll_id").alias("polls"),
+        F.count(F.lit(1)).alias("polls"),
         F.sum("requests").alias("requests"),
         F.sum("failed_requests").alias("failed_requests"),
         F.sum("items").alias("items"),
