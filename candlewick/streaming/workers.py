@@ -61,10 +61,16 @@ def _decoded(batch: DataFrame, record_ddl: str) -> DataFrame:
     )
 
 
-def judge_listing_messages(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every listing message of a batch with ``reject_reason`` (NULL when accepted):
-    bad_json, empty_poll, null_column, too_long or duplicate_key."""
-    d = _decoded(batch, S.COIN_RECORD_DDL)
+def decode_listing_batch(batch: DataFrame) -> DataFrame:
+    """A listing micro-batch with ``decoded``, ``source``, ``envelope_time`` and parsed
+    ``records``."""
+    return _decoded(batch, S.COIN_RECORD_DDL)
+
+
+def judge_listing_messages(d: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every decoded listing message (see ``decode_listing_batch``) with
+    ``reject_reason`` (NULL when accepted): bad_json, empty_poll, null_column,
+    too_long or duplicate_key."""
     first = (
         F.when(~F.col("decoded"), F.lit("bad_json"))
         .when(F.size("records") == 0, F.lit("empty_poll"))
@@ -104,13 +110,14 @@ def listing_batch_writer(sink: str, quarantine: str, load: str):
         load_id = _load_id(load, batch_id)
         spark = batch.sparkSession
         batch = batch.persist()
+        decoded = decode_listing_batch(batch).persist()
         try:
             days = [
                 r[0].isoformat()
-                for r in _decoded(batch, "symbol string").select(utc_date("envelope_time")).distinct().collect()
+                for r in decoded.select(utc_date("envelope_time")).distinct().collect()
                 if r[0] is not None
             ]
-            judged = judge_listing_messages(batch, _stored_ticks(spark, sink, days, load_id)).persist()
+            judged = judge_listing_messages(decoded, _stored_ticks(spark, sink, days, load_id)).persist()
             ticks = ticks_from_records(judged.filter(F.col("reject_reason").isNull()), "envelope_time", "records")
             store.append_raw(ticks.withColumn("batch_id", F.lit(load_id)), sink, "timestamp")
             _quarantine(judged.filter(F.col("reject_reason").isNotNull()), quarantine, load_id)
@@ -119,6 +126,7 @@ def listing_batch_writer(sink: str, quarantine: str, load: str):
             log.exception("listing micro-batch %s failed; its messages are quarantined", batch_id)
             _quarantine(batch.withColumn("reject_reason", F.lit("batch_failed")), quarantine, load_id)
         finally:
+            decoded.unpersist()
             batch.unpersist()
 
     return write
