@@ -132,10 +132,26 @@ def judged_polls(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> DataFram
 def accepted_polls(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> DataFrame:
     """Listing polls accepted for publishing, one row per poll_id, with their kept coins
     as normalized records (the envelope's ``data``) in list order."""
-    j = judged_polls(responses, limit).filter(F.col("reject_reason").isNull())
+    return accepted_from(judged_polls(responses, limit))
+
+
+def accepted_from(judged: DataFrame) -> DataFrame:
+    """Accepted polls of a ``judged_polls`` frame, as normalized records."""
+    j = judged.filter(F.col("reject_reason").isNull())
     return j.select("poll_id", "polled_at", F.transform("parsed", P.parsed_record).alias("records"))
 
 
+def rejected_from(judged: DataFrame, responses: DataFrame) -> DataFrame:
+    """Rejected polls of a ``judged_polls`` frame, plus 200 responses whose body is not
+    JSON (``bad_body``), one row per poll."""
+    bad_json = _ok(responses).filter(~P.parses_as_object(F.col("body"))).select(
+        "poll_id", "polled_at", F.lit("bad_body").alias("reject_reason")
+    ).dropDuplicates(["poll_id"])
+    return judged.filter(F.col("reject_reason").isNotNull()).select("poll_id", "polled_at", "reject_reason").unionByName(
+        bad_json
+    )
+
+
 def rejected_polls(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> DataFrame:
     """Listing polls rejected whole, with the reason (copies once)."""
     j = judged_polls(responses, limit)

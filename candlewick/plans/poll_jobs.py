@@ -67,10 +67,13 @@ def _append(df: DataFrame, path: str) -> None:
 def run_listing_poll(responses: DataFrame, out: PollOutputs) -> DataFrame:
     """Publish accepted listing polls and write the side reports; returns the accepted
     poll summaries."""
-    accepted = listings.accepted_polls(responses).checkpoint()
+    judged = listings.judged_polls(responses).checkpoint()
+    accepted = listings.accepted_from(judged)
     write_topic(listing_messages(accepted).select("key", "value", "topic"), out.topic)
-    _append(listings.rejected_polls(responses).withColumn("source", F.lit(S.LISTING_SOURCE)), out.rejected)
-    _append(listings.empty_polls(responses).withColumn("source", F.lit(S.LISTING_SOURCE)), out.empty_polls)
+    rejected = listings.rejected_from(judged, responses).withColumn("source", F.lit(S.LISTING_SOURCE))
+    _append(rejected, out.rejected)
+    empty = judged.filter(F.col("reject_reason") == "empty_poll").select("poll_id", "polled_at")
+    _append(empty.withColumn("source", F.lit(S.LISTING_SOURCE)), out.empty_polls)
     failed = (
         responses.dropDuplicates(["poll_id"]).groupBy("poll_id")
         .agg(F.count_if(F.col("status") != 200).alias("failed_requests"))
