@@ -178,7 +178,7 @@ def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     ticks = read_table(spark, data_dir, "raw_ticks")
     store.append_raw(ticks, path, "timestamp")
     store.append_raw(ticks, path, "timestamp")
-    return store.read_store(spark, path, RAW_TICK_STORE_DDL)
+    return store.read_store(spark, path, RAW_TICK_STORE_DDL).select(*S.RAW_TICK_COLUMNS, "batch_id", "dt")
 
 
 def history_write(spark: SparkSession, data_dir: str) -> DataFrame:
