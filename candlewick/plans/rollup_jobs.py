@@ -176,3 +176,24 @@ SELECT * EXCLUDE (rn, batch_id) FROM (
   FROM raw_ticks WHERE "timestamp" <= {_AS_OF_SQL}
 ) WHERE rn = 1
 """
+
+
+def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars per name and symbol from the raw candles."""
+    from candlewick.operators.reports import daily_ohlc as bars
+
+    return bars(_candles(spark, data_dir))
+
+
+def tick_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with no tick inside each currency's observed span."""
+    from candlewick.operators.reports import tick_coverage_gaps as gaps
+
+    return gaps(_ticks(spark, data_dir))
+
+
+def tick_candle_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly closing price by ticks versus by candles, per symbol."""
+    from candlewick.operators.reports import tick_candle_divergence as divergence
+
+    return divergence(_ticks(spark, data_dir), _candles(spark, data_dir))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from candlewick.operators import envelopes, metrics, rollups, symbols
+from candlewick.operators import envelopes, metrics, reports, rollups, symbols
 from candlewick.plans import ingest_jobs, maintenance, metrics_jobs, rollup_jobs
 from candlewick.streaming import hourly, subscribe
 from candlewick.streaming import metrics as stream_metrics
@@ -43,6 +43,9 @@ CASES = [
     (hourly.hourly_ohlc_stream, rollups.HOURLY_OHLC_SQL),
     (stream_metrics.poll_metrics_stream, stream_metrics.POLL_METRICS_BY_HOUR_SQL),
     (subscribe.topic_subscribe, subscribe.LANDED_CANDLE_TOPIC_SQL),
+    (rollup_jobs.daily_ohlc, reports.DAILY_OHLC_SQL),
+    (rollup_jobs.tick_coverage_gaps, reports.TICK_COVERAGE_GAPS_SQL),
+    (rollup_jobs.tick_candle_divergence, reports.TICK_CANDLE_DIVERGENCE_SQL),
 ]
 
 
