@@ -103,12 +103,17 @@ def expire(spark: SparkSession, path: str, ddl: str, ts_col: str, cutoff: dt.dat
     days = [d for d in list_partitions(spark, path, "dt") if dt.date.fromisoformat(d) <= cutoff_day]
     if not days:
         return 0
-    table = read_days(spark, path, ddl, days)
+    boundary = cutoff_day.isoformat()
     cut = F.to_timestamp(F.lit(cutoff.isoformat(sep=" ")))
-    expired = table.agg(F.count_if(F.col(ts_col) < cut)).first()[0]
+    # Whole days before the cutoff's day expire entirely: a row count needs no column
+    # data. Only the boundary day is filtered on time.
+    whole = [d for d in days if d != boundary]
+    expired = read_days(spark, path, ddl, whole).count() if whole else 0
+    if boundary in days:
+        table = read_days(spark, path, ddl, [boundary])
+        expired += table.filter(F.col(ts_col) < cut).count()
     if not expired:
         return 0
-    boundary = cutoff_day.isoformat()
     if boundary in days:
         by_batch = bool(list_partitions(spark, f"{path.rstrip('/')}/dt={boundary}", "batch_id"))
         sub = ["batch_id"] if by_batch else []
