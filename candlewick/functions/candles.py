@@ -52,8 +52,13 @@ def entries(result: Column, key: Column) -> Column:
 
 
 def cursor_entry(entry_list: Column, last: Column) -> Column:
-    """The first entry whose element 0 equals ``last`` (NULL when none does)."""
-    return F.get(F.filter(entry_list, lambda e: _to_bigint(F.get(e, 0)) == last), 0)
+    """The first entry whose element 0 equals ``last`` (NULL when none does).
+
+    The entries' epochs are listed first and searched with ``array_position``, so
+    ``last`` is evaluated once per response rather than once per entry."""
+    epochs = F.transform(entry_list, lambda e: _to_bigint(F.get(e, 0)))
+    pos = F.array_position(epochs, last)
+    return F.when(last.isNotNull() & (pos > 0), F.get(entry_list, (pos - 1).cast("int")))
 
 
 def number(text: Column) -> Column:

@@ -105,12 +105,12 @@ def normalize_quotes(responses: DataFrame) -> DataFrame:
 
 def coin_reject_reasons(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> DataFrame:
     """Per kept coin of each usable listing response: ``missing_key``, ``no_quotes`` or NULL."""
-    def reason(c):
-        return F.when(P.coin_missing_key(c), F.lit("missing_key")).when(P.coin_no_quotes(c), F.lit("no_quotes"))
-
-    per_poll = _ok(responses).select(
-        "poll_id", F.transform(F.slice(P.listing_coins(F.col("body")), 1, limit), reason).alias("coins")
-    ).dropDuplicates(["poll_id"])
+    parsed = _ok(responses).select(
+        "poll_id", P.parse_coins(F.slice(P.listing_coins(F.col("body")), 1, limit)).alias("parsed")
+    )
+    per_poll = parsed.select("poll_id", F.transform("parsed", P.parsed_coin_reason).alias("coins")).dropDuplicates(
+        ["poll_id"]
+    )
     return _explode_coins(per_poll).select(
         F.lit(S.LISTING_SOURCE).alias("source"), "poll_id", F.lit(None).cast("string").alias("pair"),
         "position", F.col("coin").alias("reject_reason"),
