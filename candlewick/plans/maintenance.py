@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import schemas as S
@@ -71,12 +71,11 @@ def rollup_day(spark: SparkSession, stores: Stores, day: dt.date) -> dict[str, i
     bars = with_history_date(rollups.hourly_ohlc(candles, close_from="first")).filter(F.col("dt") == F.lit(day))
     written = {}
     for name, df, path in (("price_history", prices, stores.price_history), ("ohlc_history", bars, stores.ohlc_history)):
-        # Materialize once so the count and the write see the same rows.
-        staged = df.checkpoint()
-        written[name] = staged.count()
-        if written[name]:
-            store.write_days(staged, path)
-        elif store.exists(spark, f"{path}/dt={day.isoformat()}"):
+        # Rows are counted while they are written, in the same job.
+        obs = Observation(name)
+        store.write_days(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+        written[name] = int(obs.get["rows"])
+        if not written[name] and store.exists(spark, f"{path}/dt={day.isoformat()}"):
             store.delete_path(spark, f"{path}/dt={day.isoformat()}")
     return written
 

@@ -82,10 +82,12 @@ def read_days(spark: SparkSession, path: str, ddl: str, days: list[str]) -> Data
 
 
 def write_days(df: DataFrame, path: str, date_col: str = "dt") -> None:
-    """Replace the ``date_col`` partitions that ``df`` holds rows for; other days stay."""
+    """Replace the ``date_col`` partitions that ``df`` holds rows for; other days stay.
+
+    Rows are written by the tasks that produced them (adaptive execution has already
+    coalesced small shuffle outputs), so no extra shuffle precedes the write."""
     (
-        df.repartition(date_col)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)
