@@ -45,15 +45,19 @@ def resolve_key_conflicts(messages: DataFrame, stored: DataFrame, max_rounds: in
     """
     spark = messages.sparkSession
     checkpoint_root(spark)
-    msgs = messages.withColumn("ord", _order())
-    keys = message_keys(messages)
+    # Decode once: every later step reads this checkpoint, not the raw messages.
+    msgs = messages.select(
+        "topic", "partition", "offset", "timestamp", "envelope_time", "symbols",
+        _order().alias("ord"), has_inner_duplicate(F.col("symbols")).alias("inner_dup"),
+    ).checkpoint()
+    keys = message_keys(msgs)
     # Filter the (large) stored table by the (small) set of claimed keys, so the claimed
     # keys are the side adaptive execution can broadcast; then map hits back to messages.
     claimed = keys.select("symbol", "envelope_time").distinct()
     stored_keys = stored.select(F.col("currency").alias("symbol"), F.col("timestamp").alias("envelope_time"))
     hits = stored_keys.join(claimed, ["symbol", "envelope_time"], "left_semi").distinct()
     stored_hit = keys.join(hits, ["symbol", "envelope_time"], "left_semi").select("ord").distinct()
-    inner_dup = msgs.filter(has_inner_duplicate(F.col("symbols"))).select("ord")
+    inner_dup = msgs.filter("inner_dup").select("ord")
     pre_rejected = stored_hit.unionByName(inner_dup).distinct().checkpoint()
 
     undecided = keys.join(pre_rejected, "ord", "left_anti").checkpoint()
