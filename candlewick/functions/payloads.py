@@ -46,20 +46,6 @@ def parse_quote(quote_text: Column) -> Column:
     return F.from_json(quote_text, S.PAYLOAD_QUOTE_DDL)
 
 
-def coin_missing_key(coin_text: Column) -> Column:
-    """True when a coin lacks a required coin key or any of its quotes lacks a required
-    quote key. An explicit null passes."""
-    quotes = parse_coin(coin_text).getField("quotes")
-    coin_gap = F.size(missing_keys(coin_text, S.REQUIRED_COIN_KEYS)) > 0
-    quote_gap = F.coalesce(
-        F.exists(quotes, lambda q: F.size(missing_keys(q, S.REQUIRED_QUOTE_KEYS)) > 0), F.lit(False)
-    )
-    return coin_gap | quote_gap
-
-
-def coin_no_quotes(coin_text: Column) -> Column:
-    """True when a coin's quote list is empty or null."""
-    return F.coalesce(F.size(parse_coin(coin_text).getField("quotes")), F.lit(0)) == 0
 
 
 def normalized_quote(q: Column) -> Column:
@@ -67,13 +53,6 @@ def normalized_quote(q: Column) -> Column:
     return F.struct(*[q.getField(src).alias(dst) for src, dst, _ in S.QUOTE_FIELDS])
 
 
-def normalized_coin(coin_text: Column) -> Column:
-    """Snake-case coin record (the envelope record) from a coin's JSON text."""
-    c = parse_coin(coin_text)
-    fields = [c.getField(src).alias(dst) for src, dst, _ in S.COIN_FIELDS]
-    quotes = F.transform(c.getField("quotes"), lambda qt: normalized_quote(parse_quote(qt)))
-    return F.struct(*fields, quotes.alias("quotes"))
-
 
 def parse_coins(coins: Column) -> Column:
     """Parse each coin text once: its top-level keys, the coin, and each quote's keys
@@ -135,30 +114,3 @@ def parsed_record(p: Column) -> Column:
     fields = [c.getField(src).alias(dst) for src, dst, _ in S.COIN_FIELDS]
     quotes = F.transform(p.getField("quotes"), lambda q: normalized_quote(q.getField("q")))
     return F.struct(*fields, quotes.alias("quotes"))
-
-
-def listing_reject_reason(coins: Column) -> Column:
-    """Why a listing poll is rejected whole, or NULL when it is accepted.
-
-    ``coins`` is the poll's kept coin list (JSON texts). Checks run in this order:
-    empty list, a missing required key, empty quotes, a NULL symbol, a symbol or name
-    over its stored length, two coins sharing a symbol (compared exactly).
-    """
-    parsed = F.transform(coins, parse_coin)
-    symbols = F.transform(parsed, lambda c: c.getField("symbol"))
-    return (
-        F.when(coins.isNull(), F.lit("bad_body"))
-        .when(F.size(coins) == 0, F.lit("empty_poll"))
-        .when(F.exists(coins, coin_missing_key), F.lit("missing_key"))
-        .when(F.exists(coins, coin_no_quotes), F.lit("no_quotes"))
-        .when(F.exists(symbols, lambda s: s.isNull()), F.lit("null_column"))
-        .when(
-            F.exists(
-                parsed,
-                lambda c: (F.length(c.getField("symbol")) > S.MAX_CURRENCY_LEN)
-                | F.coalesce(F.length(c.getField("name")) > S.MAX_NAME_LEN, F.lit(False)),
-            ),
-            F.lit("too_long"),
-        )
-        .when(F.size(F.array_distinct(symbols)) < F.size(symbols), F.lit("duplicate_key"))
-    )

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.time import utc_date
 
 
 def _ts(value: dt.datetime) -> Column:
@@ -38,7 +37,3 @@ def expired_rows(df: DataFrame, ts_col: str, cutoff: dt.datetime) -> DataFrame:
     counted each time. The filter reaches the Parquet scan, so row groups that hold
     only recent rows are skipped."""
     return before(df, ts_col, cutoff).agg(F.count(F.lit(1)).alias("expired_rows"))
-
-
-def with_utc_date(df: DataFrame, ts_col: str, name: str = "dt") -> DataFrame:
-    return df.withColumn(name, utc_date(ts_col))

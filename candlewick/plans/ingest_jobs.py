@@ -147,11 +147,6 @@ def candles_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.candle_rows(s)
 
 
-def accepted_candle_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One candle envelope per poll: time, record count and sorted symbols."""
-    s = candles.scanned_candles(_read(spark, data_dir, "candle_responses"), _pairs(spark, data_dir))
-    return candles.poll_envelopes(s).select("poll_id", "envelope_time", "record_count", "symbols")
-
 
 def hourly_ohlc_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed candle responses of known symbols to hourly bars, close from the first candle."""

@@ -190,15 +190,31 @@ def history_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_store(spark, path, PRICE_HISTORY_DDL)
 
 
-def nightly_price_append(spark: SparkSession, data_dir: str, history_path: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The nightly price rollup as it has always run: one-day lookback from ``as_of``,
-    appended to the history table (reruns append again)."""
-    from candlewick.plans.rollup_jobs import nightly_price_rollup_as_written
+def append_history(rows: DataFrame, path: str) -> None:
+    """Append rollup rows to a history table by bucket day, as the nightly job always
+    has: a rerun appends the same rows again."""
+    with_history_date(rows).write.mode("append").partitionBy("dt").parquet(path)
 
-    rows = with_history_date(nightly_price_rollup_as_written(spark, data_dir, as_of))
-    rows.write.mode("append").partitionBy("dt").parquet(history_path)
-    return rows
 
+def nightly_price_rollup_as_written(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The nightly price rollup as it has always run: hourly prices over a one-day
+    lookback from the run time (not hour-aligned, no upper bound), appended to the
+    price history. Returns the appended rows."""
+    from candlewick.plans.rollup_jobs import nightly_price_rollup_as_written as rollup
+
+    path = run_dir(ensure_utc(spark), "nightly-prices") + "/price_history"
+    append_history(rollup(spark, data_dir, as_of), path)
+    return store.read_store(spark, path, PRICE_HISTORY_DDL).select(*S.PRICE_HISTORY_COLUMNS)
+
+
+def nightly_ohlc_rollup_as_written(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The nightly OHLC rollup as it has always run (close from the first candle),
+    appended to the OHLC history. Returns the appended rows."""
+    from candlewick.plans.rollup_jobs import nightly_ohlc_rollup_as_written as rollup
+
+    path = run_dir(ensure_utc(spark), "nightly-ohlc") + "/ohlc_history"
+    append_history(rollup(spark, data_dir, as_of), path)
+    return store.read_store(spark, path, OHLC_HISTORY_DDL).select(*S.OHLC_HISTORY_COLUMNS)
 
 
 # DuckDB reference SQL over views named after the tables, for the default as_of.

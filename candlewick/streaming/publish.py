@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick import schemas as S
 from candlewick.operators import candles, envelopes, listings, symbols
 from candlewick.plans.poll_jobs import candle_messages, listing_messages
 from candlewick.session import ensure_utc, run_dir

@@ -2,7 +2,7 @@
 
 import pytest
 
-from candlewick.plans import ingest_jobs, poll_jobs
+from candlewick.plans import ingest_jobs, loads, poll_jobs
 from candlewick.streaming import workers
 from tests import brute
 from tests.conftest import data_root
@@ -53,8 +53,19 @@ def test_coin_reasons(spark, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_candles_to_raw(spark, scale):
-    got = [tuple(r) for r in ingest_jobs.candles_to_raw(spark, _dir(scale)).collect()]
-    assert _sorted(got) == _sorted(brute.candles_to_raw(_dir(scale)))
+    want = _sorted(brute.candles_to_raw(_dir(scale)))
+    assert _sorted(tuple(r) for r in ingest_jobs.candles_to_raw(spark, _dir(scale)).collect()) == want
+    assert _sorted(tuple(r) for r in loads.candles_to_raw(spark, _dir(scale)).collect()) == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_listings_to_ticks_load(spark, scale):
+    want = sorted(
+        (c["symbol"], polled_at.tz_convert("UTC").tz_localize(None).to_pydatetime(), c["quotes"][0].get("price"))
+        for polled_at, coins in brute.accepted_listing_polls(_dir(scale)).values() for c in coins
+    )
+    got = sorted((r.currency, r.timestamp, r.price) for r in loads.listings_to_ticks(spark, _dir(scale)).collect())
+    assert got == want
 
 
 @pytest.mark.parametrize("scale", SCALES)

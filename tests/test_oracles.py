@@ -28,8 +28,8 @@ CASES = [
     (metrics_jobs.poll_duration_summary, metrics.POLL_DURATION_SUMMARY_SQL),
     (metrics_jobs.poll_duration_histogram, metrics.POLL_DURATION_HISTOGRAM_SQL),
     (rollup_jobs.lookback_filter, rollup_jobs.LOOKBACK_TICKS_SQL),
-    (rollup_jobs.nightly_price_rollup_as_written, rollup_jobs.NIGHTLY_PRICE_ROLLUP_SQL),
-    (rollup_jobs.nightly_ohlc_rollup_as_written, rollup_jobs.NIGHTLY_OHLC_ROLLUP_SQL),
+    (maintenance.nightly_price_rollup_as_written, rollup_jobs.NIGHTLY_PRICE_ROLLUP_SQL),
+    (maintenance.nightly_ohlc_rollup_as_written, rollup_jobs.NIGHTLY_OHLC_ROLLUP_SQL),
     (rollup_jobs.expired_row_counts, rollup_jobs.EXPIRED_ROW_COUNTS_SQL),
     (rollup_jobs.latest_tick_per_currency, rollup_jobs.LATEST_TICK_SQL),
     (ingest_jobs.message_dedup, envelopes.MESSAGE_DEDUP_SQL),
