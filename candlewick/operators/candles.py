@@ -27,9 +27,12 @@ def outcome(status, body):
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Every landed candle response (copies once) with its outcome."""
-    return _one_per_pair(responses.select("source", "poll_id", "pair", "status", "body")).select(
-        "source", "poll_id", "pair", "status", outcome(F.col("status"), F.col("body")).alias("outcome")
+    """Every landed candle response (copies once) with its outcome. The outcome is
+    computed before copies are dropped, so bodies never cross the shuffle."""
+    return _one_per_pair(
+        responses.select(
+            "source", "poll_id", "pair", "status", outcome(F.col("status"), F.col("body")).alias("outcome")
+        )
     )
 
 
@@ -119,15 +122,12 @@ def scanned_candles(responses: DataFrame, pairs: DataFrame) -> DataFrame:
 def rejected_responses(responses: DataFrame, pairs: DataFrame) -> DataFrame:
     """Responses of known pairs that yield no candle, with the reason: ``failed`` for a
     non-200 status, else the payload check that failed. Skipped bodies are not listed."""
-    r = _one_per_pair(responses.select("poll_id", "pair", "polled_at", "status", "body"))
-    known = pairs.select("pair")
-    labelled = r.join(known, "pair", "left_semi")
     reason = F.when(F.col("status") != 200, F.lit("failed")).when(
         C.has_result(F.col("body")), C.candle_reject_reason(F.col("body"))
     )
-    return labelled.select("poll_id", "pair", "polled_at", reason.alias("reject_reason")).filter(
-        F.col("reject_reason").isNotNull()
-    )
+    judged = _one_per_pair(responses.select("poll_id", "pair", "polled_at", reason.alias("reject_reason")))
+    labelled = judged.join(pairs.select("pair"), "pair", "left_semi")
+    return labelled.filter(F.col("reject_reason").isNotNull()).select("poll_id", "pair", "polled_at", "reject_reason")
 
 
 def candle_rows(scanned: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def run_listing_poll(responses: DataFrame, out: PollOutputs) -> DataFrame:
     empty = judged.filter(F.col("reject_reason") == "empty_poll").select("poll_id", "polled_at")
     _append(empty.withColumn("source", F.lit(S.LISTING_SOURCE)), out.empty_polls)
     failed = (
-        responses.dropDuplicates(["poll_id"]).groupBy("poll_id")
+        responses.select("poll_id", "status").dropDuplicates(["poll_id"]).groupBy("poll_id")
         .agg(F.count_if(F.col("status") != 200).alias("failed_requests"))
         .withColumn("source", F.lit(S.LISTING_SOURCE))
     )
