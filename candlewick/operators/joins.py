@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a join side may hold and still be broadcast to every task (keys of a few
+# dozen bytes each: tens of megabytes).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows;
+    otherwise unchanged, so the join falls back to a shuffle join. Pass a frame that
+    is cheap to count (checkpointed or cached), since the count runs it."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

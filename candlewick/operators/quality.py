@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.joins import broadcast_if_small
 from candlewick.session import checkpoint_root
 
 def _order():
@@ -51,9 +52,9 @@ def resolve_key_conflicts(messages: DataFrame, stored: DataFrame, max_rounds: in
         _order().alias("ord"), has_inner_duplicate(F.col("symbols")).alias("inner_dup"),
     ).checkpoint()
     keys = message_keys(msgs)
-    # Filter the (large) stored table by the (small) set of claimed keys, so the claimed
-    # keys are the side adaptive execution can broadcast; then map hits back to messages.
-    claimed = keys.select("symbol", "envelope_time").distinct()
+    # Filter the (large) stored table by the set of claimed keys, broadcast when a count
+    # shows it is small, so stored ticks are never shuffled; then map hits to messages.
+    claimed = broadcast_if_small(keys.select("symbol", "envelope_time").distinct().checkpoint())
     stored_keys = stored.select(F.col("currency").alias("symbol"), F.col("timestamp").alias("envelope_time"))
     hits = stored_keys.join(claimed, ["symbol", "envelope_time"], "left_semi").distinct()
     stored_hit = keys.join(hits, ["symbol", "envelope_time"], "left_semi").select("ord").distinct()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick import schemas as S
+from candlewick.operators.joins import broadcast_if_small
 from candlewick.operators.rollups import latest_per_key
 
 
@@ -23,6 +24,13 @@ def request_pairs(universe: DataFrame, quote: str = S.QUOTE_CURRENCY) -> DataFra
     return universe.select("currency", "name", F.concat("currency", F.lit(quote)).alias("pair"))
 
 
+def known_pairs(ticks: DataFrame) -> DataFrame:
+    """The pairs table, materialized (one row per currency) and marked for broadcast
+    when a count shows it is small, so the responses it labels are never shuffled for
+    the join; above the bound the join shuffles both sides."""
+    return broadcast_if_small(request_pairs(symbol_universe(ticks)).checkpoint())
+
+
 def symbol_renames(ticks: DataFrame) -> DataFrame:
     """Currencies seen under two or more non-NULL names, one row per (currency, name)
     with first and last sighting and tick count. Names compare exactly."""

@@ -17,7 +17,7 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return symbols.request_pairs(symbols.symbol_universe(_read(spark, data_dir, "raw_ticks")))
+    return symbols.known_pairs(_read(spark, data_dir, "raw_ticks"))
 
 
 # Listing responses ---------------------------------------------------------------

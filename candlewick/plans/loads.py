@@ -56,7 +56,7 @@ def candles_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     the stored candles."""
     ensure_utc(spark)
     root = run_dir(spark, "candle-load")
-    pairs = symbols.request_pairs(symbols.symbol_universe(read_table(spark, data_dir, "raw_ticks")))
+    pairs = symbols.known_pairs(read_table(spark, data_dir, "raw_ticks"))
     load_candles(read_table(spark, data_dir, "candle_responses"), pairs, f"{root}/raw_candles", f"{root}/rejected", "candles")
     if not store.exists(spark, f"{root}/raw_candles"):
         return spark.createDataFrame([], S.RAW_CANDLE_DDL)

@@ -110,7 +110,7 @@ def candle_poll_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the candle poll job for the currencies known from stored ticks."""
     ensure_utc(spark)
     out = PollOutputs.under(run_dir(spark, "candle-poll"))
-    pairs = symbols.request_pairs(symbols.symbol_universe(read_table(spark, data_dir, "raw_ticks")))
+    pairs = symbols.known_pairs(read_table(spark, data_dir, "raw_ticks"))
     return run_candle_poll(read_table(spark, data_dir, "candle_responses"), pairs, out).checkpoint()
 
 

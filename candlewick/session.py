@@ -17,10 +17,13 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC and keep adaptive execution on."""
+    """Prepare a session for the pipeline's jobs: pin the time zone to UTC, keep
+    adaptive execution (and its skew-join handling) on, and make sure checkpoints have
+    a folder (see ``checkpoint_root``)."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    checkpoint_root(spark)
     return spark
 
 

@@ -48,7 +48,7 @@ def listing_publisher(topics: str, registry: str, empty_report: str):
 def candle_publisher(spark: SparkSession, data_dir: str, topics: str, registry: str):
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         # Known symbols are read again for every micro-batch.
-        pairs = symbols.request_pairs(symbols.symbol_universe(read_table(spark, data_dir, "raw_ticks")))
+        pairs = symbols.known_pairs(read_table(spark, data_dir, "raw_ticks"))
         _publish(candle_messages(candles.scanned_candles(batch, pairs), key_by_poll=True), topics, registry)
 
     return on_batch
