@@ -126,3 +126,21 @@ def hourly_prices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_ohlc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars maintained from the raw candle table read as a stream."""
     return ohlc_view(_run(spark, data_dir, "raw_candles", merge_ohlc, "hourly-ohlc-stream", OHLC_STATE_DDL))
+
+
+def windowed_hourly_prices(ticks: DataFrame, delay: str) -> DataFrame:
+    """Hourly closing prices as a stateful streaming aggregation with a watermark.
+
+    The alternative to ``merge_prices`` when bounded lateness is acceptable: state is
+    one row per open hour and currency in the state store, and hours older than the
+    watermark (newest tick time minus ``delay``, e.g. ``"2 hours"``) are finalized and
+    dropped, so ticks later than that are ignored. ``message_lag_report`` shows how
+    late messages arrive, to choose ``delay``."""
+    g = ticks.withWatermark("timestamp", delay).groupBy(
+        F.window("timestamp", "1 hour").alias("w"), F.col("currency").alias("symbol")
+    ).agg(F.max(F.struct("timestamp", "name", "price", "volume_24", "market_cap", "source")).alias("t"))
+    return g.select(
+        F.col("w.end").alias("record_datetime"), F.col("t.name").alias("name"), "symbol",
+        F.col("t.price").alias("price"), F.col("t.volume_24").alias("volume"),
+        F.col("t.market_cap").alias("market_cap"), F.col("t.source").alias("source"),
+    )

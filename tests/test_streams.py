@@ -49,3 +49,20 @@ def test_ohlc_stream_over_many_batches_equals_batch(spark, sf0001):
                  key=str)
     want = sorted(map(tuple, rollups.hourly_ohlc(candles, close_from="first").collect()), key=str)
     assert got == want
+
+
+def test_windowed_prices_with_a_covering_watermark_equal_batch(spark, sf0001):
+    ensure_utc(spark)
+    ticks = read_table(spark, sf0001, "raw_ticks")
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    _land_in_batches(spark, ticks, "batch_id", 4, f"{root}/landed")
+    stream = spark.readStream.schema(ticks.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landed")
+    q = (
+        hourly.windowed_hourly_prices(stream, "60 days")
+        .writeStream.outputMode("complete").format("memory").queryName("windowed_prices")
+        .option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    got = sorted(map(tuple, spark.table("windowed_prices").collect()), key=str)
+    want = sorted(map(tuple, rollups.hourly_prices(ticks).collect()), key=str)
+    assert got == want
