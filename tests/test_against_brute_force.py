@@ -91,7 +91,7 @@ def test_tick_worker_stores_each_key_once(spark, scale):
     verdict = brute.key_conflicts(ok, set())
     want = sorted(
         (r["symbol"], m["time"]) for m in ok if verdict[(m["partition"], m["offset"])] is None
-        for r in m["records"] if r.get("quotes") is not None
+        for r in m["records"]
     )
     got_df = workers.tick_worker(spark, _dir(scale))
     got = sorted((r.currency, r.timestamp) for r in got_df.select("currency", "timestamp").collect())
