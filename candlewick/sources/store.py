@@ -97,9 +97,11 @@ def write_days(df: DataFrame, path: str, date_col: str = "dt") -> None:
 def expire(spark: SparkSession, path: str, ddl: str, ts_col: str, cutoff: dt.datetime) -> int:
     """Remove rows with ``ts_col < cutoff`` from a raw store and return how many.
 
-    Whole days before the cutoff's day are deleted as folders. The cutoff's own day is
-    staged (rows on or after the cutoff), its folder deleted, and the staged rows
-    written back with the same batch partitions. Running it again removes nothing.
+    Whole days before the cutoff's day are deleted as folders. In the cutoff's own day
+    the rows to keep are staged, then replace their partitions through Spark's dynamic
+    overwrite commit; partitions left with no rows to keep are deleted last. A run
+    interrupted at any point leaves no kept row missing, and running it again finishes
+    the purge; on a purged store it removes nothing.
     """
     cutoff_day = cutoff.date()
     days = [d for d in list_partitions(spark, path, "dt") if dt.date.fromisoformat(d) <= cutoff_day]
@@ -111,22 +113,43 @@ def expire(spark: SparkSession, path: str, ddl: str, ts_col: str, cutoff: dt.dat
     # data. Only the boundary day is filtered on time.
     whole = [d for d in days if d != boundary]
     expired = read_days(spark, path, ddl, whole).count() if whole else 0
+    on_boundary = 0
     if boundary in days:
-        table = read_days(spark, path, ddl, [boundary])
-        expired += table.filter(F.col(ts_col) < cut).count()
+        on_boundary = read_days(spark, path, ddl, [boundary]).filter(F.col(ts_col) < cut).count()
+    expired += on_boundary
     if not expired:
         return 0
-    if boundary in days:
-        by_batch = bool(list_partitions(spark, f"{path.rstrip('/')}/dt={boundary}", "batch_id"))
-        sub = ["batch_id"] if by_batch else []
-        staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
-        keep = table.filter((F.col("dt") == F.lit(cutoff_day)) & (F.col(ts_col) >= cut))
-        keep.drop("dt").write.mode("overwrite").partitionBy(*sub).parquet(staging)
-        delete_path(spark, f"{path.rstrip('/')}/dt={boundary}")
-        staged = spark.read.schema(keep.drop("dt").schema).parquet(staging).withColumn("dt", F.lit(cutoff_day))
-        staged.write.mode("append").partitionBy("dt", *sub).parquet(path)
-        delete_path(spark, staging)
+    if on_boundary:
+        _rewrite_boundary(spark, path, ddl, ts_col, cutoff_day, cut)
     for d in days:
         if d != boundary:
             delete_path(spark, f"{path.rstrip('/')}/dt={d}")
     return int(expired)
+
+
+def _rewrite_boundary(spark: SparkSession, path: str, ddl: str, ts_col: str, day: dt.date, cut) -> None:
+    base = path.rstrip("/")
+    day_dir = f"{base}/dt={day.isoformat()}"
+    batches = list_partitions(spark, day_dir, "batch_id")
+    sub = ["batch_id"] if batches else []
+    staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
+    keep = read_days(spark, path, ddl, [day.isoformat()]).filter(F.col(ts_col) >= cut).drop("dt")
+    keep.write.mode("overwrite").partitionBy(*sub).parquet(staging)
+    staged = spark.read.schema(keep.schema).parquet(staging)
+    kept_batches = set(list_partitions(spark, staging, "batch_id")) if sub else set()
+    has_rows = bool(kept_batches) if sub else not staged.isEmpty()
+    if has_rows:
+        (
+            staged.withColumn("dt", F.lit(day))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("dt", *sub)
+            .parquet(path)
+        )
+    if sub:
+        for b in batches:
+            if b not in kept_batches:
+                delete_path(spark, f"{day_dir}/batch_id={b}")
+    elif not has_rows:
+        delete_path(spark, day_dir)
+    delete_path(spark, staging)

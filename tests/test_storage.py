@@ -66,3 +66,21 @@ def test_nightly_run_is_idempotent(spark):
     assert second["raw_ticks"] == (0, 0) and second["price_history"] == (1, 0)
     hist = store.read_store(spark, stores.price_history, maintenance.PRICE_HISTORY_DDL)
     assert hist.count() == 1
+
+
+def test_retention_on_batch_partitions_keeps_every_later_row(spark):
+    path = tempfile.mkdtemp(prefix="store-") + "/raw"
+    rows = [
+        ("AAA", "2024-01-16 00:01:00", "b1"),
+        ("BBB", "2024-01-16 00:02:00", "b1"),
+        ("AAA", "2024-01-16 00:03:00", "b2"),
+        ("AAA", "2024-01-16 09:00:00", "b2"),
+        ("CCC", "2024-01-16 10:00:00", "b3"),
+    ]
+    store.append_raw(_ticks(spark, rows), path, "timestamp")
+    cutoff = dt.datetime(2024, 1, 16, 0, 5)
+    assert store.expire(spark, path, maintenance.RAW_TICK_STORE_DDL, "timestamp", cutoff) == 3
+    assert store.list_partitions(spark, f"{path}/dt=2024-01-16", "batch_id") == ["b2", "b3"]
+    left = sorted((r.currency, r.batch_id) for r in store.read_store(spark, path, maintenance.RAW_TICK_STORE_DDL).collect())
+    assert left == [("AAA", "b2"), ("CCC", "b3")]
+    assert store.expire(spark, path, maintenance.RAW_TICK_STORE_DDL, "timestamp", cutoff) == 0
