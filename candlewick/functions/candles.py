@@ -83,22 +83,3 @@ def decoded_entry(entry: Column) -> Column:
 def candle_id(symbol: Column, record_datetime: Column) -> Column:
     """Lower-case hex SHA-256 of ``symbol|epoch_seconds``; NULL if either is NULL."""
     return F.sha2(F.concat(symbol, F.lit("|"), F.unix_seconds(record_datetime).cast("string")), 256)
-
-
-def candle_reject_reason(body: Column) -> Column:
-    """Why a usable candle response yields no candle, or NULL when it yields one."""
-    r = result_map(body)
-    key = pair_key(r)
-    entry = cursor_entry(entries(r, key), last_epoch(r))
-    d = decoded_entry(entry)
-    bad = (
-        d.getField("open").isNull()
-        | d.getField("high").isNull()
-        | d.getField("low").isNull()
-        | d.getField("close").isNull()
-    )
-    return (
-        F.when(key.isNull(), F.lit("no_pair_key"))
-        .when(entry.isNull(), F.lit("no_cursor_entry"))
-        .when(bad, F.lit("bad_number"))
-    )

@@ -80,11 +80,11 @@ def decoded_entries(responses: DataFrame) -> DataFrame:
 
 def reject_reasons(responses: DataFrame) -> DataFrame:
     """Per usable response: ``no_pair_key``, ``no_cursor_entry``, ``bad_number`` or NULL."""
+    p = parse_stages(responses.filter(F.col("status") == 200).select("poll_id", "pair", "body"))
     return _one_per_pair(
-        usable(responses).select(
+        p.filter("has_result").select(
             F.lit(S.CANDLE_SOURCE).alias("source"), "poll_id", "pair",
-            F.lit(None).cast("int").alias("position"),
-            C.candle_reject_reason(F.col("body")).alias("reject_reason"),
+            F.lit(None).cast("int").alias("position"), F.col("check").alias("reject_reason"),
         )
     )
 
@@ -98,36 +98,72 @@ def attach_symbols(responses: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _candle_fields(body):
-    r = C.result_map(body)
-    k = C.pair_key(r)
-    entry = C.cursor_entry(C.entries(r, k), C.last_epoch(r))
-    return F.struct(C.candle_reject_reason(body).alias("reason"), C.decoded_entry(entry).alias("d"))
+def parse_stages(responses: DataFrame) -> DataFrame:
+    """Parse each response body once, in stages: ``has_result``, the ``result`` map,
+    its pair key and cursor, the cursor ``entry``, the decoded candle ``d`` and the
+    payload ``check`` that fails (NULL when the candle is good).
+
+    Each stage is its own projection and is read several times by the next, so
+    Catalyst keeps the stages instead of inlining the JSON parse into every use."""
+    s1 = responses.select("*", C.has_result(F.col("body")).alias("has_result"), C.result_map(F.col("body")).alias("r"))
+    s2 = s1.select("*", C.pair_key(F.col("r")).alias("k"), C.last_epoch(F.col("r")).alias("last"))
+    s3 = s2.select("*", C.cursor_entry(C.entries(F.col("r"), F.col("k")), F.col("last")).alias("entry"))
+    s4 = s3.select("*", C.decoded_entry(F.col("entry")).alias("d"))
+    d = F.col("d")
+    bad = d["open"].isNull() | d["high"].isNull() | d["low"].isNull() | d["close"].isNull()
+    check = (
+        F.when(F.col("k").isNull(), F.lit("no_pair_key"))
+        .when(F.col("entry").isNull(), F.lit("no_cursor_entry"))
+        .when(bad, F.lit("bad_number"))
+    )
+    return s4.select("*", check.alias("check")).drop("body", "r")
+
+
+def judged_responses(responses: DataFrame) -> DataFrame:
+    """Every landed candle response (copies once), parsed once: ``reason`` is
+    ``failed`` (non-200), ``skipped`` (no ``result``), a payload check that failed, or
+    NULL for a usable candle, whose decoded fields are in ``d``."""
+    p = parse_stages(responses.select("poll_id", "pair", "polled_at", "status", "body"))
+    reason = (
+        F.when(F.col("status") != 200, F.lit("failed"))
+        .when(~F.col("has_result"), F.lit("skipped"))
+        .otherwise(F.col("check"))
+    )
+    return _one_per_pair(p.select("poll_id", "pair", "polled_at", "status", reason.alias("reason"), "d"))
 
 
-def scanned_candles(responses: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One candle per usable response of a known pair that passes every check: the
-    requested pair's symbol and name, the cursor entry's time and prices."""
-    u = _one_per_pair(usable(responses).select("poll_id", "pair", "polled_at", _candle_fields(F.col("body")).alias("c")))
-    good = u.filter(F.col("c.reason").isNull())
+def scanned_from(judged: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Candles of a ``judged_responses`` frame whose requested pair is known, labelled
+    with the pair's symbol and name."""
+    good = judged.filter(F.col("reason").isNull())
     known = pairs.select("pair", F.col("currency").alias("symbol"), "name")
     return good.join(known, "pair", "inner").select(
         "poll_id", "pair", "polled_at", "name", "symbol",
-        F.col("c.d.open").alias("open"), F.col("c.d.high").alias("high"),
-        F.col("c.d.low").alias("low"), F.col("c.d.close").alias("close"),
-        F.col("c.d.record_datetime").alias("record_datetime"),
+        F.col("d.open").alias("open"), F.col("d.high").alias("high"),
+        F.col("d.low").alias("low"), F.col("d.close").alias("close"),
+        F.col("d.record_datetime").alias("record_datetime"),
     )
 
 
+def rejected_from(judged: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Responses of known pairs that yield no candle, with the reason (skipped bodies
+    are not listed)."""
+    bad = judged.filter(F.col("reason").isNotNull() & (F.col("reason") != "skipped"))
+    return bad.join(pairs.select("pair"), "pair", "left_semi").select(
+        "poll_id", "pair", "polled_at", F.col("reason").alias("reject_reason")
+    )
+
+
+def scanned_candles(responses: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One candle per usable response of a known pair that passes every check: the
+    requested pair's symbol and name, the cursor entry's time and prices."""
+    return scanned_from(judged_responses(responses), pairs)
+
+
 def rejected_responses(responses: DataFrame, pairs: DataFrame) -> DataFrame:
     """Responses of known pairs that yield no candle, with the reason: ``failed`` for a
     non-200 status, else the payload check that failed. Skipped bodies are not listed."""
-    reason = F.when(F.col("status") != 200, F.lit("failed")).when(
-        C.has_result(F.col("body")), C.candle_reject_reason(F.col("body"))
-    )
-    judged = _one_per_pair(responses.select("poll_id", "pair", "polled_at", reason.alias("reject_reason")))
-    labelled = judged.join(pairs.select("pair"), "pair", "left_semi")
-    return labelled.filter(F.col("reject_reason").isNotNull()).select("poll_id", "pair", "polled_at", "reject_reason")
+    return rejected_from(judged_responses(responses), pairs)
 
 
 def candle_rows(scanned: DataFrame) -> DataFrame:

@@ -34,10 +34,10 @@ def load_listing_ticks(responses: DataFrame, raw_path: str, rejects_path: str, l
 
 def load_candles(responses: DataFrame, pairs: DataFrame, raw_path: str, rejects_path: str, load_id: str) -> None:
     """Append one candle per usable response of a known pair and save the rejects."""
-    scanned = candles.scanned_candles(responses, pairs)
-    rows = candles.candle_rows(scanned)
+    judged = candles.judged_responses(responses).checkpoint()
+    rows = candles.candle_rows(candles.scanned_from(judged, pairs))
     store.append_raw(rows.withColumn("batch_id", F.lit(load_id)), raw_path, "record_datetime")
-    rejected = candles.rejected_responses(responses, pairs).withColumn("source", F.lit(S.CANDLE_SOURCE))
+    rejected = candles.rejected_from(judged, pairs).withColumn("source", F.lit(S.CANDLE_SOURCE))
     _save_rejects(rejected, rejects_path, load_id)
 
 

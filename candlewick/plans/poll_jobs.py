@@ -86,10 +86,11 @@ def run_listing_poll(responses: DataFrame, out: PollOutputs) -> DataFrame:
 def run_candle_poll(responses: DataFrame, pairs: DataFrame, out: PollOutputs) -> DataFrame:
     """Publish one candle envelope per poll and write the side reports; returns the
     poll summaries."""
-    scanned = candles.scanned_candles(responses, pairs).checkpoint()
+    judged = candles.judged_responses(responses).checkpoint()
+    scanned = candles.scanned_from(judged, pairs)
     write_topic(candle_messages(scanned).select("key", "value", "topic"), out.topic)
-    _append(candles.rejected_responses(responses, pairs).withColumn("source", F.lit(S.CANDLE_SOURCE)), out.rejected)
-    labelled = candles.attach_symbols(responses, pairs)
+    _append(candles.rejected_from(judged, pairs).withColumn("source", F.lit(S.CANDLE_SOURCE)), out.rejected)
+    labelled = judged.join(pairs.select("pair"), "pair", "left_semi")
     failed = labelled.groupBy("poll_id").agg(F.count_if(F.col("status") != 200).alias("failed_requests")).withColumn(
         "source", F.lit(S.CANDLE_SOURCE)
     )
