@@ -43,7 +43,7 @@ def bucket_date(hour_end_col) -> Column:
 def parse_iso_utc(text) -> Column:
     """ISO 8601 text without a zone ("2025-05-02T18:11:52" with or without a fraction)
     read as a UTC time; NULL when it does not parse. Requires a UTC session."""
-    return F.expr(f"try_cast({_sql(text)} AS TIMESTAMP)")
+    return F.try_to_timestamp(_col(text))
 
 
 def iso_text(ts) -> Column:
@@ -61,8 +61,3 @@ def epoch_seconds(ts) -> Column:
     """Whole epoch seconds of a time."""
     return F.unix_seconds(_col(ts))
 
-
-def _sql(c) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("parse_iso_utc takes a column name")

@@ -33,42 +33,59 @@ def encode(envelopes: DataFrame, topic: str) -> DataFrame:
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
+    """Messages with their envelope parsed (``__env``) and ``decoded``.
+
+    The parse is the output of a one-row generator (``inline`` of a single struct):
+    filters on ``decoded`` cannot be pushed beneath a generator, so each message is
+    parsed once however many fields the filter reads."""
     text = F.col("value").cast("string")
-    env = F.from_json(text, ENVELOPE_DDL)
+    parse = F.struct(F.from_json(text, ENVELOPE_DDL).alias("__env"), F.json_object_keys(text).alias("__keys"))
+    p = messages.select("*", F.inline(F.array(parse)))
+    env = F.col("__env")
     decoded = (
-        P.parses_as_object(text)
+        F.col("__keys").isNotNull()
         & env.getField("data").isNotNull()
         & env.getField("source").isNotNull()
         & env.getField("timestamp").isNotNull()
     )
-    return messages.withColumn("__env", env).withColumn("decoded", decoded)
+    return p.withColumn("decoded", decoded).drop("__keys")
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Every message with ``decoded`` and, when decoded, source, envelope time (UTC)
     and record count."""
-    p = _parsed(messages).withColumn("__env_ts", F.col("__env.timestamp"))
+    p = _parsed(messages)
     d = F.col("decoded")
     return p.select(
         "topic", "partition", "offset", "decoded",
         F.when(d, F.col("__env.source")).alias("source"),
-        F.when(d, parse_iso_utc("__env_ts")).alias("envelope_time"),
+        F.when(d, parse_iso_utc(F.col("__env.timestamp"))).alias("envelope_time"),
         F.when(d, F.size("__env.data").cast("bigint")).alias("record_count"),
     )
 
 
+def with_envelope(messages: DataFrame, record_ddl: str) -> DataFrame:
+    """Messages (all columns kept) with ``decoded``, ``source``, ``envelope_time`` and
+    ``records`` parsed by ``record_ddl``; the envelope fields are NULL when not decoded."""
+    p = _parsed(messages)
+    return p.select(
+        *messages.columns, "decoded",
+        F.col("__env.source").alias("source"),
+        parse_iso_utc(F.col("__env.timestamp")).alias("envelope_time"),
+        F.transform("__env.data", lambda r: F.from_json(r, record_ddl)).alias("records"),
+    )
+
+
 def decoded_envelopes(messages: DataFrame, topic: str, record_ddl: str) -> DataFrame:
     """Messages of ``topic`` that decode, with their records parsed by ``record_ddl``.
 
     Keeps the Kafka coordinates and adds ``source``, ``envelope_time`` and ``records``.
     """
-    p = _parsed(messages.filter(F.col("topic") == topic)).filter("decoded").withColumn(
-        "__env_ts", F.col("__env.timestamp")
-    )
+    p = _parsed(messages.filter(F.col("topic") == topic)).filter("decoded")
     return p.select(
         "topic", "partition", "offset", "timestamp",
         F.col("__env.source").alias("source"),
-        parse_iso_utc("__env_ts").alias("envelope_time"),
+        parse_iso_utc(F.col("__env.timestamp")).alias("envelope_time"),
         F.transform("__env.data", lambda r: F.from_json(r, record_ddl)).alias("records"),
     )
 
@@ -97,8 +114,7 @@ def flatten_candles(candle_env: DataFrame) -> DataFrame:
     """One candle row per record, timed by the record's own ISO time (UTC); the
     envelope's time and source are dropped."""
     rows = candle_env.select(F.explode("records").alias("r"))
-    rows = rows.withColumn("__rec_ts", F.col("r.record_datetime"))
-    t = parse_iso_utc("__rec_ts")
+    t = parse_iso_utc(F.col("r.record_datetime"))
     return rows.select(
         candle_id(F.col("r.symbol"), t).alias("id"),
         F.col("r.name").alias("name"), F.col("r.symbol").alias("symbol"),
@@ -158,9 +174,9 @@ def dedup_messages(messages: DataFrame) -> DataFrame:
 def lag_report(messages: DataFrame, late_after_seconds: float = 3600.0) -> DataFrame:
     """Per topic: decodable messages, those whose broker time trails the envelope time by
     more than ``late_after_seconds``, and the largest lag in seconds."""
-    p = _parsed(messages).filter("decoded").withColumn("__env_ts", F.col("__env.timestamp")).select(
+    p = _parsed(messages).filter("decoded").select(
         "topic",
-        ((F.unix_micros("timestamp") - F.unix_micros(parse_iso_utc("__env_ts"))) / 1e6).alias("lag"),
+        ((F.unix_micros("timestamp") - F.unix_micros(parse_iso_utc(F.col("__env.timestamp")))) / 1e6).alias("lag"),
     )
     return p.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -43,22 +43,7 @@ def _quarantine(rejected: DataFrame, path: str, load_id: str) -> None:
 
 
 def _decoded(batch: DataFrame, record_ddl: str) -> DataFrame:
-    text = F.col("value").cast("string")
-    env = F.from_json(text, envelopes.ENVELOPE_DDL)
-    ok = (
-        F.json_object_keys(text).isNotNull()
-        & env.getField("data").isNotNull()
-        & env.getField("source").isNotNull()
-        & env.getField("timestamp").isNotNull()
-    )
-    return batch.select(
-        "*",
-        ok.alias("decoded"),
-        env.getField("source").alias("source"),
-        F.expr("try_cast(from_json(CAST(value AS STRING), 'timestamp string').timestamp AS TIMESTAMP)")
-        .alias("envelope_time"),
-        F.transform(env.getField("data"), lambda r: F.from_json(r, record_ddl)).alias("records"),
-    )
+    return envelopes.with_envelope(batch, record_ddl)
 
 
 def decode_listing_batch(batch: DataFrame) -> DataFrame:
