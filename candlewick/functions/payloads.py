@@ -46,28 +46,30 @@ def parse_quote(quote_text: Column) -> Column:
     return F.from_json(quote_text, S.PAYLOAD_QUOTE_DDL)
 
 
-
-
 def normalized_quote(q: Column) -> Column:
     """Snake-case quote struct from a parsed payload quote."""
     return F.struct(*[q.getField(src).alias(dst) for src, dst, _ in S.QUOTE_FIELDS])
 
 
-
 def parse_coins(coins: Column) -> Column:
     """Parse each coin text once: its top-level keys, the coin, and each quote's keys
-    and fields. Later expressions read this struct instead of re-parsing the text."""
+    and fields. Later expressions read this struct instead of re-parsing the text.
+
+    Two passes: the first parses each coin; the second walks the parsed coins (lambda
+    arguments, evaluated once) to parse their quotes, so no text is parsed twice."""
     empty = F.array().cast("array<string>")
+    coins_parsed = F.transform(
+        coins, lambda c: F.struct(F.coalesce(F.json_object_keys(c), empty).alias("keys"), parse_coin(c).alias("coin"))
+    )
 
-    def one(c):
-        coin = parse_coin(c)
+    def with_quotes(p):
         quotes = F.transform(
-            coin.getField("quotes"),
+            p.getField("coin").getField("quotes"),
             lambda q: F.struct(F.coalesce(F.json_object_keys(q), empty).alias("keys"), parse_quote(q).alias("q")),
         )
-        return F.struct(F.coalesce(F.json_object_keys(c), empty).alias("keys"), coin.alias("coin"), quotes.alias("quotes"))
+        return F.struct(p.getField("keys").alias("keys"), p.getField("coin").alias("coin"), quotes.alias("quotes"))
 
-    return F.transform(coins, one)
+    return F.transform(coins_parsed, with_quotes)
 
 
 def _missing(keys: Column, required: list[str]) -> Column:
