@@ -188,9 +188,11 @@ def poll_summaries(accepted: DataFrame) -> DataFrame:
 
 
 def envelopes(accepted: DataFrame) -> DataFrame:
-    """One envelope per accepted poll: ``source``, ``timestamp`` (ISO text) and ``data``."""
+    """One envelope per accepted poll: ``source``, ``timestamp`` (ISO text) and ``data``,
+    with the poll's ``envelope_time``."""
     return accepted.select(
         "poll_id",
+        F.col("polled_at").alias("envelope_time"),
         F.lit(S.LISTING_SOURCE).alias("source"),
         iso_text("polled_at").alias("timestamp"),
         F.col("records").alias("data"),

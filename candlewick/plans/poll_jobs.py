@@ -43,6 +43,7 @@ def candle_messages(scanned: DataFrame, key_by_poll: bool = False) -> DataFrame:
     """One candle envelope per poll as a topic message."""
     env = candles.poll_envelopes(scanned).select(
         "poll_id",
+        "envelope_time",
         F.lit(S.CANDLE_SOURCE).alias("source"),
         iso_text("envelope_time").alias("timestamp"),
         F.transform(

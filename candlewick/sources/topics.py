@@ -4,7 +4,7 @@ timestamp), so the same readers and writers serve both."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import schemas as S
@@ -23,9 +23,10 @@ def _servers(target: str) -> str:
 def write_topic(messages: DataFrame, target: str) -> None:
     """Append messages (``key``, ``value``, ``topic``) to Kafka or to files by topic.
 
-    On files each write is one batch: offsets continue from what the topic already
-    holds, in (partition, offset) order of the batch, and the broker time is the
-    write time."""
+    On files, each Spark task writes one topic partition and numbers its rows without
+    a shuffle; offsets start above everything written before, as recorded in a small
+    ``_next_offset`` marker that each write updates with the largest offset it used
+    (counted during the write), so no write has to scan the topic."""
     if _is_kafka(target):
         messages.select("key", "value", "topic").write.format("kafka").option(
             "kafka.bootstrap.servers", _servers(target)
@@ -33,23 +34,31 @@ def write_topic(messages: DataFrame, target: str) -> None:
         return
     spark = messages.sparkSession
     start = _next_offset(spark, target)
-    # Offsets only need to rise within a partition: each Spark task writes one topic
-    # partition and numbers its rows without a shuffle.
     out = messages.select(
         "key", "value", "topic",
         F.spark_partition_id().alias("partition"),
         (F.monotonically_increasing_id() + F.lit(start)).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
-    out.write.mode("append").partitionBy("topic").parquet(target)
+    obs = Observation("topic-write")
+    out.observe(obs, F.max("offset").alias("last")).write.mode("append").partitionBy("topic").parquet(target)
+    last = obs.get["last"]
+    if last is not None:
+        spark.createDataFrame([(int(last) + 1,)], "next bigint").coalesce(1).write.mode("overwrite").parquet(
+            _marker(target)
+        )
+
+
+def _marker(target: str) -> str:
+    return f"{target.rstrip('/')}/_next_offset"
 
 
 def _next_offset(spark: SparkSession, target: str) -> int:
     try:
-        row = spark.read.parquet(target).agg(F.max("offset")).first()
+        row = spark.read.parquet(_marker(target)).first()
     except Exception:
         return 0
-    return 0 if row is None or row[0] is None else int(row[0]) + 1
+    return 0 if row is None or row[0] is None else int(row[0])
 
 
 def read_topic(spark: SparkSession, target: str, topic: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlewick.functions.time import utc_date
 from candlewick.operators import candles, envelopes, listings, symbols
 from candlewick.plans.poll_jobs import candle_messages, listing_messages
 from candlewick.session import ensure_utc, run_dir
@@ -19,21 +20,20 @@ from candlewick.sources.tables import read_table, stream_table
 from candlewick.sources.topics import read_topic, write_topic
 from candlewick.streaming.runner import drain
 
-REGISTRY_DDL = "poll_id bigint, topic string"
-
-
-def _unpublished(msgs: DataFrame, registry: str) -> DataFrame:
-    spark = msgs.sparkSession
-    if not store.exists(spark, registry):
-        return msgs
-    done = spark.read.schema(REGISTRY_DDL).parquet(registry)
-    return msgs.join(done, ["poll_id", "topic"], "left_anti")
+REGISTRY_DDL = "poll_id bigint, topic string, dt date"
 
 
 def _publish(msgs: DataFrame, topics: str, registry: str) -> None:
-    new = _unpublished(msgs, registry).checkpoint()
+    """Publish the polls of ``msgs`` not published before. The registry is partitioned
+    by poll day, and copies of a poll share its time, so only the days in the batch are
+    read."""
+    spark = msgs.sparkSession
+    keyed = msgs.withColumn("dt", utc_date("envelope_time")).checkpoint()
+    days = [r[0].isoformat() for r in keyed.select("dt").distinct().collect() if r[0] is not None]
+    done = store.read_days(spark, registry, REGISTRY_DDL, days)
+    new = keyed.join(done, ["poll_id", "topic", "dt"], "left_anti").checkpoint()
     write_topic(new.select("key", "value", "topic"), topics)
-    new.select("poll_id", "topic").write.mode("append").parquet(registry)
+    new.select("poll_id", "topic", "dt").write.mode("append").partitionBy("dt").parquet(registry)
 
 
 def listing_publisher(topics: str, registry: str, empty_report: str):

@@ -84,3 +84,19 @@ def test_retention_on_batch_partitions_keeps_every_later_row(spark):
     left = sorted((r.currency, r.batch_id) for r in store.read_store(spark, path, maintenance.RAW_TICK_STORE_DDL).collect())
     assert left == [("AAA", "b2"), ("CCC", "b3")]
     assert store.expire(spark, path, maintenance.RAW_TICK_STORE_DDL, "timestamp", cutoff) == 0
+
+
+def test_topic_offsets_rise_across_writes(spark):
+    from candlewick.sources.topics import read_topic, write_topic
+
+    target = tempfile.mkdtemp(prefix="topic-") + "/topics"
+    msgs = spark.range(50).select(
+        F.lit(None).cast("binary").alias("key"), F.col("id").cast("string").cast("binary").alias("value"),
+        F.lit("t.raw").alias("topic"),
+    ).repartition(3)
+    write_topic(msgs, target)
+    first = read_topic(spark, target, "t.raw").collect()
+    write_topic(msgs, target)
+    both = read_topic(spark, target, "t.raw").collect()
+    assert len(both) == 100 and len({(r.partition, r.offset) for r in both}) == 100
+    assert min(r.offset for r in both if r not in first) > max(r.offset for r in first)
