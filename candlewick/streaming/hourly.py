@@ -20,7 +20,7 @@ from candlewick.operators.rollups import hourly_prices_with_time
 from candlewick.session import ensure_utc, run_dir
 from candlewick.sources import store
 from candlewick.sources.tables import stream_table
-from candlewick.streaming.runner import drain
+from candlewick.streaming.runner import drain, start
 
 PRICE_STATE_DDL = (
     "record_datetime timestamp, name string, symbol string, price double, volume double, "
@@ -101,10 +101,17 @@ def ohlc_view(state: DataFrame) -> DataFrame:
     )
 
 
-def maintain(spark: SparkSession, stream: DataFrame, merge, history: str, checkpoint: str) -> None:
-    """Drain ``stream`` into ``history`` with ``merge`` (``merge_prices`` or
-    ``merge_ohlc``); resumable from ``checkpoint``."""
-    drain(stream, checkpoint, lambda batch, _batch_id: merge(batch, history))
+def maintain(spark: SparkSession, stream: DataFrame, merge, history: str, checkpoint: str, every: str | None = None):
+    """Merge ``stream`` into ``history`` with ``merge`` (``merge_prices`` or
+    ``merge_ohlc``), resumable from ``checkpoint``: drained now, or with ``every`` as
+    a long-running query whose handle is returned."""
+    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+        merge(batch, history)
+
+    if every:
+        return start(stream, checkpoint, on_batch, every)
+    drain(stream, checkpoint, on_batch)
+    return None
 
 
 def _run(spark: SparkSession, data_dir: str, table: str, merge, label: str, state_ddl: str) -> DataFrame:

@@ -21,6 +21,18 @@ def drain(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int
         raise q.exception()
 
 
+def start(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None], every: str):
+    """Start ``on_batch`` as a long-running query that triggers every ``every`` (for
+    example ``"2 minutes"``) and return the query handle; it resumes from
+    ``checkpoint`` after a restart."""
+    return (
+        stream.writeStream.foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def drain_to_files(stream: DataFrame, checkpoint: str, path: str, fmt: str = "parquet") -> None:
     """Append every available row of ``stream`` to a file sink (exactly once through the
     sink's own log) and stop."""

@@ -23,7 +23,7 @@ from candlewick.session import ensure_utc, run_dir
 from candlewick.sources import store
 from candlewick.sources.tables import table_path
 from candlewick.sources.topics import read_topic_stream
-from candlewick.streaming.runner import drain
+from candlewick.streaming.runner import drain, start
 
 log = logging.getLogger(__name__)
 
@@ -139,10 +139,17 @@ def candle_batch_writer(sink: str, quarantine: str, load: str):
 
 
 def consume(spark: SparkSession, source: str, topic: str, sink: str, quarantine: str, checkpoint: str,
-            load: str, max_files_per_trigger: int | None = None) -> None:
-    """Drain a topic into its raw store; resumable from ``checkpoint``."""
+            load: str, max_files_per_trigger: int | None = None, every: str | None = None):
+    """Consume a topic into its raw store, resumable from ``checkpoint``.
+
+    Without ``every`` it drains what is available and returns; with ``every`` (for
+    example ``"2 minutes"``) it starts a long-running query and returns its handle."""
     writer = (listing_batch_writer if topic == S.LISTING_TOPIC else candle_batch_writer)(sink, quarantine, load)
-    drain(read_topic_stream(spark, source, topic, max_files_per_trigger), checkpoint, writer)
+    stream = read_topic_stream(spark, source, topic, max_files_per_trigger)
+    if every:
+        return start(stream, checkpoint, writer, every)
+    drain(stream, checkpoint, writer)
+    return None
 
 
 def tick_worker(spark: SparkSession, data_dir: str) -> DataFrame:

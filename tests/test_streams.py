@@ -66,3 +66,18 @@ def test_windowed_prices_with_a_covering_watermark_equal_batch(spark, sf0001):
     got = sorted(map(tuple, spark.table("windowed_prices").collect()), key=str)
     want = sorted(map(tuple, rollups.hourly_prices(ticks).collect()), key=str)
     assert got == want
+
+
+def test_long_running_merge_processes_new_files(spark, sf0001):
+    ensure_utc(spark)
+    ticks = read_table(spark, sf0001, "raw_ticks")
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    _land_in_batches(spark, ticks, "batch_id", 2, f"{root}/landed")
+    stream = spark.readStream.schema(ticks.schema).parquet(f"{root}/landed")
+    q = hourly.maintain(spark, stream, hourly.merge_prices, f"{root}/hist", f"{root}/ckpt", every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = hourly.price_view(store.read_store(spark, f"{root}/hist", hourly.PRICE_STATE_DDL)).count()
+    assert got == rollups.hourly_prices(ticks).count()
