@@ -124,14 +124,12 @@ def _report(spark: SparkSession, counts: dict[str, tuple[int, int]]) -> DataFram
 # Jobs over a data folder -----------------------------------------------------------
 
 def daily_maintenance(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Load the raw tables into stores and run the nightly job at ``as_of``; a second
-    run at the same time changes nothing. Returns rows written and expired per table."""
+    """Load the raw tables into stores and run the nightly job at ``as_of`` (a rerun at
+    the same time changes nothing). Returns rows written and expired per table."""
     ensure_utc(spark)
     stores = Stores.under(run_dir(spark, "daily-maintenance"))
     load_raw(spark, data_dir, stores)
-    first = run_daily(spark, stores, as_of_ts := as_timestamp(as_of))
-    run_daily(spark, stores, as_of_ts)
-    return _report(spark, first)
+    return _report(spark, run_daily(spark, stores, as_timestamp(as_of)))
 
 
 def maintenance_catch_up(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
