@@ -2,9 +2,9 @@
 
 The candle poller requests one pair per known currency. Each landed response is
 labelled by the pair that was *requested* (an equi-join with the known-pairs table,
-one row per currency), never by the key inside the body. The known-pairs side is an
-aggregate whose size adaptive execution measures at run time before it picks a
-broadcast or a sort-merge join; hot pairs are split by the skew-join handling.
+one row per currency), never by the key inside the body. Callers pass the pairs table
+from ``symbols.known_pairs``, which broadcasts it only when a count shows it is small;
+otherwise the join shuffles and adaptive execution splits hot pairs.
 """
 
 from __future__ import annotations
