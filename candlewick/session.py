@@ -34,16 +34,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     when neither is set, as in a local test session, a private folder is created and
     registered as the checkpoint directory.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="candlewick-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
