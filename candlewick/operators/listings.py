@@ -154,16 +154,7 @@ def rejected_from(judged: DataFrame, responses: DataFrame) -> DataFrame:
 
 def rejected_polls(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> DataFrame:
     """Listing polls rejected whole, with the reason (copies once)."""
-    j = judged_polls(responses, limit)
-    bad_json = _ok(responses).filter(~P.parses_as_object(F.col("body"))).select(
-        "poll_id", "polled_at", F.lit("bad_body").alias("reject_reason")
-    )
-    return (
-        j.filter(F.col("reject_reason").isNotNull())
-        .select("poll_id", "polled_at", "reject_reason")
-        .unionByName(bad_json)
-        .dropDuplicates(["poll_id"])
-    )
+    return rejected_from(judged_polls(responses, limit), responses)
 
 
 def empty_polls(responses: DataFrame) -> DataFrame:
