@@ -138,8 +138,10 @@ def maintenance_catch_up(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     stores = Stores.under(run_dir(spark, "catch-up"))
     load_raw(spark, data_dir, stores)
     days = store.list_partitions(spark, stores.raw_ticks, "dt") + store.list_partitions(spark, stores.raw_candles, "dt")
-    first_day = min(dt.date.fromisoformat(d) for d in days)
+    first_day = min((dt.date.fromisoformat(d) for d in days), default=as_timestamp(as_of).date())
     catch_up(spark, stores, first_day, as_timestamp(as_of))
+    if not store.exists(spark, stores.price_history):
+        return spark.createDataFrame([], PRICE_HISTORY_DDL).select(*S.PRICE_HISTORY_COLUMNS)
     return store.read_store(spark, stores.price_history, PRICE_HISTORY_DDL).select(*S.PRICE_HISTORY_COLUMNS)
 
 
