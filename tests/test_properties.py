@@ -57,3 +57,16 @@ def test_replayed_listing_batch_stores_nothing_twice(spark, sf001):
     assert again.count() == len(once)
     quarantined = spark.read.parquet(f"{root}/quarantine").filter("batch_id = 'replay-0000000001'")
     assert quarantined.filter("reject_reason = 'duplicate_key'").count() > 0
+
+
+def test_failed_listing_batch_is_quarantined_not_raised(spark, sf001):
+    ensure_utc(spark)
+    msgs = read_table(spark, sf001, "topic_messages").filter(F.col("topic") == S.LISTING_TOPIC)
+    root = tempfile.mkdtemp(prefix="failing-")
+    blocked = f"{root}/raw"
+    with open(blocked, "w") as fh:  # a plain file where the sink folder should be
+        fh.write("not a folder")
+    write = workers.listing_batch_writer(blocked, f"{root}/quarantine", "failing")
+    write(msgs, 0)
+    q = spark.read.parquet(f"{root}/quarantine")
+    assert q.filter("reject_reason = 'batch_failed'").count() == msgs.count()
