@@ -5,6 +5,8 @@ import os
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from candlewick import schemas as S
 from candlewick.operators import rollups
 from candlewick.session import ensure_utc
@@ -13,6 +15,10 @@ from candlewick.sources.tables import read_table
 from candlewick.streaming import hourly
 
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
 def _land_in_batches(spark, df, order_col, n, folder):
     """Write ``df`` as ``n`` files in arrival order (one micro-batch each)."""
     batches = sorted(r[0] for r in df.select(order_col).distinct().collect())
@@ -81,3 +87,27 @@ def test_long_running_merge_processes_new_files(spark, sf0001):
         q.stop()
     got = hourly.price_view(store.read_store(spark, f"{root}/hist", hourly.PRICE_STATE_DDL)).count()
     assert got == rollups.hourly_prices(ticks).count()
+
+
+def test_tick_worker_over_many_batches_equals_one_batch(spark, sf001):
+    from candlewick.streaming import workers
+
+    ensure_utc(spark)
+    msgs = read_table(spark, sf001, "topic_messages").filter(F.col("topic") == S.LISTING_TOPIC)
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    times = sorted(r[0] for r in msgs.select("timestamp").collect())
+    cuts = [times[len(times) // 3], times[2 * len(times) // 3]]
+    parts = [msgs.filter(F.col("timestamp") < cuts[0]),
+             msgs.filter((F.col("timestamp") >= cuts[0]) & (F.col("timestamp") < cuts[1])),
+             msgs.filter(F.col("timestamp") >= cuts[1])]
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{root}/landed")
+        time.sleep(0.05)
+    workers.consume(spark, f"{root}/landed", S.LISTING_TOPIC, f"{root}/many", f"{root}/q1", f"{root}/c1",
+                    "many", max_files_per_trigger=1)
+    workers.listing_batch_writer(f"{root}/one", f"{root}/q2", "one")(msgs, 0)
+    cols = ["currency", "timestamp", "price"]
+    many = store.read_store(spark, f"{root}/many", workers.TICK_STORE_DDL)
+    one = store.read_store(spark, f"{root}/one", workers.TICK_STORE_DDL)
+    assert many.select("batch_id").distinct().count() == 3
+    assert _rows(many.select(*cols)) == _rows(one.select(*cols))
