@@ -187,3 +187,14 @@ def test_symbol_universe_keeps_the_latest_name(spark):
                          ("AAA", "12:00:00", None, 1.0, 1.0), ("BBB", "10:00:00", None, 1.0, 1.0)])
     got = {r.currency: (r.name, r.pair) for r in symbols.request_pairs(symbols.symbol_universe(df)).collect()}
     assert got == {"AAA": ("New", "AAAUSD"), "BBB": (None, "BBBUSD")}
+
+
+def test_non_object_coins_keep_their_positions(spark):
+    ensure_utc(spark)
+    # A made-up body whose list holds a string, a null and a number besides one coin.
+    body = json.dumps({"data": {"cryptoCurrencyList": ["x", None, 5, coin()]}})
+    resp = spark.createDataFrame([(1, "COIN_MARKET_CAP_API", T("10:00:00"), None, 200, body)], S.RESPONSE_DDL)
+    got = sorted((r.position, r.symbol) for r in listings.listing_scan(resp).collect())
+    assert got == [(1, None), (2, None), (3, None), (4, "AAA")]
+    rejected = {r.poll_id: r.reject_reason for r in listings.rejected_polls(resp).collect()}
+    assert rejected == {1: "missing_key"}
