@@ -185,3 +185,18 @@ def poll_envelopes(scanned: DataFrame) -> DataFrame:
             F.collect_list(F.struct("symbol", "name", "open", "high", "low", "close", "record_datetime"))
         ).alias("records"),
     )
+
+
+# DuckDB reference for classifying both pollers' landed responses (copies once).
+RESPONSE_OUTCOMES_SQL = """
+SELECT DISTINCT source, poll_id, CAST(NULL AS VARCHAR) AS pair, status,
+       CASE WHEN status <> 200 THEN 'failed' ELSE 'usable' END AS outcome
+FROM listing_responses
+UNION ALL
+SELECT DISTINCT source, poll_id, pair, status,
+       CASE WHEN status <> 200 THEN 'failed'
+            WHEN coalesce(list_contains(json_keys(CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                                                       THEN body END), 'result'), false) THEN 'usable'
+            ELSE 'skipped' END AS outcome
+FROM candle_responses
+"""

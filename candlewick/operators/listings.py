@@ -217,3 +217,12 @@ def listings_to_ticks(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> Dat
     """Raw tick rows from landed listing responses: accepted polls only, stamped with
     the poll time (not the quote's own update time)."""
     return ticks_from_records(accepted_polls(responses, limit), "polled_at")
+
+
+# DuckDB reference for empty_polls over a view named listing_responses.
+EMPTY_POLLS_SQL = """
+SELECT DISTINCT poll_id, polled_at FROM listing_responses
+WHERE status = 200 AND json_valid(body)
+  AND json_type(json_extract(body, '$.data.cryptoCurrencyList')) = 'ARRAY'
+  AND json_array_length(json_extract(body, '$.data.cryptoCurrencyList')) = 0
+"""

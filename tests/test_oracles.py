@@ -2,7 +2,7 @@
 
 import pytest
 
-from candlewick.operators import envelopes, metrics, reports, rollups, symbols
+from candlewick.operators import candles, envelopes, listings, metrics, reports, rollups, symbols
 from candlewick.plans import ingest_jobs, maintenance, metrics_jobs, rollup_jobs
 from candlewick.streaming import hourly, subscribe
 from candlewick.streaming import metrics as stream_metrics
@@ -46,6 +46,8 @@ CASES = [
     (rollup_jobs.daily_ohlc, reports.DAILY_OHLC_SQL),
     (rollup_jobs.tick_coverage_gaps, reports.TICK_COVERAGE_GAPS_SQL),
     (rollup_jobs.tick_candle_divergence, reports.TICK_CANDLE_DIVERGENCE_SQL),
+    (ingest_jobs.empty_poll_guard, listings.EMPTY_POLLS_SQL),
+    (ingest_jobs.filter_responses, candles.RESPONSE_OUTCOMES_SQL),
 ]
 
 
