@@ -200,3 +200,16 @@ SELECT DISTINCT source, poll_id, pair, status,
             ELSE 'skipped' END AS outcome
 FROM candle_responses
 """
+
+
+# DuckDB reference for pair_keys over a view named candle_responses.
+PAIR_KEYS_SQL = """
+WITH u AS (
+  SELECT DISTINCT poll_id, pair, body FROM candle_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND list_contains(json_keys(body), 'result')
+), k AS (
+  SELECT poll_id, pair, list_filter(json_keys(json_extract(body, '$.result')), lambda x: x <> 'last') AS ks FROM u
+)
+SELECT poll_id, pair, CAST(len(ks) AS INTEGER) AS key_count, list_min(ks) AS pair_key FROM k
+"""

@@ -48,6 +48,7 @@ CASES = [
     (rollup_jobs.tick_candle_divergence, reports.TICK_CANDLE_DIVERGENCE_SQL),
     (ingest_jobs.empty_poll_guard, listings.EMPTY_POLLS_SQL),
     (ingest_jobs.filter_responses, candles.RESPONSE_OUTCOMES_SQL),
+    (ingest_jobs.pair_key, candles.PAIR_KEYS_SQL),
 ]
 
 
