@@ -20,13 +20,16 @@ def _servers(target: str) -> str:
     return target[len(KAFKA_PREFIX):]
 
 
-def write_topic(messages: DataFrame, target: str) -> None:
+def write_topic(messages: DataFrame, target: str, load: str | None = None) -> None:
     """Append messages (``key``, ``value``, ``topic``) to Kafka or to files by topic.
 
     On files, each Spark task writes one topic partition and numbers its rows without
     a shuffle; offsets start above everything written before, as recorded in a small
     ``_next_offset`` marker that each write updates with the largest offset it used
-    (counted during the write), so no write has to scan the topic."""
+    (counted during the write), so no write has to scan the topic. With ``load`` (for
+    example a micro-batch id) the messages go to their own ``load=`` folder with
+    dynamic overwrite, so writing the same load again replaces it instead of adding
+    duplicates. Keep one layout per topic folder: always with ``load`` or never."""
     if _is_kafka(target):
         messages.select("key", "value", "topic").write.format("kafka").option(
             "kafka.bootstrap.servers", _servers(target)
@@ -41,7 +44,17 @@ def write_topic(messages: DataFrame, target: str) -> None:
         F.current_timestamp().alias("timestamp"),
     )
     obs = Observation("topic-write")
-    out.observe(obs, F.max("offset").alias("last")).write.mode("append").partitionBy("topic").parquet(target)
+    observed = out.observe(obs, F.max("offset").alias("last"))
+    if load is None:
+        observed.write.mode("append").partitionBy("topic").parquet(target)
+    else:
+        (
+            observed.withColumn("load", F.lit(load))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("topic", "load")
+            .parquet(target)
+        )
     last = obs.get["last"]
     if last is not None:
         spark.createDataFrame([(int(last) + 1,)], "next bigint").coalesce(1).write.mode("overwrite").parquet(

@@ -23,33 +23,36 @@ from candlewick.streaming.runner import drain
 REGISTRY_DDL = "poll_id bigint, topic string, dt date"
 
 
-def _publish(msgs: DataFrame, topics: str, registry: str) -> None:
+def _publish(msgs: DataFrame, topics: str, registry: str, load: str) -> None:
     """Publish the polls of ``msgs`` not published before. The registry is partitioned
     by poll day, and copies of a poll share its time, so only the days in the batch are
-    read."""
+    read. Messages are written under ``load`` (the micro-batch), so a replayed
+    micro-batch replaces its own messages: on topic files publishing is effectively
+    once."""
     spark = msgs.sparkSession
     keyed = msgs.withColumn("dt", utc_date("envelope_time")).checkpoint()
     days = [r[0].isoformat() for r in keyed.select("dt").distinct().collect() if r[0] is not None]
     done = store.read_days(spark, registry, REGISTRY_DDL, days)
     new = keyed.join(done, ["poll_id", "topic", "dt"], "left_anti").checkpoint()
-    write_topic(new.select("key", "value", "topic"), topics)
+    write_topic(new.select("key", "value", "topic"), topics, load=load)
     new.select("poll_id", "topic", "dt").write.mode("append").partitionBy("dt").parquet(registry)
 
 
 def listing_publisher(topics: str, registry: str, empty_report: str):
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         accepted = listings.accepted_polls(batch)
-        _publish(listing_messages(accepted, key_by_poll=True), topics, registry)
+        _publish(listing_messages(accepted, key_by_poll=True), topics, registry, f"listings-{batch_id:010d}")
         listings.empty_polls(batch).write.mode("append").parquet(empty_report)
 
     return on_batch
 
 
 def candle_publisher(spark: SparkSession, data_dir: str, topics: str, registry: str):
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Known symbols are read again for every micro-batch.
         pairs = symbols.known_pairs(read_table(spark, data_dir, "raw_ticks"))
-        _publish(candle_messages(candles.scanned_candles(batch, pairs), key_by_poll=True), topics, registry)
+        msgs = candle_messages(candles.scanned_candles(batch, pairs), key_by_poll=True)
+        _publish(msgs, topics, registry, f"candles-{batch_id:010d}")
 
     return on_batch
 

@@ -70,3 +70,18 @@ def test_failed_listing_batch_is_quarantined_not_raised(spark, sf001):
     write(msgs, 0)
     q = spark.read.parquet(f"{root}/quarantine")
     assert q.filter("reject_reason = 'batch_failed'").count() == msgs.count()
+
+
+def test_replayed_publish_batch_publishes_once(spark, sf001):
+    from candlewick.sources.topics import read_topic
+    from candlewick.streaming import publish
+
+    ensure_utc(spark)
+    responses = read_table(spark, sf001, "listing_responses")
+    root = tempfile.mkdtemp(prefix="replay-")
+    on_batch = publish.listing_publisher(f"{root}/topics", f"{root}/published", f"{root}/empty")
+    on_batch(responses, 0)
+    once = read_topic(spark, f"{root}/topics").count()
+    on_batch(responses, 0)
+    on_batch(responses, 1)
+    assert once > 0 and read_topic(spark, f"{root}/topics").count() == once

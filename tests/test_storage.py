@@ -100,3 +100,18 @@ def test_topic_offsets_rise_across_writes(spark):
     both = read_topic(spark, target, "t.raw").collect()
     assert len(both) == 100 and len({(r.partition, r.offset) for r in both}) == 100
     assert min(r.offset for r in both if r not in first) > max(r.offset for r in first)
+
+
+def test_rewriting_a_topic_load_replaces_it(spark):
+    from candlewick.sources.topics import read_topic, write_topic
+
+    target = tempfile.mkdtemp(prefix="topic-") + "/topics"
+    msgs = spark.range(20).select(
+        F.lit(None).cast("binary").alias("key"), F.col("id").cast("string").cast("binary").alias("value"),
+        F.lit("t.raw").alias("topic"),
+    )
+    write_topic(msgs, target, load="batch-1")
+    write_topic(msgs, target, load="batch-1")
+    assert read_topic(spark, target, "t.raw").count() == 20
+    write_topic(msgs, target, load="batch-2")
+    assert read_topic(spark, target, "t.raw").count() == 40
