@@ -192,3 +192,23 @@ SELECT topic, arg_min("partition", ("timestamp", "partition", "offset")) AS "par
        min("timestamp") AS "timestamp", count(*) AS copies
 FROM topic_messages GROUP BY topic, value
 """
+
+
+# DuckDB reference for lag_report over a view named topic_messages.
+MESSAGE_LAG_SQL = """
+WITH m AS (
+  SELECT topic, "timestamp" AS broker, decode(value) AS v FROM topic_messages
+), d AS (
+  SELECT topic, broker, v FROM m
+  WHERE json_valid(v) AND json_type(v::JSON) = 'OBJECT'
+    AND json_type(v::JSON, '$.data') = 'ARRAY'
+    AND json_extract_string(v, '$.source') IS NOT NULL
+    AND json_extract_string(v, '$.timestamp') IS NOT NULL
+), l AS (
+  SELECT topic, (epoch_us(broker)
+                 - epoch_us(TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMP) AT TIME ZONE 'UTC')) / 1e6 AS lag
+  FROM d
+)
+SELECT topic, count(*) AS messages, count_if(lag > 3600) AS late_messages, CAST(max(lag) AS DOUBLE) AS max_lag_seconds
+FROM l GROUP BY topic
+"""

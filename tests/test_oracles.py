@@ -49,6 +49,7 @@ CASES = [
     (ingest_jobs.empty_poll_guard, listings.EMPTY_POLLS_SQL),
     (ingest_jobs.filter_responses, candles.RESPONSE_OUTCOMES_SQL),
     (ingest_jobs.pair_key, candles.PAIR_KEYS_SQL),
+    (ingest_jobs.message_lag_report, envelopes.MESSAGE_LAG_SQL),
 ]
 
 
