@@ -197,3 +197,6 @@ def tick_candle_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     from candlewick.operators.reports import tick_candle_divergence as divergence
 
     return divergence(_ticks(spark, data_dir), _candles(spark, data_dir))
+
+# Hourly bars in history order.
+ORDERED_OHLC_SQL = rollups.HOURLY_OHLC_SQL + "\nORDER BY record_datetime, name, symbol\n"

@@ -50,6 +50,7 @@ CASES = [
     (ingest_jobs.filter_responses, candles.RESPONSE_OUTCOMES_SQL),
     (ingest_jobs.pair_key, candles.PAIR_KEYS_SQL),
     (ingest_jobs.message_lag_report, envelopes.MESSAGE_LAG_SQL),
+    (rollup_jobs.ordered_ohlc_history, rollup_jobs.ORDERED_OHLC_SQL),
 ]
 
 
