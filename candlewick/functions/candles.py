@@ -16,6 +16,9 @@ from candlewick.functions.payloads import has_key
 # optional fraction, optional exponent. Anything else ("n/a", "NaN", "") is not a number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# 9999-12-31 23:59:59 UTC. Larger epochs are in a finer unit than seconds, or damaged.
+MAX_EPOCH = 253_402_300_799
+
 
 def has_result(body: Column) -> Column:
     """True when the body is a JSON object with a top-level ``result`` key."""
@@ -43,7 +46,8 @@ def last_epoch(result: Column) -> Column:
 
 
 def _to_bigint(text: Column) -> Column:
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.cast("decimal(20,0)")).cast("bigint")
+    """Whole numbers; NULL for any other text and for numbers that are too large."""
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
 
 
 def entries(result: Column, key: Column) -> Column:
@@ -68,11 +72,11 @@ def number(text: Column) -> Column:
 
 def decoded_entry(entry: Column) -> Column:
     """Decode a cursor entry: element 0 is epoch seconds, elements 1-4 open, high, low,
-    close; later elements are ignored."""
+    close; later elements are ignored. An epoch beyond the year 9999 gives a NULL time."""
     epoch = _to_bigint(F.get(entry, 0))
     return F.struct(
         epoch.alias("epoch"),
-        F.timestamp_seconds(epoch).alias("record_datetime"),
+        F.timestamp_seconds(F.when(F.abs(epoch) <= MAX_EPOCH, epoch)).alias("record_datetime"),
         number(F.get(entry, 1)).alias("open"),
         number(F.get(entry, 2)).alias("high"),
         number(F.get(entry, 3)).alias("low"),

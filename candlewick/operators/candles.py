@@ -42,9 +42,10 @@ def usable(responses: DataFrame) -> DataFrame:
 
 def pair_keys(responses: DataFrame) -> DataFrame:
     """Per usable response: how many result keys are not ``last``, and the smallest."""
-    r = C.result_map(F.col("body"))
+    r = F.col("r")
+    parsed = usable(responses).select("poll_id", "pair", C.result_map(F.col("body")).alias("r"))
     return _one_per_pair(
-        usable(responses).select(
+        parsed.filter(r.isNotNull()).select(
             "poll_id", "pair",
             F.size(C.pair_keys(r)).cast("int").alias("key_count"),
             C.pair_key(r).alias("pair_key"),
@@ -110,7 +111,7 @@ def parse_stages(responses: DataFrame) -> DataFrame:
     s3 = s2.select("*", C.cursor_entry(C.entries(F.col("r"), F.col("k")), F.col("last")).alias("entry"))
     s4 = s3.select("*", C.decoded_entry(F.col("entry")).alias("d"))
     d = F.col("d")
-    bad = d["open"].isNull() | d["high"].isNull() | d["low"].isNull() | d["close"].isNull()
+    bad = d["record_datetime"].isNull() | d["open"].isNull() | d["high"].isNull() | d["low"].isNull() | d["close"].isNull()
     check = (
         F.when(F.col("k").isNull(), F.lit("no_pair_key"))
         .when(F.col("entry").isNull(), F.lit("no_cursor_entry"))

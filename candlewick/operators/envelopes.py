@@ -124,15 +124,18 @@ def flatten_candles(candle_env: DataFrame) -> DataFrame:
     )
 
 
-def listing_constraint_reason(env: DataFrame):
+def listing_constraint_reason(env: DataFrame, source_stored: bool = True):
     """``null_column`` if a record's symbol is NULL, else ``too_long`` if a symbol is over
-    10 characters, a name over 255 or the source over 50; lengths in characters."""
+    10 characters, a name over 255 or the source over 50; lengths in characters. The source
+    counts only where the envelope's own one is stored (``source_stored``)."""
     recs = F.col("records")
     too_long = F.exists(
         recs,
         lambda r: F.coalesce(F.length(r.getField("symbol")) > S.MAX_CURRENCY_LEN, F.lit(False))
         | F.coalesce(F.length(r.getField("name")) > S.MAX_NAME_LEN, F.lit(False)),
-    ) | F.coalesce(F.length("source") > S.MAX_SOURCE_LEN, F.lit(False))
+    )
+    if source_stored:
+        too_long = too_long | F.coalesce(F.length("source") > S.MAX_SOURCE_LEN, F.lit(False))
     return F.when(F.exists(recs, lambda r: r.isNull() | r.getField("symbol").isNull()), F.lit("null_column")).when(
         too_long, F.lit("too_long")
     )
@@ -147,7 +150,7 @@ def candle_constraint_reason(env: DataFrame):
         cond = r.isNull()
         for f in _CANDLE_FIELDS:
             cond = cond | r.getField(f).isNull()
-        return cond
+        return cond | parse_iso_utc(r.getField("record_datetime")).isNull()
 
     return F.when(F.exists("records", has_null), F.lit("null_column"))
 
@@ -163,8 +166,9 @@ def constraint_reasons(messages: DataFrame) -> DataFrame:
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct (topic, value): the earliest copy by broker time, partition,
-    offset, and the number of copies. Partially aggregated before the shuffle."""
-    g = messages.groupBy("topic", "value").agg(
+    offset, and the number of copies. Messages are told apart by a digest, so no body is
+    sorted or shuffled."""
+    g = messages.groupBy("topic", F.sha2("value", 256).alias("digest")).agg(
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
         F.count(F.lit(1)).alias("copies"),
     )

@@ -6,90 +6,81 @@ already stored, or when a key belongs to an earlier *accepted* message (messages
 ordered by broker time, partition, offset). Rejected messages claim nothing, so the
 rule is a greedy pass in message order.
 
-The pass is computed in rounds of joins instead of a sequential loop: in each round a
+Most messages share no key with another one and are judged at once. For the rest the
+pass is computed in rounds of joins instead of a sequential loop: in each round a
 message is accepted when it is the earliest undecided holder of every one of its keys
 (nothing before it can still claim them), and every undecided message that shares a
 key with a newly accepted one is rejected. The earliest undecided message always
-qualifies, so each round settles at least one message; replays and duplicates settle
-in the first round. Each round checkpoints its state, keeping lineage short.
+qualifies, so each round settles at least one message and the rounds end. A NULL symbol
+or time makes no key: a message without keys claims nothing and clashes with nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.joins import broadcast_if_small
 from candlewick.session import checkpoint_root
 
+
 def _order():
     return F.struct("timestamp", "partition", "offset")
 
 
 def message_keys(messages: DataFrame) -> DataFrame:
     """One row per (message, distinct symbol) with the message's order and envelope time."""
-    return messages.select(
+    keys = messages.where(F.col("envelope_time").isNotNull()).select(
         _order().alias("ord"), "envelope_time", F.explode(F.array_distinct("symbols")).alias("symbol")
     )
+    return keys.where(F.col("symbol").isNotNull())
 
 
 def has_inner_duplicate(symbols) -> F.Column:
-    return F.size(F.array_distinct(symbols)) < F.size(symbols)
+    known = F.array_compact(symbols)
+    return F.size(F.array_distinct(known)) < F.size(known)
 
 
-def resolve_key_conflicts(messages: DataFrame, stored: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def resolve_key_conflicts(messages: DataFrame, stored: DataFrame) -> DataFrame:
     """Judge listing messages against each other and against stored ticks.
 
     ``messages`` needs ``topic, partition, offset, timestamp, envelope_time, symbols``;
     ``stored`` needs ``currency, timestamp``. Returns one row per message with
     ``reject_reason`` = ``duplicate_key`` or NULL (accepted).
     """
-    spark = messages.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(messages.sparkSession)
+    key = ["symbol", "envelope_time"]
     # Decode once: every later step reads this checkpoint, not the raw messages.
     msgs = messages.select(
         "topic", "partition", "offset", "timestamp", "envelope_time", "symbols",
         _order().alias("ord"), has_inner_duplicate(F.col("symbols")).alias("inner_dup"),
     ).checkpoint()
     keys = message_keys(msgs)
-    # Filter the (large) stored table by the set of claimed keys, broadcast when a count
-    # shows it is small, so stored ticks are never shuffled; then map hits to messages.
-    claimed = broadcast_if_small(keys.select("symbol", "envelope_time").distinct().checkpoint())
     stored_keys = stored.select(F.col("currency").alias("symbol"), F.col("timestamp").alias("envelope_time"))
-    hits = stored_keys.join(claimed, ["symbol", "envelope_time"], "left_semi").distinct()
-    stored_hit = keys.join(hits, ["symbol", "envelope_time"], "left_semi").select("ord").distinct()
-    inner_dup = msgs.filter("inner_dup").select("ord")
-    pre_rejected = stored_hit.unionByName(inner_dup).distinct().checkpoint()
-
-    undecided = keys.join(pre_rejected, "ord", "left_anti").checkpoint()
-    accepted_parts = []
-    for _ in range(max_rounds):
-        if undecided.isEmpty():
-            break
-        first = undecided.groupBy("symbol", "envelope_time").agg(F.min("ord").alias("first"))
+    stored_hit = keys.join(stored_keys, key, "left_semi").select("ord")
+    rejected = [stored_hit.unionByName(msgs.filter("inner_dup").select("ord")).distinct().checkpoint()]
+
+    open_keys = keys.join(rejected[0], "ord", "left_anti")
+    shared = open_keys.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(key)
+    clashing = open_keys.join(shared, key, "left_semi").select("ord").distinct()
+    undecided = open_keys.join(clashing, "ord", "left_semi").checkpoint()
+    while not undecided.isEmpty():
+        first = undecided.groupBy(key).agg(F.min("ord").alias("first"))
         free = (
-            undecided.join(first, ["symbol", "envelope_time"])
+            undecided.join(first, key)
             .groupBy("ord")
             .agg(F.bool_and(F.col("ord") == F.col("first")).alias("free"))
             .filter("free")
             .select("ord")
             .checkpoint()
         )
-        taken = undecided.join(free, "ord", "left_semi").select("symbol", "envelope_time")
-        lost = undecided.join(taken, ["symbol", "envelope_time"], "left_semi").select("ord").distinct()
-        accepted_parts.append(free)
-        undecided = undecided.join(free, "ord", "left_anti").join(lost, "ord", "left_anti").checkpoint()
-    else:
-        raise RuntimeError("key conflicts did not settle")
-
-    if accepted_parts:
-        accepted = accepted_parts[0]
-        for part in accepted_parts[1:]:
-            accepted = accepted.unionByName(part)
-    else:
-        accepted = spark.createDataFrame([], msgs.select("ord").schema)
-    judged = msgs.join(accepted.withColumn("__ok", F.lit(True)), "ord", "left")
+        taken = undecided.join(free, "ord", "left_semi").select(key)
+        undecided = undecided.join(free, "ord", "left_anti")
+        rejected.append(undecided.join(taken, key, "left_semi").select("ord").distinct().checkpoint())
+        undecided = undecided.join(rejected[-1], "ord", "left_anti").checkpoint()
+
+    judged = msgs.join(reduce(DataFrame.unionByName, rejected).withColumn("__no", F.lit(True)), "ord", "left")
     return judged.select(
-        "topic", "partition", "offset",
-        F.when(F.col("__ok"), F.lit(None).cast("string")).otherwise(F.lit("duplicate_key")).alias("reject_reason"),
+        "topic", "partition", "offset", F.when(F.col("__no"), F.lit("duplicate_key")).alias("reject_reason")
     )

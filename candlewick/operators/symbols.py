@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick import schemas as S
-from candlewick.operators.joins import broadcast_if_small
 from candlewick.operators.rollups import latest_per_key
 
 
@@ -25,10 +24,9 @@ def request_pairs(universe: DataFrame, quote: str = S.QUOTE_CURRENCY) -> DataFra
 
 
 def known_pairs(ticks: DataFrame) -> DataFrame:
-    """The pairs table, materialized (one row per currency) and marked for broadcast
-    when a count shows it is small, so the responses it labels are never shuffled for
-    the join; above the bound the join shuffles both sides."""
-    return broadcast_if_small(request_pairs(symbol_universe(ticks)).checkpoint())
+    """The pairs table, one row per currency. Adaptive execution knows its size once it is
+    computed, and broadcasts it if it is small enough."""
+    return request_pairs(symbol_universe(ticks))
 
 
 def symbol_renames(ticks: DataFrame) -> DataFrame:

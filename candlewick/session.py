@@ -8,6 +8,7 @@ put it under the folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,12 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only
-    when neither is set, as in a local test session, a private folder is created and
-    registered as the checkpoint directory.
+    when neither is set and the session is local, as in tests, a private folder is created
+    and registered as the checkpoint directory; executors on other machines could not see
+    it, so a cluster session must name a shared one.
     """
     sc = spark.sparkContext
     root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="candlewick-checkpoints-")
         spark.conf.set(_CHECKPOINT_KEY, root)
     if not sc.getCheckpointDir():

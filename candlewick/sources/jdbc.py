@@ -2,7 +2,8 @@
 
 Writes go through Spark's JDBC writer in batched inserts, one connection per task; the
 number of concurrent connections is capped by ``max_connections`` (the frame is
-coalesced to that many partitions before the write). Reads can be split on a numeric
+repartitioned to that many before the write, which leaves
+the stages before it as they are). Reads can be split on a numeric
 or time column so several tasks read ranges in parallel.
 """
 
@@ -20,7 +21,7 @@ def append_table(df: DataFrame, url: str, table: str, properties: dict[str, str]
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_size))
     if df.rdd.getNumPartitions() > max_connections:
-        df = df.coalesce(max_connections)
+        df = df.repartition(max_connections)
     df.write.mode("append").jdbc(url, table, properties=props)
 
 

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from candlewick.functions.time import utc_date
 
 
+#: Spark's folder name for rows whose partition column is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -31,14 +35,14 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` folders directly under ``path``."""
+    """Values of the ``column=value`` folders directly under ``path``, but for NULL's."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{column}="):
+        if st.isDirectory() and name.startswith(f"{column}=") and not name.endswith(f"={NULL_PARTITION}"):
             out.append(name[len(column) + 1:])
     return sorted(out)
 
@@ -50,6 +54,14 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _laid_out(df: DataFrame, partitions: list[str], order: list[str]) -> DataFrame:
+    """Bring each partition's rows together, in few files, and sort them within.
+
+    The rebalancing shuffle splits partitions that are too large for one task."""
+    order = [c for c in order if c in df.columns]
+    return df.hint("rebalance", *(F.col(c) for c in partitions)).sortWithinPartitions(*partitions, *order)
+
+
 def append_raw(df: DataFrame, path: str, ts_col: str, by_batch: bool = True) -> None:
     """Write raw rows partitioned by UTC date of ``ts_col`` and, when ``by_batch``, by
     ``batch_id``: a batch written again replaces its own partitions. Without
@@ -57,7 +69,8 @@ def append_raw(df: DataFrame, path: str, ts_col: str, by_batch: bool = True) ->
     out = df.withColumn("dt", utc_date(ts_col))
     parts = ["dt", "batch_id"] if by_batch else ["dt"]
     (
-        out.write.mode("overwrite")
+        _laid_out(out, parts, ["currency" if "currency" in df.columns else "symbol", ts_col])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
         .parquet(path)
@@ -84,10 +97,10 @@ def read_days(spark: SparkSession, path: str, ddl: str, days: list[str]) -> Data
 def write_days(df: DataFrame, path: str, date_col: str = "dt") -> None:
     """Replace the ``date_col`` partitions that ``df`` holds rows for; other days stay.
 
-    Rows are written by the tasks that produced them (adaptive execution has already
-    coalesced small shuffle outputs), so no extra shuffle precedes the write."""
+    Within a day, rows are in history order: hour, name, symbol."""
     (
-        df.write.mode("overwrite")
+        _laid_out(df, [date_col], ["record_datetime", "name", "symbol"])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)
         .parquet(path)

@@ -29,14 +29,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema, so scans prune columns and
     push filters down to Parquet.
 
-    JSON-carrying tables landed as fewer files than the cluster has cores are spread
-    over all cores first, since parsing dominates their cost; a large table already
-    has more splits than cores and is read as it lies."""
+    A JSON-carrying table that lies in a single split is spread over all cores first,
+    since parsing dominates its cost; any other is read as it lies."""
     df = spark.read.schema(S.struct_type(TABLE_SCHEMAS[name])).parquet(table_path(data_dir, name))
     if name in JSON_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        if df.rdd.getNumPartitions() == 1:
+            df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 

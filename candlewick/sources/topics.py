@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import schemas as S
+from candlewick.sources.store import exists
 
 KAFKA_PREFIX = "kafka://"
 
@@ -67,10 +68,9 @@ def _marker(target: str) -> str:
 
 
 def _next_offset(spark: SparkSession, target: str) -> int:
-    try:
-        row = spark.read.parquet(_marker(target)).first()
-    except Exception:
+    if not exists(spark, _marker(target)):
         return 0
+    row = spark.read.parquet(_marker(target)).first()
     return 0 if row is None or row[0] is None else int(row[0])
 
 

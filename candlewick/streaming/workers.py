@@ -59,7 +59,8 @@ def judge_listing_messages(d: DataFrame, stored: DataFrame) -> DataFrame:
     first = (
         F.when(~F.col("decoded"), F.lit("bad_json"))
         .when(F.size("records") == 0, F.lit("empty_poll"))
-        .otherwise(envelopes.listing_constraint_reason(d))
+        .when(F.col("envelope_time").isNull(), F.lit("null_column"))
+        .otherwise(envelopes.listing_constraint_reason(d, source_stored=False))
     )
     d = d.withColumn("reject_reason", first)
     candidates = d.filter(F.col("reject_reason").isNull()).withColumn(
