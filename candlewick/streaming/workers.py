@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from candlewick import schemas as S
 from candlewick.functions.time import utc_date
 from candlewick.operators import envelopes, quality
+from candlewick.operators.listings import ticks_from_records
 from candlewick.session import ensure_utc, run_dir
 from candlewick.sources import store
 from candlewick.sources.tables import table_path
@@ -27,6 +28,10 @@ from candlewick.streaming.runner import drain, start
 
 log = logging.getLogger(__name__)
 
+#: How often a micro-batch is tried before its messages are quarantined.
+ATTEMPTS = 3
+BATCH_FAILED, RELOADED = "batch_failed", "reloaded"
+
 TICK_STORE_DDL = S.RAW_TICK_DDL + ", batch_id string, dt date"
 CANDLE_STORE_DDL = S.RAW_CANDLE_DDL + ", batch_id string, dt date"
 
@@ -88,57 +93,74 @@ def _stored_ticks(spark: SparkSession, sink: str, days: list[str], exclude_batch
     return stored.filter(F.col("batch_id") != F.lit(exclude_batch)).select("currency", "timestamp")
 
 
-def listing_batch_writer(sink: str, quarantine: str, load: str):
-    """A ``foreachBatch`` function for the listing topic."""
-    from candlewick.operators.listings import ticks_from_records
+def store_listing_batch(batch: DataFrame, sink: str, load_id: str) -> DataFrame:
+    """Append a listing micro-batch's accepted ticks; returns all its messages, judged."""
+    decoded = decode_listing_batch(batch)
+    found = decoded.select(utc_date("envelope_time").alias("day")).distinct().collect()
+    days = [r["day"].isoformat() for r in found if r["day"] is not None]
+    judged = judge_listing_messages(decoded, _stored_ticks(batch.sparkSession, sink, days, load_id)).persist()
+    ticks = ticks_from_records(judged.filter(F.col("reject_reason").isNull()), "envelope_time", "records")
+    store.append_raw(ticks.withColumn("batch_id", F.lit(load_id)), sink, "timestamp")
+    return judged
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        load_id = _load_id(load, batch_id)
-        spark = batch.sparkSession
-        batch = batch.persist()
-        decoded = decode_listing_batch(batch).persist()
-        try:
-            days = [
-                r[0].isoformat()
-                for r in decoded.select(utc_date("envelope_time")).distinct().collect()
-                if r[0] is not None
-            ]
-            judged = judge_listing_messages(decoded, _stored_ticks(spark, sink, days, load_id)).persist()
-            ticks = ticks_from_records(judged.filter(F.col("reject_reason").isNull()), "envelope_time", "records")
-            store.append_raw(ticks.withColumn("batch_id", F.lit(load_id)), sink, "timestamp")
-            _quarantine(judged.filter(F.col("reject_reason").isNotNull()), quarantine, load_id)
-            judged.unpersist()
-        except Exception:
-            log.exception("listing micro-batch %s failed; its messages are quarantined", batch_id)
-            _quarantine(batch.withColumn("reject_reason", F.lit("batch_failed")), quarantine, load_id)
-        finally:
-            decoded.unpersist()
-            batch.unpersist()
 
-    return write
+def store_candle_batch(batch: DataFrame, sink: str, load_id: str) -> DataFrame:
+    """Append a candle micro-batch's valid candles; returns all its messages, judged. There
+    is no key check: a candle sent again is stored again."""
+    judged = judge_candle_messages(batch).persist()
+    rows = envelopes.flatten_candles(judged.filter(F.col("reject_reason").isNull()))
+    store.append_raw(rows.withColumn("batch_id", F.lit(load_id)), sink, "record_datetime")
+    return judged
 
 
-def candle_batch_writer(sink: str, quarantine: str, load: str):
-    """A ``foreachBatch`` function for the candle topic. There is no key check: a
-    candle sent again is stored again."""
+def _batch_writer(store_batch, sink: str, quarantine: str, load: str, attempts: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         load_id = _load_id(load, batch_id)
         batch = batch.persist()
         try:
-            judged = judge_candle_messages(batch).persist()
-            rows = envelopes.flatten_candles(judged.filter(F.col("reject_reason").isNull()))
-            store.append_raw(rows.withColumn("batch_id", F.lit(load_id)), sink, "record_datetime")
-            _quarantine(judged.filter(F.col("reject_reason").isNotNull()), quarantine, load_id)
-            judged.unpersist()
-        except Exception:
-            log.exception("candle micro-batch %s failed; its messages are quarantined", batch_id)
-            _quarantine(batch.withColumn("reject_reason", F.lit("batch_failed")), quarantine, load_id)
+            for attempt in range(1, attempts + 1):
+                try:
+                    judged = store_batch(batch, sink, load_id)
+                    _quarantine(judged.filter(F.col("reject_reason").isNotNull()), quarantine, load_id)
+                    judged.unpersist()
+                    return
+                except Exception:
+                    log.exception("micro-batch %s failed, attempt %s of %s", load_id, attempt, attempts)
+            _quarantine(batch.withColumn("reject_reason", F.lit(BATCH_FAILED)), quarantine, load_id)
         finally:
             batch.unpersist()
 
     return write
 
 
+def listing_batch_writer(sink: str, quarantine: str, load: str, attempts: int = ATTEMPTS):
+    """A ``foreachBatch`` function for the listing topic. A micro-batch that fails is tried
+    again; after ``attempts`` its messages are quarantined, from where ``reload_failed``
+    can store them."""
+    return _batch_writer(store_listing_batch, sink, quarantine, load, attempts)
+
+
+def candle_batch_writer(sink: str, quarantine: str, load: str, attempts: int = ATTEMPTS):
+    """As ``listing_batch_writer``, for the candle topic."""
+    return _batch_writer(store_candle_batch, sink, quarantine, load, attempts)
+
+
+def reload_failed(spark: SparkSession, topic: str, sink: str, quarantine: str) -> list[str]:
+    """Store the messages of micro-batches that were quarantined as a whole; returns their ids.
+
+    A batch keeps its id, so whatever the failed attempts had stored is replaced. In the
+    quarantine its accepted messages are then marked ``reloaded``."""
+    store_batch = store_listing_batch if topic == S.LISTING_TOPIC else store_candle_batch
+    held = spark.read.parquet(quarantine).filter((F.col("topic") == topic) & (F.col("reject_reason") == BATCH_FAILED))
+    held = held.withColumn("key", F.lit(None).cast("binary")).drop("reject_reason").checkpoint()
+    load_ids = sorted(r["batch_id"] for r in held.select("batch_id").distinct().collect())
+    for load_id in load_ids:
+        judged = store_batch(held.filter(F.col("batch_id") == load_id).drop("batch_id"), sink, load_id)
+        _quarantine(judged.fillna({"reject_reason": RELOADED}), quarantine, load_id)
+        judged.unpersist()
+    return load_ids
+
+
 def consume(spark: SparkSession, source: str, topic: str, sink: str, quarantine: str, checkpoint: str,
             load: str, max_files_per_trigger: int | None = None, every: str | None = None):
     """Consume a topic into its raw store, resumable from ``checkpoint``.

@@ -86,3 +86,30 @@ def test_a_day_is_written_to_few_files(spark, tmp_path):
     )
     store.append_raw(rows, f"{tmp_path}/raw", "timestamp", by_batch=False)
     assert len(list(tmp_path.glob("raw/dt=*/*.parquet"))) <= 10
+
+
+def test_a_passing_failure_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    sink, quarantine = f"{tmp_path}/ticks", f"{tmp_path}/bad"
+    rows = [listing(1, "2025-05-01T12:00:00", "A"), listing(2, "soon", "B")]
+    batch, append, calls = spark.createDataFrame(rows, S.TOPIC_MESSAGE_DDL), store.append_raw, []
+
+    def failing(*args, times, **kwargs):
+        calls.append(1)
+        if len(calls) <= times:
+            raise OSError("storage is away")
+        append(*args, **kwargs)
+
+    monkeypatch.setattr(store, "append_raw", lambda *a, **k: failing(*a, times=1, **k))
+    workers.listing_batch_writer(sink, quarantine, "first")(batch, 0)
+    assert [r.currency for r in spark.read.parquet(sink).collect()] == ["A"]
+
+    calls.clear()
+    later = spark.createDataFrame([listing(3, "2025-05-01T13:00:00", "C"), listing(4, "soon", "D")], S.TOPIC_MESSAGE_DDL)
+    monkeypatch.setattr(store, "append_raw", lambda *a, **k: failing(*a, times=9, **k))
+    workers.listing_batch_writer(sink, quarantine, "second")(later, 0)
+    monkeypatch.setattr(store, "append_raw", append)
+    assert workers.reload_failed(spark, S.LISTING_TOPIC, sink, quarantine) == ["second-0000000000"]
+    assert workers.reload_failed(spark, S.LISTING_TOPIC, sink, quarantine) == []
+    assert sorted(r.currency for r in spark.read.parquet(sink).collect()) == ["A", "C"]
+    reasons = {r.offset: r.reject_reason for r in spark.read.parquet(quarantine).collect()}
+    assert reasons == {2: "null_column", 3: "reloaded", 4: "null_column"}
