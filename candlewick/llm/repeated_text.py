@@ -91,9 +91,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     """All positions of ``text``, in the order of the suffixes that start there.
 
     Suffixes are sorted by eight bytes, and those still equal by the ranks of what follows,
-    which doubles the bytes compared each time.
+    which multiplies the bytes compared each time. As many ranks as fit make one key.
     """
     n = len(text)
+    bits = np.uint64((n + 1).bit_length())
+    ranks = 64 // int(bits)
     padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
     key = np.zeros(n, np.uint64)
     for k in range(8):
@@ -110,12 +112,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         groups = np.repeat(groups[start] + within, sizes)
         rank[at] = groups + 1
         equal = np.repeat(sizes > 1, sizes)
-        # Suffixes near the end may have been padded to look equal, so a last sort by rank follows.
-        if not equal.any() or size > n:
-            return np.argsort(rank[:n], kind="stable")
+        if not equal.any():
+            order = np.empty(n, np.int64)
+            order[rank[:n] - 1] = np.arange(n)
+            return order
         at, groups = at[equal], groups[equal]
-        key = groups.astype(np.uint64) * np.uint64(n + 1) + rank[np.minimum(at + size, n)].astype(np.uint64)
-        size *= 2
+        key = groups.astype(np.uint64)
+        if size > n:  # they differ only in where the text ends, and the shorter comes first
+            key = (key << bits) | (n - at).astype(np.uint64)
+            continue
+        for k in range(1, ranks):
+            key = (key << bits) | rank[np.minimum(at + k * size, n)].astype(np.uint64)
+        size *= ranks
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, first: np.ndarray, limit: int) -> np.ndarray:
