@@ -151,12 +151,24 @@ class HiddenMarkovModel:
         )
 
 
+def _most_frequent(counts: DataFrame) -> DataFrame:
+    """The words from the lowest frequency on that at most HEAD_WORDS words reach.
+
+    Only a count of words per frequency range, a table of fixed size, decides that."""
+    frequency = F.floor(F.log2("n") * 32)
+    ranges = counts.groupBy(frequency.alias("range")).agg(F.count("*").alias("words")).collect()
+    words, lowest = 0, float("inf")
+    for row in sorted(ranges, reverse=True):
+        words += row["words"]
+        if words > HEAD_WORDS:
+            break
+        lowest = row["range"]
+    return counts.where(frequency >= F.lit(lowest)).select("token", "n")
+
+
 def _initial(counts: DataFrame, states: int) -> HiddenMarkovModel:
     """Classes from the token counts, with emissions near the overall frequencies."""
-    top = sorted(
-        (np.int64(r["token"]).astype(np.uint64), r["n"])
-        for r in counts.orderBy(F.desc("n"), "token").limit(HEAD_WORDS).collect()
-    )
+    top = sorted((np.int64(r["token"]).astype(np.uint64), r["n"]) for r in _most_frequent(counts).collect())
     head, head_counts = np.array([t for t, _ in top], np.uint64), np.array([n for _, n in top], np.int64)
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     totals, masses = np.ones(ENDINGS), np.zeros(ENDINGS)

@@ -144,8 +144,8 @@ def token_pieces(
 def fullest(room: int, available: dict[int, int]) -> dict[int, int]:
     """The combination of available lengths that fills ``room`` best, as {length: copies}.
 
-    ``available`` maps lengths to counts. Among equally full ones, long pieces are taken
-    first, which leaves the short ones to fill later gaps.
+    ``available`` maps lengths to counts. Lengths are tried from the longest on, and no
+    further than it takes to fill the room, which leaves short pieces for later gaps.
     """
     sums, steps = 1, []
     within = (1 << (room + 1)) - 1

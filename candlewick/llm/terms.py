@@ -24,6 +24,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> D
     enough to send to every task, so no text is shuffled.
     """
     known = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "label").distinct()
+    # By hash, few more than wanted are left to be sorted, however many there are.
+    share = min(1.0, 1.2 * max_rows / max(1, known.count()))
+    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
     return (
         documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
