@@ -95,7 +95,7 @@ def test_quality_measures(spark):
 def test_benchmark_hits(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     passage = prose(1, 25)
-    texts = [*ODD, "start " + passage.upper().replace("Ä", "ä") + "! end", " ".join(passage.split()[:9]), "He is the one."]
+    texts = [*ODD, "start " + passage.upper().replace("Ä", "ä") + "! end", " ".join(passage.split()[:6]), "He is the one."]
     rows, items = documents(spark, texts), benchmark(spark)
     got = {r.doc_id: r for r in decontamination.contamination_report(decontamination.benchmark_hits(spark, rows, items)).collect()}
     n = len(ODD)
