@@ -8,20 +8,21 @@ given grade, which selects documents.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.terms import (
-    BUCKETS, Adam, Presence, labelled_sample, sample_presence, scored, telling_terms,
+    BUCKETS, Adam, Presence, batches, labelled_sample, sample_presence, scored, telling_terms,
 )
 from candlewick.llm.words import SPACED, mixed, words_of
 
 #: Most graded documents that a model learns from.
 TRAINING_ROWS = 30_000
 TERMS = 4096
-EPOCHS = 200
+STEPS = 600
 #: A document is selected if it probably reaches this grade.
 SELECTED_GRADE = 1
 
@@ -62,10 +63,10 @@ class OrdinalModel:
         positions = x.by_row(self.weights)[:, None] - self.thresholds()
         return 1 / (1 + np.exp(-np.clip(positions, -30, 30)))
 
-    def fit(self, x: Presence, grades: np.ndarray, epochs: int, decay: float = 1e-4) -> None:
+    def fit(self, x: Presence, grades: np.ndarray, steps: int, decay: float = 1e-4) -> None:
         adam = Adam([self.weights, self.steps], rate=0.05)
-        rows = np.arange(len(grades))
-        for _ in range(epochs):
+        for x, grades in islice(batches(x, grades), steps):
+            rows = np.arange(len(grades))
             p = np.column_stack([np.ones(len(grades)), self.above(x), np.zeros(len(grades))])
             slope = p * (1 - p)
             here = np.maximum(p[rows, grades] - p[rows, grades + 1], 1e-12)
@@ -79,13 +80,13 @@ class OrdinalModel:
             adam([x.by_column((low + high) / len(grades), len(self.weights)) + decay * self.weights, later])
 
 
-def train(sample: DataFrame, grades: int, n_terms: int = TERMS, epochs: int = EPOCHS) -> OrdinalModel:
+def train(sample: DataFrame, grades: int, n_terms: int = TERMS, steps: int = STEPS) -> OrdinalModel:
     """Fit on a bounded sample: text and label, a grade from 0 to ``grades`` - 1."""
     column = telling_terms(sample, style_terms, n_terms)
     x, labels = sample_presence(sample, style_terms, column)
     model = OrdinalModel(column, np.zeros(n_terms), np.zeros(grades - 1))
     if len(labels):
-        model.fit(x, labels.astype(np.int64), epochs)
+        model.fit(x, labels.astype(np.int64), steps)
     return model
 
 

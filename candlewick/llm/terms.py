@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from candlewick.llm.words import text_blocks
 
 BUCKETS = 1 << 20
+#: Rows behind one gradient step.
+BATCH_ROWS = 2048
 
 #: Turns texts into (text number, bucket) arrays, a pair for every term, repeats included.
 Terms = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
@@ -98,6 +101,20 @@ class Presence:
         return _summed(values[self.rows[self._order]], self.columns[self._order], n_columns)
 
 
+def batches(x: Presence, labels: np.ndarray, size: int = BATCH_ROWS) -> Iterator[tuple[Presence, np.ndarray]]:
+    """Deal the rows at random into equal batches of at most ``size``, and go round them without end."""
+    place = np.random.default_rng(0).permutation(x.n_rows)
+    rows = place[x.rows]
+    order = np.argsort(rows, kind="stable")
+    rows, columns, dealt = rows[order], x.columns[order], labels[np.argsort(place)]
+    bounds = np.linspace(0, x.n_rows, -(-x.n_rows // size) + 1).astype(np.int64)
+    cuts = np.searchsorted(rows, bounds)
+    return cycle([
+        (Presence(rows[a:b] - low, columns[a:b], high - low), dealt[low:high])
+        for low, high, a, b in zip(bounds[:-1], bounds[1:], cuts[:-1], cuts[1:])
+    ])
+
+
 def _summed(values: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
     total = np.zeros((size, *values.shape[1:]))
     if len(keys):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.terms import (
-    BUCKETS, Adam, Presence, labelled_sample, sample_presence, scored, tables, telling_terms,
+    BUCKETS, Adam, Presence, batches, labelled_sample, sample_presence, scored, tables, telling_terms,
 )
 from candlewick.llm.words import ALPHANUMERIC, mixed, text_blocks, words_of
 
@@ -24,7 +25,7 @@ from candlewick.llm.words import ALPHANUMERIC, mixed, text_blocks, words_of
 TRAINING_ROWS = 30_000
 TERMS = 4096
 FACTORS = 4
-EPOCHS = 150
+STEPS = 600
 
 
 def word_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,10 +54,10 @@ class FactorizationMachine:
         pairs = (summed**2).sum(1) - x.by_row((self.vectors**2).sum(1))
         return self.bias + x.by_row(self.weights) + pairs / 2, summed
 
-    def fit(self, x: Presence, labels: np.ndarray, epochs: int, decay: float = 1e-4) -> None:
+    def fit(self, x: Presence, labels: np.ndarray, steps: int, decay: float = 1e-4) -> None:
         adam = Adam([self.bias, self.weights, self.vectors], rate=0.05)
         n = len(self.weights)
-        for _ in range(epochs):
+        for x, labels in islice(batches(x, labels), steps):
             logit, summed = self._logit(x)
             error = (_sigmoid(logit) - labels) / len(labels)
             alone = x.by_column(error, n)
@@ -67,14 +68,14 @@ class FactorizationMachine:
         return _sigmoid(self._logit(Presence.of(texts, word_terms, self.column))[0])
 
 
-def train(sample: DataFrame, n_terms: int = TERMS, factors: int = FACTORS, epochs: int = EPOCHS) -> FactorizationMachine:
+def train(sample: DataFrame, n_terms: int = TERMS, factors: int = FACTORS, steps: int = STEPS) -> FactorizationMachine:
     """Fit on a bounded sample: text and label (1: toxic). An empty sample gives 0.5 for any text."""
     column = telling_terms(sample, word_terms, n_terms)
     x, labels = sample_presence(sample, word_terms, column)
     vectors = np.random.default_rng(0).normal(0, 0.01, (n_terms, factors))
     model = FactorizationMachine(column, np.zeros(1), np.zeros(n_terms), vectors)
     if len(labels):
-        model.fit(x, labels, epochs)
+        model.fit(x, labels, steps)
     return model
 
 
