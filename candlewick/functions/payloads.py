@@ -23,12 +23,6 @@ def has_key(text: Column, key: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(text), F.lit(key)), F.lit(False))
 
 
-def missing_keys(text: Column, required: list[str]) -> Column:
-    """Required keys absent from the JSON object ``text`` (all of them if it is not an object)."""
-    req = F.array(*[F.lit(k) for k in required])
-    return F.array_except(req, F.coalesce(F.json_object_keys(text), F.array().cast("array<string>")))
-
-
 def listing_coins(body: Column) -> Column:
     """The coin list of a listing body as an array of JSON texts (NULL if absent)."""
     return F.from_json(body, "data struct<cryptoCurrencyList: array<string>>").getField("data").getField(
@@ -51,35 +45,40 @@ def normalized_quote(q: Column) -> Column:
     return F.struct(*[q.getField(src).alias(dst) for src, dst, _ in S.QUOTE_FIELDS])
 
 
+def coins_with_keys(coins: Column) -> Column:
+    """Each coin text parsed once: its top-level ``keys`` and the ``coin``."""
+    return F.transform(coins, lambda c: F.struct(_keys(c).alias("keys"), parse_coin(c).alias("coin")))
+
+
+def _keys(text: Column) -> Column:
+    return F.coalesce(F.json_object_keys(text), F.array().cast("array<string>"))
+
+
 def parse_coins(coins: Column) -> Column:
     """Parse each coin text once: its top-level keys, the coin, and each quote's keys
     and fields. Later expressions read this struct instead of re-parsing the text.
 
     Two passes: the first parses each coin; the second walks the parsed coins (lambda
     arguments, evaluated once) to parse their quotes, so no text is parsed twice."""
-    empty = F.array().cast("array<string>")
-    coins_parsed = F.transform(
-        coins, lambda c: F.struct(F.coalesce(F.json_object_keys(c), empty).alias("keys"), parse_coin(c).alias("coin"))
-    )
-
     def with_quotes(p):
         quotes = F.transform(
             p.getField("coin").getField("quotes"),
-            lambda q: F.struct(F.coalesce(F.json_object_keys(q), empty).alias("keys"), parse_quote(q).alias("q")),
+            lambda q: F.struct(_keys(q).alias("keys"), parse_quote(q).alias("q")),
         )
         return F.struct(p.getField("keys").alias("keys"), p.getField("coin").alias("coin"), quotes.alias("quotes"))
 
-    return F.transform(coins_parsed, with_quotes)
+    return F.transform(coins_with_keys(coins), with_quotes)
 
 
-def _missing(keys: Column, required: list[str]) -> Column:
+def lacks(keys: Column, required: list[str]) -> Column:
+    """True if any of ``required`` is not among ``keys``."""
     return F.size(F.array_except(F.array(*[F.lit(k) for k in required]), keys)) > 0
 
 
 def parsed_coin_reason(p: Column) -> Column:
     """``missing_key``, ``no_quotes`` or NULL for one parsed coin (see ``parse_coins``)."""
-    quote_gap = F.coalesce(F.exists(p.getField("quotes"), lambda q: _missing(q.getField("keys"), S.REQUIRED_QUOTE_KEYS)), F.lit(False))
-    return F.when(_missing(p.getField("keys"), S.REQUIRED_COIN_KEYS) | quote_gap, F.lit("missing_key")).when(
+    quote_gap = F.coalesce(F.exists(p.getField("quotes"), lambda q: lacks(q.getField("keys"), S.REQUIRED_QUOTE_KEYS)), F.lit(False))
+    return F.when(lacks(p.getField("keys"), S.REQUIRED_COIN_KEYS) | quote_gap, F.lit("missing_key")).when(
         F.coalesce(F.size(p.getField("quotes")), F.lit(0)) == 0, F.lit("no_quotes")
     )
 

@@ -3,8 +3,8 @@
 The candle poller requests one pair per known currency. Each landed response is
 labelled by the pair that was *requested* (an equi-join with the known-pairs table,
 one row per currency), never by the key inside the body. Callers pass the pairs table
-from ``symbols.known_pairs``, which broadcasts it only when a count shows it is small;
-otherwise the join shuffles and adaptive execution splits hot pairs.
+from ``symbols.known_pairs``; adaptive execution broadcasts it if it is small enough, and
+splits hot pairs otherwise.
 """
 
 from __future__ import annotations

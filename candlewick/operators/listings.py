@@ -21,9 +21,12 @@ def _ok(responses: DataFrame) -> DataFrame:
     return responses.filter(F.col("status") == 200)
 
 
-def _coin_fields(coin_text: Column, fields: list[tuple[str, str, str]]) -> Column:
-    c = P.parse_coin(coin_text)
-    return F.struct(*[c.getField(src).alias(dst) for src, dst, _ in fields])
+def _coin_fields(coins: Column, fields: list[tuple[str, str, str]]) -> Column:
+    """Some fields of each coin text. Coins are parsed in a pass of their own, so that no
+    field parses its text again."""
+    return F.transform(
+        F.transform(coins, P.parse_coin), lambda c: F.struct(*[c.getField(src).alias(dst) for src, dst, _ in fields])
+    )
 
 
 def _explode_coins(df: DataFrame, coins: str = "coins") -> DataFrame:
@@ -40,7 +43,7 @@ def listing_scan(responses: DataFrame) -> DataFrame:
     fields = [f for f in S.COIN_FIELDS if f[1] in ("id", "symbol", "name")]
     per_poll = _ok(responses).select(
         "poll_id", "polled_at",
-        F.transform(P.listing_coins(F.col("body")), lambda c: _coin_fields(c, fields)).alias("coins"),
+        _coin_fields(P.listing_coins(F.col("body")), fields).alias("coins"),
     ).dropDuplicates(["poll_id"])
     return _explode_coins(per_poll).select(
         "poll_id", "polled_at", "position",
@@ -53,7 +56,7 @@ def top_listings(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> DataFram
     fields = [f for f in S.COIN_FIELDS if f[1] in ("symbol", "cmc_rank")]
     per_poll = _ok(responses).select(
         "poll_id",
-        F.transform(F.slice(P.listing_coins(F.col("body")), 1, limit), lambda c: _coin_fields(c, fields)).alias("coins"),
+        _coin_fields(F.slice(P.listing_coins(F.col("body")), 1, limit), fields).alias("coins"),
     ).dropDuplicates(["poll_id"])
     return _explode_coins(per_poll).select(
         "poll_id", "position", F.col("coin.symbol").alias("symbol"), F.col("coin.cmc_rank").alias("cmc_rank")
@@ -63,16 +66,16 @@ def top_listings(responses: DataFrame, limit: int = S.LISTING_LIMIT) -> DataFram
 def normalize_coins(responses: DataFrame) -> DataFrame:
     """Every listed coin that has all required keys, renamed to snake case, with the
     number of its quotes. Extra keys are dropped; JSON null gives NULL."""
-    def norm(c):
-        fields = _coin_fields(c, S.COIN_FIELDS)
+    def norm(p):
+        coin = p.getField("coin")
         return F.struct(
-            (F.size(P.missing_keys(c, S.REQUIRED_COIN_KEYS)) == 0).alias("complete"),
-            fields.alias("f"),
-            F.size(P.parse_coin(c).getField("quotes")).alias("quote_count"),
+            (~P.lacks(p.getField("keys"), S.REQUIRED_COIN_KEYS)).alias("complete"),
+            F.struct(*[coin.getField(src).alias(dst) for src, dst, _ in S.COIN_FIELDS]).alias("f"),
+            F.size(coin.getField("quotes")).alias("quote_count"),
         )
 
     per_poll = _ok(responses).select(
-        "poll_id", F.transform(P.listing_coins(F.col("body")), norm).alias("coins")
+        "poll_id", F.transform(P.coins_with_keys(P.listing_coins(F.col("body"))), norm).alias("coins")
     ).dropDuplicates(["poll_id"])
     return _explode_coins(per_poll).filter("coin.complete").select(
         "poll_id", "position", *[F.col(f"coin.f.{dst}").alias(dst) for _, dst, _ in S.COIN_FIELDS],
@@ -83,17 +86,17 @@ def normalize_coins(responses: DataFrame) -> DataFrame:
 def normalize_quotes(responses: DataFrame) -> DataFrame:
     """Every quote of every listed coin, renamed to snake case in list order; a quote
     lacking a required key is left out and optional keys default to NULL."""
-    def quotes(c):
+    def quotes(p):
         return F.transform(
-            P.parse_coin(c).getField("quotes"),
+            p.getField("quotes"),
             lambda q: F.struct(
-                (F.size(P.missing_keys(q, S.REQUIRED_QUOTE_KEYS)) == 0).alias("complete"),
-                P.normalized_quote(P.parse_quote(q)).alias("q"),
+                (~P.lacks(q.getField("keys"), S.REQUIRED_QUOTE_KEYS)).alias("complete"),
+                P.normalized_quote(q.getField("q")).alias("q"),
             ),
         )
 
     per_poll = _ok(responses).select(
-        "poll_id", F.transform(P.listing_coins(F.col("body")), quotes).alias("coins")
+        "poll_id", F.transform(P.parse_coins(P.listing_coins(F.col("body"))), quotes).alias("coins")
     ).dropDuplicates(["poll_id"])
     coins = _explode_coins(per_poll)
     q = coins.select("poll_id", "position", F.posexplode("coin").alias("quote_position", "quote"))

@@ -23,9 +23,33 @@ _SUM_DECIMAL = "decimal(38,12)"
 
 
 def distinct_polls(poll_log: DataFrame) -> DataFrame:
-    """One row per poll_id (logged copies are identical). The metric functions below
+    """One row per source and poll_id (a poll logged again counts once). The metric functions below
     take this frame, so a plain row count is the number of distinct polls."""
-    return poll_log.dropDuplicates(["poll_id"])
+    return poll_log.dropDuplicates(["source", "poll_id"])
+
+
+def logged_polls(responses: DataFrame, items: DataFrame, messages: DataFrame, total_seconds: float) -> DataFrame:
+    """The poll log of one run: a row per landed poll, those that failed included.
+
+    ``items`` has the number of items per poll_id, ``messages`` the published envelopes;
+    polls in neither have 0. Every poll of the run took part in all its ``total_seconds``.
+    Responses are read and parsed in one pass, so the time of fetching alone is NULL.
+    """
+    landed = responses.select("source", "poll_id", "pair", "polled_at", "status").dropDuplicates(
+        ["source", "poll_id", "pair"]
+    )
+    polls = landed.groupBy("source", "poll_id").agg(
+        F.min("polled_at").alias("polled_at"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(~F.col("status").eqNullSafe(200)).alias("failed_requests"),
+    )
+    sizes = messages.select("poll_id", F.octet_length("value").cast("bigint").alias("payload_bytes"))
+    return polls.join(items, "poll_id", "left").join(sizes, "poll_id", "left").select(
+        "poll_id", "source", "polled_at", "requests", "failed_requests",
+        F.coalesce(F.col("items").cast("bigint"), F.lit(0)).alias("items"),
+        F.coalesce("payload_bytes", F.lit(0)).alias("payload_bytes"),
+        F.lit(None).cast("double").alias("fetch_seconds"), F.lit(total_seconds).alias("total_seconds"),
+    )
 
 
 def exact_sum(col: str):

@@ -18,6 +18,18 @@ def symbol_universe(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy("currency").agg(F.max_by("name", named_time).alias("name"))
 
 
+def latest_names(ticks: DataFrame) -> DataFrame:
+    """``symbol_universe`` with the time of the tick that gave the name, so that
+    ``joined_names`` can combine the tables of several batches."""
+    named_time = F.when(F.col("name").isNotNull(), F.col("timestamp"))
+    return ticks.groupBy("currency").agg(F.max_by("name", named_time).alias("name"), F.max(named_time).alias("named_at"))
+
+
+def joined_names(tables: DataFrame) -> DataFrame:
+    """One row per currency from ``latest_names`` tables of several batches."""
+    return tables.groupBy("currency").agg(F.max_by("name", "named_at").alias("name"))
+
+
 def request_pairs(universe: DataFrame, quote: str = S.QUOTE_CURRENCY) -> DataFrame:
     """The pairs to request: each currency followed by the quote currency, exactly."""
     return universe.select("currency", "name", F.concat("currency", F.lit(quote)).alias("pair"))

@@ -11,13 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick import schemas as S
 from candlewick.functions.time import bucket_date
 from candlewick.operators import rollups
-from candlewick.plans.schedule import DEFAULT_AS_OF, RUN_TIME_OF_DAY, as_timestamp
+from candlewick.plans.schedule import RUN_TIME_OF_DAY, as_timestamp
 from candlewick.session import ensure_utc, run_dir
 from candlewick.sources import store
 from candlewick.sources.tables import read_table
@@ -104,16 +104,19 @@ def run_daily(spark: SparkSession, stores: Stores, as_of: dt.datetime) -> dict[s
     }
 
 
-def catch_up(spark: SparkSession, stores: Stores, first_day: dt.date, as_of: dt.datetime) -> list[dict]:
-    """Run the nightly job for every day from ``first_day`` to the day before ``as_of``,
-    in order, each at its own run time."""
-    reports = []
-    day = first_day
-    while day < as_of.date():
-        run_at = dt.datetime.combine(day + dt.timedelta(days=1), RUN_TIME_OF_DAY)
-        reports.append(run_daily(spark, stores, run_at))
-        day += dt.timedelta(days=1)
-    return reports
+def catch_up(spark: SparkSession, stores: Stores, as_of: dt.datetime, first_day: dt.date = dt.date.min) -> list[dict]:
+    """Run the missed nightly jobs from ``first_day`` to the day before ``as_of``, in order,
+    each at its own run time.
+
+    Only days that hold raw rows need a run, and the last one, which purges: a stray row
+    from long ago costs one run, not one for every day since."""
+    last = as_of.date() - dt.timedelta(days=1)
+    found = {d for path in (stores.raw_ticks, stores.raw_candles) for d in store.list_partitions(spark, path, "dt")}
+    days = {last} | {d for d in map(dt.date.fromisoformat, found) if first_day <= d <= last}
+    return [
+        run_daily(spark, stores, dt.datetime.combine(day + dt.timedelta(days=1), RUN_TIME_OF_DAY))
+        for day in sorted(days)
+    ]
 
 
 def _report(spark: SparkSession, counts: dict[str, tuple[int, int]]) -> DataFrame:
@@ -123,7 +126,7 @@ def _report(spark: SparkSession, counts: dict[str, tuple[int, int]]) -> DataFram
 
 # Jobs over a data folder -----------------------------------------------------------
 
-def daily_maintenance(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def daily_maintenance(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Load the raw tables into stores and run the nightly job at ``as_of`` (a rerun at
     the same time changes nothing). Returns rows written and expired per table."""
     ensure_utc(spark)
@@ -132,20 +135,16 @@ def daily_maintenance(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     return _report(spark, run_daily(spark, stores, as_timestamp(as_of)))
 
 
-def maintenance_catch_up(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def maintenance_catch_up(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Run every missed nightly job up to ``as_of`` in order and return the price history."""
     ensure_utc(spark)
     stores = Stores.under(run_dir(spark, "catch-up"))
     load_raw(spark, data_dir, stores)
-    days = store.list_partitions(spark, stores.raw_ticks, "dt") + store.list_partitions(spark, stores.raw_candles, "dt")
-    first_day = min((dt.date.fromisoformat(d) for d in days), default=as_timestamp(as_of).date())
-    catch_up(spark, stores, first_day, as_timestamp(as_of))
-    if not store.exists(spark, stores.price_history):
-        return spark.createDataFrame([], PRICE_HISTORY_DDL).select(*S.PRICE_HISTORY_COLUMNS)
+    catch_up(spark, stores, as_timestamp(as_of))
     return store.read_store(spark, stores.price_history, PRICE_HISTORY_DDL).select(*S.PRICE_HISTORY_COLUMNS)
 
 
-def retain_ticks(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def retain_ticks(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Expire raw ticks older than 14 days before ``as_of`` from storage (twice, to show
     it is idempotent) and return what remains."""
     ensure_utc(spark)
@@ -157,7 +156,7 @@ def retain_ticks(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF)
     return store.read_store(spark, path, RAW_TICK_STORE_DDL).drop("dt")
 
 
-def retain_candles(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def retain_candles(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Expire raw candles older than 14 days before ``as_of`` from storage and return
     what remains, repeats included."""
     ensure_utc(spark)
@@ -190,13 +189,30 @@ def history_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_store(spark, path, PRICE_HISTORY_DDL)
 
 
+def ohlc_history_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store hourly bars and hourly prices by bucket day, twice (whole days are replaced).
+
+    Returns the stored bars with their ``position``, from 1, in the day's order: hour,
+    name, symbol. It is stored with them, as a large day may lie in several files."""
+    stores = Stores.under(run_dir(ensure_utc(spark), "ohlc-history-write"))
+    bars = with_history_date(rollups.hourly_ohlc(read_table(spark, data_dir, "raw_candles"), close_from="first"))
+    order = Window.partitionBy("dt").orderBy("record_datetime", "name", "symbol")
+    bars = bars.withColumn("position", F.row_number().over(order).cast("bigint"))
+    prices = with_history_date(rollups.hourly_prices(read_table(spark, data_dir, "raw_ticks")))
+    for _ in range(2):
+        store.write_days(bars, stores.ohlc_history)
+        store.write_days(prices, stores.price_history)
+    back = store.read_store(spark, stores.ohlc_history, OHLC_HISTORY_DDL + ", position bigint")
+    return back.select(*S.OHLC_HISTORY_COLUMNS, "dt", "position")
+
+
 def append_history(rows: DataFrame, path: str) -> None:
     """Append rollup rows to a history table by bucket day, as the nightly job always
     has: a rerun appends the same rows again."""
     with_history_date(rows).write.mode("append").partitionBy("dt").parquet(path)
 
 
-def nightly_price_rollup_as_written(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def nightly_price_rollup_as_written(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The nightly price rollup as it has always run: hourly prices over a one-day
     lookback from the run time (not hour-aligned, no upper bound), appended to the
     price history. Returns the appended rows."""
@@ -207,7 +223,7 @@ def nightly_price_rollup_as_written(spark: SparkSession, data_dir: str, as_of: s
     return store.read_store(spark, path, PRICE_HISTORY_DDL).select(*S.PRICE_HISTORY_COLUMNS)
 
 
-def nightly_ohlc_rollup_as_written(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def nightly_ohlc_rollup_as_written(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The nightly OHLC rollup as it has always run (close from the first candle),
     appended to the OHLC history. Returns the appended rows."""
     from candlewick.plans.rollup_jobs import nightly_ohlc_rollup_as_written as rollup
@@ -217,7 +233,7 @@ def nightly_ohlc_rollup_as_written(spark: SparkSession, data_dir: str, as_of: st
     return store.read_store(spark, path, OHLC_HISTORY_DDL).select(*S.OHLC_HISTORY_COLUMNS)
 
 
-# DuckDB reference SQL over views named after the tables, for the default as_of.
+# DuckDB reference SQL over views named after the tables, for a run at 2025-05-29 00:05 UTC.
 _AS_OF_SQL = "TIMESTAMPTZ '2025-05-29 00:05:00+00'"
 
 # Raw ticks left after 14-day retention.
@@ -241,6 +257,12 @@ SELECT *, CAST(timezone('UTC', record_datetime - INTERVAL 1 HOUR) AS DATE) AS dt
 FROM ({rollups.HOURLY_PRICES_SQL})
 """
 
+# Hourly bars with the date of the bucket start and their place in that day.
+OHLC_HISTORY_WRITE_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY dt ORDER BY record_datetime, name NULLS FIRST, symbol NULLS FIRST) AS position
+FROM (SELECT *, CAST(timezone('UTC', record_datetime - INTERVAL 1 HOUR) AS DATE) AS dt FROM ({rollups.HOURLY_OHLC_SQL}))
+"""
+
 # Price history after catching up every day before as_of.
 CATCH_UP_SQL = f"""
 SELECT * FROM ({rollups.HOURLY_PRICES_SQL})

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from candlewick import schemas as S
 from candlewick.functions.decimals import history_decimal
 from candlewick.functions.time import hour_end as hour_end_of, utc_date
-from candlewick.operators import retention, rollups, symbols
-from candlewick.plans.schedule import DEFAULT_AS_OF, LOOKBACK, as_timestamp, sql_literal
+from candlewick.operators import reports, retention, rollups, symbols
+from candlewick.plans.schedule import LOOKBACK, as_timestamp, sql_literal
 from candlewick.session import ensure_utc
 from candlewick.sources.tables import read_table
 
@@ -89,7 +89,7 @@ def decimal_prices(prices: DataFrame) -> DataFrame:
     )
 
 
-def latest_tick_per_currency(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def latest_tick_per_currency(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Each currency's most recent tick at ``as_of``: the current-price view."""
     return symbols.latest_ticks(_ticks(spark, data_dir), sql_literal(as_timestamp(as_of)))
 
@@ -114,26 +114,26 @@ def symbol_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbols.symbol_renames(_ticks(spark, data_dir))
 
 
-def lookback_filter(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def lookback_filter(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Raw ticks inside the nightly one-day lookback (no upper bound)."""
     cutoff = as_timestamp(as_of) - LOOKBACK
     return retention.since(_ticks(spark, data_dir), "timestamp", cutoff)
 
 
-def nightly_price_rollup_as_written(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def nightly_price_rollup_as_written(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Hourly prices over the one-day lookback from the run time, as the nightly job
     appends them: the first bucket is partial and buckets after the run appear."""
     return rollups.hourly_prices(lookback_filter(spark, data_dir, as_of))
 
 
-def nightly_ohlc_rollup_as_written(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def nightly_ohlc_rollup_as_written(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Hourly bars over the one-day lookback from the run time, close from the first candle."""
     cutoff = as_timestamp(as_of) - LOOKBACK
     c = retention.since(_candles(spark, data_dir), "record_datetime", cutoff)
     return rollups.hourly_ohlc(c, close_from="first")
 
 
-def expired_row_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def expired_row_counts(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rows per raw table that 14-day retention removes at ``as_of``."""
     cutoff = as_timestamp(as_of) - dt.timedelta(days=S.RETENTION_DAYS)
     t = retention.expired_rows(_ticks(spark, data_dir), "timestamp", cutoff)
@@ -143,7 +143,7 @@ def expired_row_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     )
 
 
-# DuckDB reference SQL over views named after the tables, for the default as_of.
+# DuckDB reference SQL over views named after the tables, for a run at 2025-05-29 00:05 UTC.
 _AS_OF_SQL = "TIMESTAMPTZ '2025-05-29 00:05:00+00'"
 
 # Raw ticks in the one-day lookback.
@@ -180,23 +180,27 @@ SELECT * EXCLUDE (rn, batch_id) FROM (
 
 def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars per name and symbol from the raw candles."""
-    from candlewick.operators.reports import daily_ohlc as bars
+    return reports.daily_ohlc(_candles(spark, data_dir))
 
-    return bars(_candles(spark, data_dir))
+
+def price_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, volatility and deepest fall of every currency's hourly prices."""
+    return reports.price_risk(_ticks(spark, data_dir))
+
+
+def market_cap_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly market capitalisation of all currencies, with the largest one and its share."""
+    return reports.market_cap_history(_ticks(spark, data_dir))
 
 
 def tick_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours with no tick inside each currency's observed span."""
-    from candlewick.operators.reports import tick_coverage_gaps as gaps
-
-    return gaps(_ticks(spark, data_dir))
+    return reports.tick_coverage_gaps(_ticks(spark, data_dir))
 
 
 def tick_candle_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly closing price by ticks versus by candles, per symbol."""
-    from candlewick.operators.reports import tick_candle_divergence as divergence
-
-    return divergence(_ticks(spark, data_dir), _candles(spark, data_dir))
+    return reports.tick_candle_divergence(_ticks(spark, data_dir), _candles(spark, data_dir))
 
 # Hourly bars in history order.
 ORDERED_OHLC_SQL = rollups.HOURLY_OHLC_SQL + "\nORDER BY record_datetime, name, symbol\n"

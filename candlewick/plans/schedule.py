@@ -7,15 +7,13 @@ import datetime as dt
 # Nightly run time: 00:05 UTC.
 RUN_TIME_OF_DAY = dt.time(0, 5)
 
-# The nightly run the bundled jobs replay when no as_of is given: the run that follows
-# the last complete day of the landed market window (2025-05-01 to 2025-05-28).
-DEFAULT_AS_OF = "2025-05-29 00:05:00"
-
 LOOKBACK = dt.timedelta(days=1)
 
 
-def as_timestamp(as_of: str | dt.datetime) -> dt.datetime:
-    """``as_of`` as a naive UTC datetime."""
+def as_timestamp(as_of: str | dt.datetime | None) -> dt.datetime:
+    """``as_of`` as a naive UTC datetime; the current time if it is None."""
+    if as_of is None:
+        as_of = dt.datetime.now(dt.timezone.utc)
     if isinstance(as_of, dt.datetime):
         if as_of.tzinfo is not None:
             as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -78,9 +78,12 @@ def append_raw(df: DataFrame, path: str, ts_col: str, by_batch: bool = True) ->
 
 
 def read_store(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
-    """Read a partitioned store; partition columns come back as columns."""
+    """Read a partitioned store; partition columns come back as columns. With ``ddl``, a
+    store that nothing was written to yet has no rows."""
     reader = spark.read.option("basePath", path)
     if ddl:
+        if not exists(spark, path):
+            return spark.createDataFrame([], ddl)
         reader = reader.schema(ddl)
     return reader.parquet(path)
 
@@ -94,15 +97,16 @@ def read_days(spark: SparkSession, path: str, ddl: str, days: list[str]) -> Data
     return spark.read.option("basePath", path).schema(ddl).parquet(*paths)
 
 
-def write_days(df: DataFrame, path: str, date_col: str = "dt") -> None:
-    """Replace the ``date_col`` partitions that ``df`` holds rows for; other days stay.
+def write_days(df: DataFrame, path: str, *partitions: str) -> None:
+    """Replace the partitions (``dt`` unless named) that ``df`` holds rows for; others stay.
 
-    Within a day, rows are in history order: hour, name, symbol."""
+    Within a partition, rows are in history order: hour, name, symbol."""
+    parts = list(partitions) or ["dt"]
     (
-        _laid_out(df, [date_col], ["record_datetime", "name", "symbol"])
+        _laid_out(df, parts, ["record_datetime", "name", "symbol"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(date_col)
+        .partitionBy(*parts)
         .parquet(path)
     )
 

@@ -1,12 +1,12 @@
 """Hourly rollups kept up to date from raw tables read as streams.
 
-State lives in the history table itself, not in the streaming state store: each
-micro-batch rolls up its own rows, reads back only the history days those rows touch,
-merges the two with the same associative pick (latest tick; earliest candle, max high,
-min low) and replaces those days. A row that arrives days late therefore still updates
-its hour, state never grows with the age of the stream, and a replayed micro-batch
-merges to the same result. The merge carries the ordering fields of the chosen rows
-(``tick_time``; ``first_time``, ``first_open``, ``first_close``) as extra columns.
+Each micro-batch rolls up its own rows and stores them as partial hours under
+``dt=<day>/batch_id=<micro-batch>``. Readers combine the partial hours of all batches
+with the same pick that made them (latest tick; earliest candle, max high, min low), so
+a row that arrives days late still updates its hour. No batch reads or replaces what
+another one stored: a crash can cost only the partitions of the running batch, and its
+replay writes exactly those again. The partial hours carry the ordering fields of the
+chosen rows (``tick_time``; ``first_time``, ``first_open``, ``first_close``).
 """
 
 from __future__ import annotations
@@ -22,91 +22,79 @@ from candlewick.sources import store
 from candlewick.sources.tables import stream_table
 from candlewick.streaming.runner import drain, start
 
-PRICE_STATE_DDL = (
+PRICE_PARTS_DDL = (
     "record_datetime timestamp, name string, symbol string, price double, volume double, "
-    "market_cap double, source string, tick_time timestamp, dt date"
+    "market_cap double, source string, tick_time timestamp, dt date, batch_id string"
 )
-OHLC_STATE_DDL = (
+OHLC_PARTS_DDL = (
     "record_datetime timestamp, name string, symbol string, first_time timestamp, first_open double, "
-    "first_close double, high double, low double, dt date"
+    "first_close double, high double, low double, dt date, batch_id string"
 )
 
 
-def _touched_days(partial: DataFrame) -> list[str]:
-    return [r[0].isoformat() for r in partial.select("dt").distinct().collect()]
+def _write_parts(parts: DataFrame, path: str, batch_id: int) -> None:
+    """Store a batch's partial hours, replacing only what the same batch stored before."""
+    rows = parts.withColumn("dt", bucket_date("record_datetime")).withColumn("batch_id", F.lit(f"b{batch_id:010d}"))
+    store.write_days(rows, path, "dt", "batch_id")
 
 
-def _replace_days(merged: DataFrame, path: str) -> None:
-    # Cut the lineage to the days being replaced before overwriting them.
-    store.write_days(merged.checkpoint(), path)
+def add_prices(ticks: DataFrame, path: str, batch_id: int) -> None:
+    """Store the partial hourly prices of one batch of raw ticks."""
+    _write_parts(hourly_prices_with_time(ticks), path, batch_id)
 
 
-def merge_prices(batch: DataFrame, path: str) -> None:
-    """Merge one batch of raw ticks into the stored hourly prices."""
-    spark = batch.sparkSession
-    partial = hourly_prices_with_time(batch).withColumn("dt", bucket_date("record_datetime"))
-    partial = partial.checkpoint()
-    days = _touched_days(partial)
-    if not days:
-        return
-    both = partial.unionByName(store.read_days(spark, path, PRICE_STATE_DDL, days))
-    cols = ["name", "price", "volume", "market_cap", "source"]
-    merged = both.groupBy("record_datetime", "symbol", "dt").agg(
-        F.max(F.struct("tick_time", *cols)).alias("t")
-    ).select("record_datetime", F.col("t.name").alias("name"), "symbol",
-             *[F.col(f"t.{c}").alias(c) for c in cols[1:]], F.col("t.tick_time").alias("tick_time"), "dt")
-    _replace_days(merged, path)
-
-
-def _ohlc_partial(candles: DataFrame) -> DataFrame:
-    g = candles.groupBy(hour_end("record_datetime").alias("record_datetime"), "name", "symbol").agg(
+def add_ohlc(candles: DataFrame, path: str, batch_id: int) -> None:
+    """Store the partial hourly bars of one batch of raw candles."""
+    bars = candles.groupBy(hour_end("record_datetime").alias("record_datetime"), "name", "symbol").agg(
         F.min(F.struct("record_datetime", "open", "close")).alias("f"),
         F.max("high").alias("high"), F.min("low").alias("low"),
     )
-    return g.select(
+    parts = bars.select(
         "record_datetime", "name", "symbol",
         F.col("f.record_datetime").alias("first_time"), F.col("f.open").alias("first_open"),
         F.col("f.close").alias("first_close"), "high", "low",
-    ).withColumn("dt", bucket_date("record_datetime"))
-
-
-def merge_ohlc(batch: DataFrame, path: str) -> None:
-    """Merge one batch of raw candles into the stored hourly bars."""
-    spark = batch.sparkSession
-    partial = _ohlc_partial(batch).checkpoint()
-    days = _touched_days(partial)
-    if not days:
-        return
-    both = partial.unionByName(store.read_days(spark, path, OHLC_STATE_DDL, days))
-    merged = both.groupBy("record_datetime", "name", "symbol", "dt").agg(
+    )
+    _write_parts(parts, path, batch_id)
+
+
+def combined_prices(parts: DataFrame) -> DataFrame:
+    """Hourly prices from the partial hours of all batches."""
+    cols = ["name", "price", "volume", "market_cap", "source"]
+    picked = parts.groupBy("record_datetime", "symbol").agg(F.max(F.struct("tick_time", *cols)).alias("t"))
+    return picked.select("record_datetime", "symbol", *[F.col(f"t.{c}").alias(c) for c in cols]).select(
+        *S.PRICE_HISTORY_COLUMNS
+    )
+
+
+def combined_ohlc(parts: DataFrame) -> DataFrame:
+    """Hourly bars from the partial hours of all batches; a missing open or close is 0."""
+    bars = parts.groupBy("record_datetime", "name", "symbol").agg(
         F.min(F.struct("first_time", "first_open", "first_close")).alias("f"),
         F.max("high").alias("high"), F.min("low").alias("low"),
-    ).select(
+    )
+    return bars.select(
         "record_datetime", "name", "symbol",
-        F.col("f.first_time").alias("first_time"), F.col("f.first_open").alias("first_open"),
-        F.col("f.first_close").alias("first_close"), "high", "low", "dt",
+        F.coalesce("f.first_open", F.lit(0.0)).alias("open"), "high", "low",
+        F.coalesce("f.first_close", F.lit(0.0)).alias("close"),
     )
-    _replace_days(merged, path)
 
 
-def price_view(state: DataFrame) -> DataFrame:
-    return state.select(*S.PRICE_HISTORY_COLUMNS)
+def stored_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly prices that ``add_prices`` has stored under ``path`` so far."""
+    return combined_prices(store.read_store(spark, path, PRICE_PARTS_DDL))
 
 
-def ohlc_view(state: DataFrame) -> DataFrame:
-    return state.select(
-        "record_datetime", "name", "symbol",
-        F.coalesce("first_open", F.lit(0.0)).alias("open"), "high", "low",
-        F.coalesce("first_close", F.lit(0.0)).alias("close"),
-    )
+def stored_ohlc(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly bars that ``add_ohlc`` has stored under ``path`` so far."""
+    return combined_ohlc(store.read_store(spark, path, OHLC_PARTS_DDL))
 
 
-def maintain(spark: SparkSession, stream: DataFrame, merge, history: str, checkpoint: str, every: str | None = None):
-    """Merge ``stream`` into ``history`` with ``merge`` (``merge_prices`` or
-    ``merge_ohlc``), resumable from ``checkpoint``: drained now, or with ``every`` as
-    a long-running query whose handle is returned."""
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge(batch, history)
+def maintain(stream: DataFrame, add, history: str, checkpoint: str, every: str | None = None):
+    """Add ``stream`` to ``history`` with ``add`` (``add_prices`` or ``add_ohlc``),
+    resumable from ``checkpoint``: drained now, or with ``every`` as a long-running query
+    whose handle is returned."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        add(batch, history, batch_id)
 
     if every:
         return start(stream, checkpoint, on_batch, every)
@@ -114,31 +102,28 @@ def maintain(spark: SparkSession, stream: DataFrame, merge, history: str, checkp
     return None
 
 
-def _run(spark: SparkSession, data_dir: str, table: str, merge, label: str, state_ddl: str) -> DataFrame:
-    ensure_utc(spark)
-    root = run_dir(spark, label)
-    hist = f"{root}/history"
+def _run(spark: SparkSession, data_dir: str, table: str, add, label: str) -> str:
+    """Drain a raw table into partial hours; returns their folder."""
+    root = run_dir(ensure_utc(spark), label)
     for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
-        maintain(spark, stream_table(spark, data_dir, table), merge, hist, f"{root}/checkpoint")
-    if not store.exists(spark, hist):
-        return spark.createDataFrame([], state_ddl)
-    return store.read_store(spark, hist, state_ddl)
+        maintain(stream_table(spark, data_dir, table), add, f"{root}/history", f"{root}/checkpoint")
+    return f"{root}/history"
 
 
 def hourly_prices_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly closing prices maintained from the raw tick table read as a stream."""
-    return price_view(_run(spark, data_dir, "raw_ticks", merge_prices, "hourly-prices-stream", PRICE_STATE_DDL))
+    return stored_prices(spark, _run(spark, data_dir, "raw_ticks", add_prices, "hourly-prices-stream"))
 
 
 def hourly_ohlc_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly bars maintained from the raw candle table read as a stream."""
-    return ohlc_view(_run(spark, data_dir, "raw_candles", merge_ohlc, "hourly-ohlc-stream", OHLC_STATE_DDL))
+    return stored_ohlc(spark, _run(spark, data_dir, "raw_candles", add_ohlc, "hourly-ohlc-stream"))
 
 
 def windowed_hourly_prices(ticks: DataFrame, delay: str) -> DataFrame:
     """Hourly closing prices as a stateful streaming aggregation with a watermark.
 
-    The alternative to ``merge_prices`` when bounded lateness is acceptable: state is
+    The alternative to ``add_prices`` when bounded lateness is acceptable: state is
     one row per open hour and currency in the state store, and hours older than the
     watermark (newest tick time minus ``delay``, e.g. ``"2 hours"``) are finalized and
     dropped, so ticks later than that are ignored. ``message_lag_report`` shows how

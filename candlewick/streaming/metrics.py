@@ -1,9 +1,9 @@
 """Per-source, per-hour ingestion metrics maintained from the poll log as a stream.
 
 A poll logged twice must count once even when its copies arrive in different
-micro-batches, so each batch first adds its new polls to a poll table (partitioned by
-day, checked against the days the batch touches), then recomputes only the hours of
-those days from it.
+micro-batches. Each batch therefore stores its polls under
+``dt=<day>/batch_id=<micro-batch>``, touching no other batch's files, and readers drop the
+copies before they add up the hours.
 """
 
 from __future__ import annotations
@@ -17,54 +17,40 @@ from candlewick.sources import store
 from candlewick.sources.tables import stream_table
 from candlewick.streaming.runner import drain
 
-POLL_STATE_DDL = (
+POLL_PARTS_DDL = (
     "poll_id bigint, source string, polled_at timestamp, requests bigint, failed_requests bigint, "
-    "items bigint, payload_bytes bigint, hour_start timestamp, dt date"
-)
-METRIC_DDL = (
-    "source string, hour_start timestamp, polls bigint, requests bigint, failed_requests bigint, "
-    "items bigint, payload_bytes bigint, dt date"
+    "items bigint, payload_bytes bigint, dt date, batch_id string"
 )
 
 
-def merge_polls(batch: DataFrame, polls_path: str, metrics_path: str) -> None:
-    spark = batch.sparkSession
-    new = (
-        batch.dropDuplicates(["poll_id"])
-        .select("poll_id", "source", "polled_at", "requests", "failed_requests", "items", "payload_bytes")
-        .withColumn("hour_start", hour_start("polled_at"))
-        .withColumn("dt", utc_date("polled_at"))
-        .checkpoint()
+def add_polls(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store one batch of the poll log, replacing only what the same batch stored before."""
+    polls = batch.dropDuplicates(["source", "poll_id"]).select(
+        "poll_id", "source", "polled_at", "requests", "failed_requests", "items", "payload_bytes",
+        utc_date("polled_at").alias("dt"), F.lit(f"b{batch_id:010d}").alias("batch_id"),
     )
-    days = [r[0].isoformat() for r in new.select("dt").distinct().collect()]
-    if not days:
-        return
-    known = store.read_days(spark, polls_path, POLL_STATE_DDL, days)
-    merged = known.unionByName(new.join(known.select("poll_id"), "poll_id", "left_anti")).checkpoint()
-    store.write_days(merged, polls_path)
-    per_hour = merged.groupBy("source", "hour_start", "dt").agg(
+    store.write_days(polls, path, "dt", "batch_id")
+
+
+def hourly_metrics(polls: DataFrame) -> DataFrame:
+    """Counters per source and hour from stored polls, copies counted once."""
+    once = polls.dropDuplicates(["source", "poll_id"])
+    return once.groupBy("source", hour_start("polled_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("polls"),
-        F.sum("requests").alias("requests"),
-        F.sum("failed_requests").alias("failed_requests"),
-        F.sum("items").alias("items"),
-        F.sum("payload_bytes").alias("payload_bytes"),
+        *[F.sum(c).alias(c) for c in ("requests", "failed_requests", "items", "payload_bytes")],
     )
-    store.write_days(per_hour, metrics_path)
 
 
 def poll_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-source, per-hour metrics from the poll log read as a stream; resumable."""
-    ensure_utc(spark)
-    root = run_dir(spark, "poll-metrics-stream")
+    root = run_dir(ensure_utc(spark), "poll-metrics-stream")
 
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        merge_polls(batch, f"{root}/polls", f"{root}/metrics")
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        add_polls(batch, f"{root}/polls", batch_id)
 
-    for _ in range(2):
+    for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
         drain(stream_table(spark, data_dir, "poll_log"), f"{root}/checkpoint", on_batch)
-    if not store.exists(spark, f"{root}/metrics"):
-        return spark.createDataFrame([], METRIC_DDL).drop("dt")
-    return store.read_store(spark, f"{root}/metrics", METRIC_DDL).drop("dt")
+    return hourly_metrics(store.read_store(spark, f"{root}/polls", POLL_PARTS_DDL))
 
 
 # DuckDB reference for the drained per-hour metrics over a view named poll_log.

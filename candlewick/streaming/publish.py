@@ -16,11 +16,12 @@ from candlewick.operators import candles, envelopes, listings, symbols
 from candlewick.plans.poll_jobs import candle_messages, listing_messages
 from candlewick.session import ensure_utc, run_dir
 from candlewick.sources import store
-from candlewick.sources.tables import read_table, stream_table
+from candlewick.sources.tables import stream_table
 from candlewick.sources.topics import read_topic, write_topic
 from candlewick.streaming.runner import drain
 
 REGISTRY_DDL = "poll_id bigint, topic string, dt date"
+NAMES_DDL = "currency string, name string, named_at timestamp, batch_id string"
 
 
 def _publish(msgs: DataFrame, topics: str, registry: str, load: str) -> None:
@@ -47,10 +48,19 @@ def listing_publisher(topics: str, registry: str, empty_report: str):
     return on_batch
 
 
-def candle_publisher(spark: SparkSession, data_dir: str, topics: str, registry: str):
+def name_recorder(names: str):
+    """Keeps the small table of currencies and their names up to date with new raw ticks."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # Known symbols are read again for every micro-batch.
-        pairs = symbols.known_pairs(read_table(spark, data_dir, "raw_ticks"))
+        found = symbols.latest_names(batch).withColumn("batch_id", F.lit(f"b{batch_id:010d}"))
+        store.write_days(found, names, "batch_id")
+
+    return on_batch
+
+
+def candle_publisher(spark: SparkSession, names: str, topics: str, registry: str):
+    """Publishes candles of the currencies that ``names`` (see ``name_recorder``) holds by then."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        pairs = symbols.request_pairs(symbols.joined_names(store.read_store(spark, names, NAMES_DDL)))
         msgs = candle_messages(candles.scanned_candles(batch, pairs), key_by_poll=True)
         _publish(msgs, topics, registry, f"candles-{batch_id:010d}")
 
@@ -65,8 +75,9 @@ def publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         drain(stream_table(spark, data_dir, "listing_responses"), f"{root}/ckpt-listings",
               listing_publisher(topics, registry, f"{root}/empty_polls"))
+        drain(stream_table(spark, data_dir, "raw_ticks"), f"{root}/ckpt-names", name_recorder(f"{root}/names"))
         drain(stream_table(spark, data_dir, "candle_responses"), f"{root}/ckpt-candles",
-              candle_publisher(spark, data_dir, topics, registry))
+              candle_publisher(spark, f"{root}/names", topics, registry))
     msgs = read_topic(spark, topics)
     d = envelopes.decode(msgs).join(msgs.select("topic", "partition", "offset", "key"), ["topic", "partition", "offset"])
     return d.select(

@@ -1,5 +1,7 @@
 """Each query with reference SQL equals that SQL run by DuckDB over the same tables."""
 
+import inspect
+
 import pytest
 
 from candlewick.operators import candles, envelopes, listings, metrics, reports, rollups, symbols
@@ -8,7 +10,13 @@ from candlewick.streaming import hourly, subscribe
 from candlewick.streaming import metrics as stream_metrics
 from tests.compare import assert_same
 
+# The run time that the reference SQL is written for.
+AS_OF = "2025-05-29 00:05:00"
+
 CASES = [
+    (rollup_jobs.price_risk_report, reports.PRICE_RISK_SQL),
+    (rollup_jobs.market_cap_history, reports.MARKET_CAP_HISTORY_SQL),
+    (maintenance.ohlc_history_write, maintenance.OHLC_HISTORY_WRITE_SQL),
     (rollup_jobs.hourly_prices, rollups.HOURLY_PRICES_SQL),
     (rollup_jobs.hour_end, rollups.HOUR_END_SQL),
     (rollup_jobs.hourly_extremes, rollups.HOURLY_EXTREMES_SQL),
@@ -56,4 +64,5 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), sql, sf001)
+    at = {"as_of": AS_OF} if "as_of" in inspect.signature(job).parameters else {}
+    assert_same(job(spark, sf001, **at), sql, sf001)

@@ -1,6 +1,8 @@
 """Properties: replayed micro-batches change nothing, and rollups do not depend on the
 order or partitioning of their input."""
 
+import glob
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -29,18 +31,21 @@ def test_rollups_ignore_order_and_partitioning(spark, sf0001):
             rollups.hourly_ohlc(shuffled_c, close_from=close_from))
 
 
-def test_replayed_price_batch_changes_nothing(spark, sf0001):
+def test_lost_and_replayed_price_batches_change_nothing(spark, sf0001):
     ensure_utc(spark)
     ticks = read_table(spark, sf0001, "raw_ticks")
     hist = tempfile.mkdtemp(prefix="replay-") + "/hist"
     first, second = ticks.filter("batch_id < '000100'"), ticks.filter("batch_id >= '000100'")
-    hourly.merge_prices(first, hist)
-    hourly.merge_prices(second, hist)
-    once = _rows(store.read_store(spark, hist, hourly.PRICE_STATE_DDL))
-    hourly.merge_prices(second, hist)
-    assert _rows(store.read_store(spark, hist, hourly.PRICE_STATE_DDL)) == once
-    assert _rows(hourly.price_view(store.read_store(spark, hist, hourly.PRICE_STATE_DDL))) == _rows(
-        rollups.hourly_prices(ticks).select(*S.PRICE_HISTORY_COLUMNS))
+    want = _rows(rollups.hourly_prices(ticks).select(*S.PRICE_HISTORY_COLUMNS))
+    hourly.add_prices(first, hist, 0)
+    hourly.add_prices(second, hist, 1)
+    assert _rows(hourly.stored_prices(spark, hist)) == want
+    # As after a crash while the second batch was being written: some of its days are missing.
+    written = sorted(glob.glob(f"{hist}/dt=*/batch_id=b0000000001"))
+    for folder in written[::2]:
+        shutil.rmtree(folder)
+    hourly.add_prices(second, hist, 1)
+    assert written and _rows(hourly.stored_prices(spark, hist)) == want
 
 
 def test_replayed_listing_batch_stores_nothing_twice(spark, sf001):

@@ -36,8 +36,8 @@ def test_price_stream_over_many_batches_equals_batch(spark, sf0001):
     _land_in_batches(spark, ticks, "batch_id", 6, f"{root}/landed")
     stream = spark.readStream.schema(ticks.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landed")
     for _ in range(2):
-        hourly.maintain(spark, stream, hourly.merge_prices, f"{root}/hist", f"{root}/ckpt")
-    got = sorted(map(tuple, hourly.price_view(store.read_store(spark, f"{root}/hist", hourly.PRICE_STATE_DDL)).collect()),
+        hourly.maintain(stream, hourly.add_prices, f"{root}/hist", f"{root}/ckpt")
+    got = sorted(map(tuple, hourly.stored_prices(spark, f"{root}/hist").collect()),
                  key=str)
     want = sorted(map(tuple, rollups.hourly_prices(ticks).select(*S.PRICE_HISTORY_COLUMNS).collect()), key=str)
     assert len(os.listdir(f"{root}/landed")) > 2
@@ -50,8 +50,8 @@ def test_ohlc_stream_over_many_batches_equals_batch(spark, sf0001):
     root = tempfile.mkdtemp(prefix="stream-test-")
     _land_in_batches(spark, candles, "batch_id", 6, f"{root}/landed")
     stream = spark.readStream.schema(candles.schema).option("maxFilesPerTrigger", 1).parquet(f"{root}/landed")
-    hourly.maintain(spark, stream, hourly.merge_ohlc, f"{root}/hist", f"{root}/ckpt")
-    got = sorted(map(tuple, hourly.ohlc_view(store.read_store(spark, f"{root}/hist", hourly.OHLC_STATE_DDL)).collect()),
+    hourly.maintain(stream, hourly.add_ohlc, f"{root}/hist", f"{root}/ckpt")
+    got = sorted(map(tuple, hourly.stored_ohlc(spark, f"{root}/hist").collect()),
                  key=str)
     want = sorted(map(tuple, rollups.hourly_ohlc(candles, close_from="first").collect()), key=str)
     assert got == want
@@ -80,12 +80,12 @@ def test_long_running_merge_processes_new_files(spark, sf0001):
     root = tempfile.mkdtemp(prefix="stream-test-")
     _land_in_batches(spark, ticks, "batch_id", 2, f"{root}/landed")
     stream = spark.readStream.schema(ticks.schema).parquet(f"{root}/landed")
-    q = hourly.maintain(spark, stream, hourly.merge_prices, f"{root}/hist", f"{root}/ckpt", every="1 second")
+    q = hourly.maintain(stream, hourly.add_prices, f"{root}/hist", f"{root}/ckpt", every="1 second")
     try:
         q.processAllAvailable()
     finally:
         q.stop()
-    got = hourly.price_view(store.read_store(spark, f"{root}/hist", hourly.PRICE_STATE_DDL)).count()
+    got = hourly.stored_prices(spark, f"{root}/hist").count()
     assert got == rollups.hourly_prices(ticks).count()
 
 
