@@ -70,7 +70,8 @@ def telling_terms(sample: DataFrame, terms: Terms, count: int) -> np.ndarray:
         )
 
     sums = sample.mapInArrow(totals, "bucket int, n double, labels double").groupBy("bucket")
-    sums = sums.agg(F.sum("n").alias("n"), F.sum("labels").alias("labels"))
+    # Both the mean and the choice read the sums: kept, so that the texts are cut into terms once.
+    sums = sums.agg(F.sum("n").alias("n"), F.sum("labels").alias("labels")).persist()
     mean = F.first(F.when(F.col("bucket") < 0, F.col("labels") / F.greatest("n", F.lit(1.0))), ignorenulls=True)
     average = sums.agg(mean).first()[0] or 0.0
     moved = F.pow(F.col("labels") - F.col("n") * average, 2) / (F.col("n") + 5)
@@ -78,6 +79,7 @@ def telling_terms(sample: DataFrame, terms: Terms, count: int) -> np.ndarray:
     column = np.full(BUCKETS, -1, np.int32)
     for k, row in enumerate(best.select("bucket").collect()):
         column[row[0]] = k
+    sums.unpersist()
     return column
 
 
