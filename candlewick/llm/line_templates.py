@@ -16,8 +16,8 @@ from candlewick.llm.quality_rules import SPACE, SPACES
 DEPTH = 3
 #: Lines with fewer tokens are left alone.
 MIN_TOKENS = 3
-#: A template recurs from this number of different surroundings on.
-MIN_PLACES = 10
+#: A template recurs from this number of different documents on.
+MIN_DOCUMENTS = 10
 
 _FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\d]*+\d[^\x20\x09-\x0D]*+"
 
@@ -33,38 +33,31 @@ def _template(line: Column) -> Column:
 
 
 def templates(documents: DataFrame) -> DataFrame:
-    """A row for each line of enough tokens: document, doc_id, line (from 0), leaf, and place, a
-    hash of the lines around it."""
-    lines = documents.select("document", "doc_id", F.transform(F.split("text", "\n"), _template).alias("found"))
-    placed = F.transform(
-        "found",
-        lambda t, k: F.struct(
-            k.alias("line"), t["tokens"].alias("tokens"), t["leaf"].alias("leaf"),
-            F.xxhash64(F.get("found", k - 1)["leaf"], F.get("found", k + 1)["leaf"]).alias("place"),
-        ),
-    )
-    long_enough = F.filter(placed, lambda t: t["tokens"] >= MIN_TOKENS)
-    return lines.select("document", "doc_id", F.inline(long_enough)).drop("tokens")
+    """A row for each line of enough tokens: document, copy, doc_id, line (from 0) and leaf."""
+    found = F.transform(F.split("text", "\n"), _template)
+    numbered = F.transform(found, lambda t, k: F.struct(k.alias("line"), t["tokens"].alias("tokens"), t["leaf"].alias("leaf")))
+    long_enough = F.filter(numbered, lambda t: t["tokens"] >= MIN_TOKENS)
+    return documents.select("document", "copy", "doc_id", F.inline(long_enough)).drop("tokens")
 
 
-def without_boilerplate(documents: DataFrame, min_places: int = MIN_PLACES) -> DataFrame:
+def without_boilerplate(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Every document without the lines whose templates recur; all other columns stay.
 
-    A template recurs if it stands in ``min_places`` different surroundings, in more than one
-    document. Copies of a whole document have equal surroundings and so lose nothing. The
-    first document (by doc_id) with a recurring template keeps its lines. Adds n_dropped. A
-    null text stays null, and a text that loses all lines is empty. Repeated rows lose the
-    same lines.
+    A template recurs if it stands in ``min_documents`` (2 or more) different texts. Copies of a
+    whole document count once, and so lose nothing for being copies. The first document (by
+    doc_id) with a recurring template keeps its lines. Adds n_dropped. A null text stays null,
+    and a text that loses all lines is empty. Repeated rows lose the same lines.
     """
     keyed = documents.withColumn("_document", F.xxhash64("doc_id", "text"))
-    texts = keyed.select(F.col("_document").alias("document"), "doc_id", "text").where(F.col("text").isNotNull())
-    lines = templates(texts)
+    texts = keyed.select(F.col("_document").alias("document"), F.xxhash64("text").alias("copy"), "doc_id", "text")
+    lines = templates(texts.where(F.col("text").isNotNull()))
     owner = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "document")
-    places = lines.groupBy("leaf", "place").agg(F.min(owner).alias("first"), F.max(owner).alias("last"))
     recurring = (
-        places.groupBy("leaf")
-        .agg(F.count("*").alias("places"), F.min("first").alias("first"), F.max("last").alias("last"))
-        .where((F.col("places") >= min_places) & (F.col("first") != F.col("last")))
+        lines.groupBy("leaf", "copy")
+        .agg(F.min(owner).alias("first"))
+        .groupBy("leaf")
+        .agg(F.count("*").alias("documents"), F.min("first").alias("first"))
+        .where(F.col("documents") >= min_documents)
         .select("leaf", F.col("first.document").alias("keeper"))
     )
     dropped = lines.join(recurring, "leaf").where(F.col("document") != F.col("keeper"))

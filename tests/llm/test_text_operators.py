@@ -59,7 +59,7 @@ OPERATORS = {
     "likelihoods": lambda s, d: markov.likelihoods(s, d, d),
     "near_duplicates": lambda s, d: simhash.near_duplicates(s, d),
     "repeats": lambda s, d: repeated_text.without_repeats(s, d, 40),
-    "boilerplate": lambda s, d: line_templates.without_boilerplate(d, min_places=2),
+    "boilerplate": lambda s, d: line_templates.without_boilerplate(d, min_documents=2),
     "toxicity": lambda s, d: toxicity.toxicity(d, labels(s)),
 }
 
@@ -230,6 +230,13 @@ def test_boilerplate_lines(spark):
     assert all(got[k].text == copies[0] for k in range(12, 24))
 
 
+def test_boilerplate_of_several_lines(spark):
+    footer = "about this site\nall of our terms\nwrite to the editors"
+    texts = [f"{chr(97 + k) * 4} has its own story\n\n{footer}" for k in range(12)]
+    got = {r.doc_id: r.text for r in line_templates.without_boilerplate(documents(spark, texts)).collect()}
+    assert got == {k: text if k == 0 else text.removesuffix(f"\n{footer}") for k, text in enumerate(texts)}
+
+
 def test_pseudonyms_keep_format_and_links():
     text = "Card 4337166598464399, joe.1@mail.example.com, 10.2.3.4, 2024-02-29, 31/12/1999, 123-45-6789, +1 (386) 555-3733"
     new, kinds = pseudonyms.replaced(text, b"key")
