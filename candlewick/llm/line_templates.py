@@ -14,38 +14,48 @@ from candlewick.llm.quality_rules import SPACE, SPACES
 
 #: Leading tokens that the tree branches on.
 DEPTH = 3
-#: Lines with fewer tokens are left alone.
-MIN_TOKENS = 3
-#: A template recurs from this number of different documents on.
+#: A short template recurs from this number of different documents on, as short lines can be
+#: equal by chance.
 MIN_DOCUMENTS = 10
+#: Templates of so many fixed words are not equal by chance, and recur from two documents on.
+LONG_WORDS = 10
 
+FIELD = "<*>"
 _FIELD = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\d]*+\d[^\x20\x09-\x0D]*+"
 
 
 def _template(line: Column) -> Column:
-    """A line's token count, and its leaf: that count, the leading tokens and the rest."""
-    general = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _FIELD, "<*>")).otherwise(line)
-    tokens = F.split(F.btrim(general, F.lit(SPACE)), SPACES)
+    """A line's number of fixed words, and its leaf: the token count, the leading tokens and the rest.
+
+    Numbers alone say nothing of a line's kind, so a line without a fixed word keeps them."""
+    split = lambda text: F.split(F.btrim(text, F.lit(SPACE)), SPACES)
+    tokens = F.when(line.rlike("[0-9]"), split(F.regexp_replace(line, _FIELD, FIELD))).otherwise(split(line))
+    counted = lambda t: F.struct(t.alias("tokens"), F.size(F.array_remove(t, FIELD)).alias("words"))
     path = lambda t: F.struct(
-        F.size(t).alias("tokens"), F.xxhash64(F.size(t), F.slice(t, 1, DEPTH), F.slice(t, DEPTH + 1, F.size(t))).alias("leaf")
+        t["words"].alias("words"),
+        F.xxhash64(
+            F.size(t["tokens"]), F.slice(t["tokens"], 1, DEPTH), F.slice(t["tokens"], DEPTH + 1, F.size(t["tokens"])),
+            F.when(t["words"] == 0, line),
+        ).alias("leaf"),
     )
-    return F.transform(F.array(tokens), path)[0]
+    return F.transform(F.transform(F.array(tokens), counted), path)[0]
 
 
 def templates(documents: DataFrame) -> DataFrame:
-    """A row for each line of enough tokens: document, copy, doc_id, line (from 0) and leaf."""
-    found = F.transform(F.split("text", "\n"), _template)
-    numbered = F.transform(found, lambda t, k: F.struct(k.alias("line"), t["tokens"].alias("tokens"), t["leaf"].alias("leaf")))
-    long_enough = F.filter(numbered, lambda t: t["tokens"] >= MIN_TOKENS)
-    return documents.select("document", "copy", "doc_id", F.inline(long_enough)).drop("tokens")
+    """A row for each line with a letter or digit: document, copy, doc_id, line (from 0), words and leaf."""
+    numbered = F.transform(F.split("text", "\n"), lambda t, k: F.struct(k.alias("line"), t.alias("text")))
+    spoken = F.filter(numbered, lambda t: t["text"].rlike(r"[\p{L}\p{N}]"))
+    found = F.transform(spoken, lambda t: F.struct(t["line"].alias("line"), _template(t["text"]).alias("template")))
+    return documents.select("document", "copy", "doc_id", F.inline(found)).select("document", "copy", "doc_id", "line", "template.*")
 
 
 def without_boilerplate(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Every document without the lines whose templates recur; all other columns stay.
 
-    A template recurs if it stands in ``min_documents`` (2 or more) different texts. Copies of a
-    whole document count once, and so lose nothing for being copies. The first document (by
-    doc_id) with a recurring template keeps its lines. Adds n_dropped. A null text stays null,
+    A template recurs if it stands in ``min_documents`` (2 or more) different texts, or in two if
+    it has LONG_WORDS fixed words. Copies of a whole document count once, and so lose nothing for
+    being copies. The first document (by doc_id) with a recurring template keeps its lines. Lines
+    without a letter or digit, such as closing brackets, belong to the text around them and stay. Adds n_dropped. A null text stays null,
     and a text that loses all lines is empty. Repeated rows lose the same lines.
     """
     keyed = documents.withColumn("_document", F.xxhash64("doc_id", "text"))
@@ -53,14 +63,14 @@ def without_boilerplate(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
     lines = templates(texts.where(F.col("text").isNotNull()))
     owner = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "document")
     recurring = (
-        lines.groupBy("leaf", "copy")
+        lines.groupBy("leaf", "words", "copy")
         .agg(F.min(owner).alias("first"))
-        .groupBy("leaf")
+        .groupBy("leaf", "words")
         .agg(F.count("*").alias("documents"), F.min("first").alias("first"))
-        .where(F.col("documents") >= min_documents)
+        .where(F.col("documents") >= F.when(F.col("words") >= LONG_WORDS, 2).otherwise(min_documents))
         .select("leaf", F.col("first.document").alias("keeper"))
     )
-    dropped = lines.join(recurring, "leaf").where(F.col("document") != F.col("keeper"))
+    dropped = lines.drop("words").join(recurring, "leaf").where(F.col("document") != F.col("keeper"))
     dropped = dropped.groupBy(F.col("document").alias("_document")).agg(F.collect_set("line").alias("_dropped"))
     split = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))

@@ -237,6 +237,16 @@ def test_boilerplate_of_several_lines(spark):
     assert got == {k: text if k == 0 else text.removesuffix(f"\n{footer}") for k, text in enumerate(texts)}
 
 
+def test_long_passages_recur_from_two_documents_on(spark):
+    letters = lambda seed: re.sub(r"\d", lambda m: "zyxwvutsrq"[int(m[0])], prose(seed, 60))
+    texts = [f"{letters(k)}\nHome\n}}\n{k} 7 7 7 7 7 7 7 7 7 7\n{letters(99 if k < 2 else k + 50)}" for k in range(12)]
+    got = {r.doc_id: r.text.split("\n") for r in line_templates.without_boilerplate(documents(spark, texts)).collect()}
+    lines = [text.split("\n") for text in texts]
+    assert got[0] == lines[0]
+    assert got[1] == [lines[1][0], *lines[1][2:4]]
+    assert all(got[k] == [lines[k][0], *lines[k][2:]] for k in range(2, 12))
+
+
 def test_pseudonyms_keep_format_and_links():
     text = "Card 4337166598464399, joe.1@mail.example.com, 10.2.3.4, 2024-02-29, 31/12/1999, 123-45-6789, +1 (386) 555-3733"
     new, kinds = pseudonyms.replaced(text, b"key")
