@@ -247,6 +247,13 @@ def test_long_passages_recur_from_two_documents_on(spark):
     assert all(got[k] == [lines[k][0], *lines[k][2:]] for k in range(2, 12))
 
 
+def test_words_that_vary_are_fields(spark):
+    word = lambda k: chr(97 + k) * 5
+    texts = [f"Posted by {word(k)} in {word(k % 7)}\nIt was {word(k)} and {word(k + 1)} {word(k + 2)}\nIt is {word(k)}" for k in range(14)]
+    got = {r.doc_id: r.text for r in line_templates.without_boilerplate(documents(spark, texts)).collect()}
+    assert got == {k: text if k == 0 else text.split("\n", 1)[1] for k, text in enumerate(texts)}
+
+
 def test_pseudonyms_keep_format_and_links():
     text = "Card 4337166598464399, joe.1@mail.example.com, 10.2.3.4, 2024-02-29, 31/12/1999, 123-45-6789, +1 (386) 555-3733"
     new, kinds = pseudonyms.replaced(text, b"key")
