@@ -23,8 +23,11 @@ STATES = 8
 #: Words with a class of their own, and classes for all others.
 HEAD_WORDS = 65_536
 ENDINGS = 4096
-#: Expectation steps; each reads its own part of the training texts, twice as large as the last.
-STEPS = 8
+#: First steps, which only find a good start; each reads its own part of the training texts, twice
+#: as large as the last: 1, 2, 4... of PARTS.
+FIRST_STEPS, PARTS = 6, 255
+#: Steps after those, each over all training texts.
+STEPS = 2
 #: Training follows the states over so many words at a time; scores follow them over whole texts.
 SEGMENT = 256
 
@@ -211,14 +214,16 @@ def _of_head(counts: DataFrame, top: list[tuple[np.uint64, int]]) -> list:
 def train(texts: DataFrame, counts: DataFrame, states: int = STATES, steps: int = STEPS) -> HiddenMarkovModel:
     """Fit by expectation-maximisation to all ``texts`` (doc_id, text), given their token counts.
 
-    Every text is read in one step. Tasks return their expected counts, a table of fixed
+    The first steps read parts of the texts. Each of the last ``steps`` counts all texts alike, and
+    nothing of the steps before it. Tasks return their expected counts, a table of fixed
     size, which Spark sums.
     """
     model, held = _initial(counts, states), None
-    part = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(2**steps - 1)) + 1
+    part = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(PARTS)) + 1
     names = [f"s{k}" for k in range(states)]
-    for step in range(steps):
-        now = texts.where((part >= 2**step) & (part < 2 ** (step + 1))).select("text")
+    for step in range(FIRST_STEPS + steps):
+        whole = step >= FIRST_STEPS
+        now = (texts if whole else texts.where((part >= 2**step) & (part < 2 ** (step + 1)))).select("text")
 
         def expect(batches: Iterable[pa.RecordBatch], model: HiddenMarkovModel = model) -> Iterator[pa.RecordBatch]:
             # Rows: emissions by class, then moves by state, then starts.
@@ -236,7 +241,7 @@ def train(texts: DataFrame, counts: DataFrame, states: int = STATES, steps: int
         table = sums.agg(*(F.sum(n).alias(n) for n in names)).toArrow()
         new = np.zeros((len(model.emissions) + states + 1, states))
         new[table.column("row").to_numpy()] = np.column_stack([table.column(n).to_numpy() for n in names])
-        held = new if held is None else new + held / 2
+        held = new if whole or held is None else new + held / 2
         model = model.updated(held[-1], held[-states - 1 : -1], held[: -states - 1])
     return model
 

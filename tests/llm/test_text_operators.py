@@ -220,6 +220,14 @@ def test_forward_recursion_sums_over_all_paths():
     assert model.expected(np.array(seen), np.array([0, 4]))[2].sum() == pytest.approx(4)
 
 
+def test_last_training_steps_count_all_texts_alike(spark, monkeypatch):
+    seen, updated = [], markov.HiddenMarkovModel.updated
+    monkeypatch.setattr(markov.HiddenMarkovModel, "updated", lambda *a: seen.append(a[3].sum()) or updated(*a))
+    rows = documents(spark, [prose(k, 20) for k in range(40)]).select("doc_id", "text")
+    markov.train(rows, markov.token_counts(rows))
+    assert seen[-2:] == pytest.approx([40 * 21] * 2)
+
+
 def test_boilerplate_lines(spark):
     letters = lambda seed: re.sub(r"\d", lambda m: "zyxwvutsrq"[int(m[0])], prose(seed, 9))
     texts = [f"{letters(k)}\nPage {k} of our big book\n{letters(k + 50)}" for k in range(12)]
