@@ -115,6 +115,20 @@ def _security_number(text: str, key: bytes, back: bool) -> str | None:
     return f"{areas[value // 99]:03}-{value % 99 + 1:02}-{serial + 1:04}"
 
 
+def _hexadecimal(text: str, key: bytes, back: bool) -> str:
+    """Permute among texts of the same length and case: lower, upper or mixed."""
+
+    def alphabet(value: str) -> str:
+        upper, lower = re.search("[A-F]", value), re.search("[a-f]", value)
+        return "0123456789" + ("abcdef" if lower or not upper else "") + ("ABCDEF" if upper else "")
+
+    own = alphabet(text)
+    while True:
+        text = _characters(text, key, "hex", back, (own,))
+        if alphabet(text) == own:  # else go on along the cycle, which comes back to this case
+            return text
+
+
 def _plain(kind: str, alphabets: tuple[str, ...] = _ALPHABETS) -> Callable[[str, bytes, bool], str]:
     return lambda text, key, back: _characters(text, key, kind, back, alphabets)
 
@@ -128,7 +142,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "phone": (r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?P<phone>(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!-?\d)", _plain("phone")),
     "card": (r"(?<![\d-])(?P<card>\d(?:[ -]?\d){12,18})(?![ -]?\d)", _card),
     "access": (r"(?<!\w)(?:AKIA)(?P<access>[0-9A-Z]{16})(?!\w)", _plain("access", _ALPHABETS[::2])),
-    "hex": (r"(?i:password|token|secret|key)\s?[=:]\s?\"?(?P<hex>[0-9a-f]{16,64})(?!\w)", _plain("hex", ("0123456789abcdef",))),
+    "hex": (r"(?i:password|token|secret|key)\s?[=:]\s?\"?(?P<hex>[0-9a-fA-F]{16,64})(?!\w)", _hexadecimal),
 }
 _ANY = re.compile("|".join(pattern for pattern, _ in FORMATS.values()), re.ASCII)
 _HINT = re.compile(r"[0-9@]")

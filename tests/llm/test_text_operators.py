@@ -275,6 +275,14 @@ def test_pseudonyms_keep_format_and_links():
     assert sorted(pseudonyms.permuted(k, 37, b"key", "x") for k in range(37)) == list(range(37))
 
 
+def test_secrets_of_any_case():
+    # Secrets made up for this test.
+    for secret in ("9233A8ECF7C51B0D", "9233a8ecf7c51b0d", "9233A8ecf7c51b0D"):
+        new, kinds = pseudonyms.replaced(f'TOKEN = "{secret}"', b"key")
+        assert kinds == ["hex"] and secret not in new and (new.isupper() == secret.isupper())
+        assert pseudonyms.replaced(new, b"key", back=True)[0] == f'TOKEN = "{secret}"'
+
+
 def test_classifiers_on_held_out_texts(spark):
     texts = [prose(k, 30) + (" you fool" if k % 3 == 0 else " my friend") + (" !!!" * 20 if k % 5 == 0 else "") for k in range(600)]
     rows, known = documents(spark, texts), spark.range(400)
