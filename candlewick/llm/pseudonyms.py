@@ -82,6 +82,21 @@ def _card(text: str, key: bytes, back: bool) -> str | None:
     return re.sub(r"\d", lambda _: next(new), text)
 
 
+def _card_end(text: str, low: int, high: int) -> int | None:
+    """Where the card number ends that begins at ``low``, a border of digit groups; None if none does.
+
+    Next to other numbers, only groups of four or more digits make up a card number."""
+    ends = []
+    for end in range(low + 13, high + 1):
+        if not re.match(r"[0-9](?![0-9])", text[end - 1 : end + 1]):
+            continue
+        sizes = [len(group) for group in re.split("[ -]", text[low:end])]
+        alone = not re.match("[ -]?[0-9]", text[end : end + 2]) and not re.search("[0-9][ -]?$", text[max(low - 2, 0) : low])
+        if sum(sizes) >= 13 and (min(sizes) >= 4 or alone and max(sizes) < 13) and _card(text[low:end], b"", False):
+            ends.append((abs(sum(sizes) - 16), end))
+    return min(ends)[1] if ends else None
+
+
 def _address(text: str, key: bytes, back: bool) -> str | None:
     parts = [int(p) for p in text.split(".")]
     if max(parts) > 255 or any(str(p) != t for p, t in zip(parts, text.split("."))):
@@ -140,7 +155,7 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "date": (r"(?<![\d/.-])(?P<date>\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![/-]?\d)", _day),
     "security": (r"(?<![\d-])(?P<security>\d{3}-\d\d-\d{4})(?!-?\d)", _security_number),
     "phone": (r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?P<phone>(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!-?\d)", _plain("phone")),
-    "card": (r"(?<![\d-])(?P<card>\d(?:[ -]?\d){12,18})(?![ -]?\d)", _card),
+    "card": (r"(?<!\d)(?P<card>\d(?:[ -]?\d){12,18})", _card),
     "access": (r"(?<!\w)(?:AKIA)(?P<access>[0-9A-Z]{16})(?!\w)", _plain("access", _ALPHABETS[::2])),
     "hex": (r"(?i:password|token|secret|key)\s?[=:]\s?\"?(?P<hex>[0-9a-fA-F]{16,64})(?!\w)", _hexadecimal),
 }
@@ -152,12 +167,15 @@ def replaced(text: str, key: bytes, back: bool = False) -> tuple[str, list[str]]
     """``text`` with all personal data permuted (or, with ``back``, restored), and the kinds found."""
     if not _HINT.search(text):
         return text, []
-    at, parts, kinds = 0, [], []
-    for match in _ANY.finditer(text):
-        kind = match.lastgroup
-        new = FORMATS[kind][1](match[kind], key, back)
+    at, start, parts, kinds = 0, 0, [], []
+    while match := _ANY.search(text, start):
+        kind, start = match.lastgroup, match.end()
+        low, high = match.span(kind)
+        if kind == "card":
+            high = _card_end(text, low, high)
+            start = high or re.compile("[0-9]+").match(text, low).end()
+        new = high and FORMATS[kind][1](text[low:high], key, back)
         if new is not None:
-            low, high = match.span(kind)
             parts += [text[at:low], new]
             at = high
             kinds.append(kind)

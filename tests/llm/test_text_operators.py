@@ -283,6 +283,15 @@ def test_secrets_of_any_case():
         assert pseudonyms.replaced(new, b"key", back=True)[0] == f'TOKEN = "{secret}"'
 
 
+def test_cards_next_to_other_numbers():
+    # Card numbers made up for this test.
+    card = "4337166598464399"
+    new = pseudonyms.replaced(card, b"key")[0]
+    for text in ("{} 12/25", "{} 123", "order 12 {}", "{} {}", "{} 2024", "no. 7-{}"):
+        assert pseudonyms.replaced(text.replace("{}", card), b"key")[0] == text.replace("{}", new)
+    assert pseudonyms.replaced(f"{card} 2024-02-29", b"key")[1] == ["card", "date"]
+
+
 def test_classifiers_on_held_out_texts(spark):
     texts = [prose(k, 30) + (" you fool" if k % 3 == 0 else " my friend") + (" !!!" * 20 if k % 5 == 0 else "") for k in range(600)]
     rows, known = documents(spark, texts), spark.range(400)
