@@ -155,6 +155,11 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
     "date": (r"(?<![\d/.-])(?P<date>\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![/-]?\d)", _day),
     "security": (r"(?<![\d-])(?P<security>\d{3}-\d\d-\d{4})(?!-?\d)", _security_number),
     "phone": (r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?P<phone>(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!-?\d)", _plain("phone")),
+    "international": (
+        r"(?<!\w)\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})[ .-]?"
+        r"(?P<international>\(?\d(?:[ .()/-]{0,2}\d){6,11})(?!\d)",
+        _plain("phone"),
+    ),
     "card": (r"(?<!\d)(?P<card>\d(?:[ -]?\d){12,18})", _card),
     "access": (r"(?<!\w)(?:AKIA)(?P<access>[0-9A-Z]{16})(?!\w)", _plain("access", _ALPHABETS[::2])),
     "hex": (r"(?i:password|token|secret|key)\s?[=:]\s?\"?(?P<hex>[0-9a-fA-F]{16,64})(?!\w)", _hexadecimal),

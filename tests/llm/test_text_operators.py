@@ -292,6 +292,14 @@ def test_cards_next_to_other_numbers():
     assert pseudonyms.replaced(f"{card} 2024-02-29", b"key")[1] == ["card", "date"]
 
 
+def test_international_telephone_numbers():
+    # Telephone numbers made up for this test.
+    for code, number in (("+33 ", "6 12 34 56 78"), ("+49 ", "30 1234567"), ("+44 ", "20 7946 0958"), ("+1", "5551234567")):
+        new, kinds = pseudonyms.replaced(f"call {code}{number}.", b"key")
+        assert kinds == ["international"] and new.startswith(f"call {code}") and number not in new
+        assert pseudonyms.replaced(new, b"key", back=True)[0] == f"call {code}{number}."
+
+
 def test_classifiers_on_held_out_texts(spark):
     texts = [prose(k, 30) + (" you fool" if k % 3 == 0 else " my friend") + (" !!!" * 20 if k % 5 == 0 else "") for k in range(600)]
     rows, known = documents(spark, texts), spark.range(400)
