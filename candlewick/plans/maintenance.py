@@ -4,11 +4,16 @@ The nightly run at 00:05 UTC rolls up the last complete UTC day into both histor
 tables, replacing those days, and only after both writes succeed purges raw rows older
 than the retention period. Each day's rollup reads only that day's ``dt`` partition
 of the raw stores, so a run costs one day of data however long the history grows.
+
+A note is kept of every finished day, with the last load that its rollup saw, and of how far
+raw rows have been purged. A finished day whose raw rows are partly gone is never rolled up
+again; ``repair_late`` corrects single hours for rows that were loaded too late.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -16,10 +21,10 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas as S
 from candlewick.functions.time import bucket_date
-from candlewick.operators import rollups
+from candlewick.operators import corrections, rollups
 from candlewick.plans.schedule import RUN_TIME_OF_DAY, as_timestamp
 from candlewick.session import ensure_utc, run_dir
-from candlewick.sources import store
+from candlewick.sources import files, store
 from candlewick.sources.tables import read_table
 
 RAW_TICK_STORE_DDL = S.RAW_TICK_DDL + ", batch_id string, dt date"
@@ -36,16 +41,17 @@ OHLC_HISTORY_DDL = (
 
 @dataclass(frozen=True)
 class Stores:
-    """Locations of the four tables the nightly job reads and writes."""
+    """Locations of the four tables the nightly job reads and writes, and of its notes."""
 
     raw_ticks: str
     raw_candles: str
     price_history: str
     ohlc_history: str
+    notes: str
 
     @classmethod
     def under(cls, root: str) -> "Stores":
-        return cls(f"{root}/raw_ticks", f"{root}/raw_candles", f"{root}/price_history", f"{root}/ohlc_history")
+        return cls(f"{root}/raw_ticks", f"{root}/raw_candles", f"{root}/price_history", f"{root}/ohlc_history", f"{root}/notes")
 
 
 def load_raw(spark: SparkSession, data_dir: str, stores: Stores) -> None:
@@ -62,11 +68,35 @@ def with_history_date(df: DataFrame) -> DataFrame:
     return df.withColumn("dt", bucket_date("record_datetime"))
 
 
+def finished_days(spark: SparkSession, stores: Stores) -> set[dt.date]:
+    """Days whose rollup is complete in both history tables."""
+    return {dt.date.fromisoformat(d) for d in files.list_partitions(spark, stores.notes, "dt")}
+
+
+def _finish(spark: SparkSession, stores: Stores, day: dt.date, ticks: str | None, candles: str | None) -> None:
+    """Note that a day is rolled up, and the last load of each raw table that went into it."""
+    text = json.dumps({"ticks": ticks or "", "candles": candles or ""})
+    files.write_text(spark, f"{stores.notes}/dt={day.isoformat()}", text)
+
+
+def purged_to(spark: SparkSession, stores: Stores) -> dt.datetime:
+    """Raw rows from before this time may be gone."""
+    path = f"{stores.notes}/purged_to"
+    return dt.datetime.fromisoformat(files.read_text(spark, path)) if files.exists(spark, path) else dt.datetime.min
+
+
 def rollup_day(spark: SparkSession, stores: Stores, day: dt.date) -> dict[str, int]:
     """Roll up one UTC day (buckets starting in it) into both history tables, replacing
-    those days. Returns the rows written per history table."""
+    those days. Returns the rows written per history table.
+
+    A finished day stays as it is once any of its raw rows may have been purged."""
+    start = dt.datetime.combine(day, dt.time())
+    if purged_to(spark, stores) > start and day in finished_days(spark, stores):
+        return {"price_history": 0, "ohlc_history": 0}
     ticks = store.read_days(spark, stores.raw_ticks, RAW_TICK_STORE_DDL, [day.isoformat()])
     candles = store.read_days(spark, stores.raw_candles, RAW_CANDLE_STORE_DDL, [day.isoformat()])
+    seen = Observation("ticks"), Observation("candles")
+    ticks, candles = (df.observe(obs, F.max("batch_id").alias("last")) for df, obs in zip((ticks, candles), seen))
     prices = with_history_date(rollups.hourly_prices(ticks)).filter(F.col("dt") == F.lit(day))
     bars = with_history_date(rollups.hourly_ohlc(candles, close_from="first")).filter(F.col("dt") == F.lit(day))
     written = {}
@@ -77,11 +107,14 @@ def rollup_day(spark: SparkSession, stores: Stores, day: dt.date) -> dict[str, i
         written[name] = int(obs.get["rows"])
         if not written[name] and store.exists(spark, f"{path}/dt={day.isoformat()}"):
             store.delete_path(spark, f"{path}/dt={day.isoformat()}")
+    _finish(spark, stores, day, *(obs.get["last"] for obs in seen))
     return written
 
 
 def purge(spark: SparkSession, stores: Stores, cutoff: dt.datetime) -> dict[str, int]:
     """Remove raw rows older than ``cutoff`` from both raw stores."""
+    if cutoff > purged_to(spark, stores):
+        files.write_text(spark, f"{stores.notes}/purged_to", cutoff.isoformat())
     return {
         "raw_ticks": store.expire(spark, stores.raw_ticks, RAW_TICK_STORE_DDL, "timestamp", cutoff),
         "raw_candles": store.expire(spark, stores.raw_candles, RAW_CANDLE_STORE_DDL, "record_datetime", cutoff),
@@ -108,17 +141,61 @@ def catch_up(spark: SparkSession, stores: Stores, as_of: dt.datetime, first_day:
     """Run the missed nightly jobs from ``first_day`` to the day before ``as_of``, in order,
     each at its own run time.
 
-    Only days that hold raw rows need a run, and the last one, which purges: a stray row
-    from long ago costs one run, not one for every day since."""
+    Days that were finished before are left alone. Only days that hold raw rows need a run,
+    and the last one, which purges: a stray row from long ago costs one run, not one for
+    every day since."""
     last = as_of.date() - dt.timedelta(days=1)
     found = {d for path in (stores.raw_ticks, stores.raw_candles) for d in store.list_partitions(spark, path, "dt")}
-    days = {last} | {d for d in map(dt.date.fromisoformat, found) if first_day <= d <= last}
+    missed = {d for d in map(dt.date.fromisoformat, found) if first_day <= d <= last} - finished_days(spark, stores)
     return [
         run_daily(spark, stores, dt.datetime.combine(day + dt.timedelta(days=1), RUN_TIME_OF_DAY))
-        for day in sorted(days)
+        for day in sorted(missed | {last})
     ]
 
 
+def _put_hours(spark: SparkSession, path: str, ddl: str, rows: DataFrame, keys: list[str]) -> None:
+    """Put single rows into stored history, in place of those with equal keys."""
+    rows = with_history_date(rows).checkpoint()
+    days = [r.dt.isoformat() for r in rows.select("dt").distinct().collect()]
+    if not days:
+        return
+    same = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys]
+    stored = store.read_days(spark, path, ddl, days)
+    kept = stored.alias("old").join(rows.select(*keys).alias("new"), same, "left_anti")
+    store.replace_days(spark, path, kept.unionByName(rows.select(*kept.columns)), days)
+
+
+def repair_late(spark: SparkSession, stores: Stores) -> tuple[DataFrame, DataFrame]:
+    """Correct both histories for raw rows that were loaded after their day's rollup.
+
+    Returns the hourly prices and bars that were put in, with ``change`` (added or changed).
+    All other rows stay as they are. Run it before the nightly purge: hours whose raw rows
+    may be partly gone are left alone."""
+    limit = purged_to(spark, stores)
+    whole = dt.datetime.min if limit == dt.datetime.min else limit + dt.timedelta(hours=1)
+    days = sorted(d for d in finished_days(spark, stores) if d >= limit.date())
+    notes = [(d, json.loads(files.read_text(spark, f"{stores.notes}/dt={d.isoformat()}"))) for d in days]
+    names = [d.isoformat() for d in days]
+    fixed, last = [], []
+    for kind, path, ddl, ts_col, late in (
+        ("ticks", stores.raw_ticks, RAW_TICK_STORE_DDL, "timestamp", corrections.late_prices),
+        ("candles", stores.raw_candles, RAW_CANDLE_STORE_DDL, "record_datetime", corrections.late_bars),
+    ):
+        rolled_up = spark.createDataFrame([(d, note[kind]) for d, note in notes], "dt date, last_batch string")
+        rows = store.read_days(spark, path, ddl, names)
+        if limit > dt.datetime.min:
+            rows = rows.where(F.col(ts_col) >= F.date_trunc("hour", F.lit(whole)))
+        fixed.append(late(corrections.marked_late(rows, ts_col, rolled_up)).checkpoint())
+        last.append(dict(rows.groupBy(F.col("dt")).agg(F.max("batch_id")).collect()))
+    _put_hours(spark, stores.price_history, PRICE_HISTORY_DDL, fixed[0].drop("change"), ["record_datetime", "symbol"])
+    _put_hours(spark, stores.ohlc_history, OHLC_HISTORY_DDL, fixed[1].drop("change"), ["record_datetime", "name", "symbol"])
+    for day, note in notes:
+        seen = [max(found.get(day) or "", note[kind]) for found, kind in zip(last, ("ticks", "candles"))]
+        if seen != [note["ticks"], note["candles"]]:
+            _finish(spark, stores, day, *seen)
+    return fixed[0], fixed[1]
+
+
 def _report(spark: SparkSession, counts: dict[str, tuple[int, int]]) -> DataFrame:
     rows = [(k, int(w), int(e)) for k, (w, e) in counts.items()]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_expired bigint")
@@ -144,6 +221,50 @@ def maintenance_catch_up(spark: SparkSession, data_dir: str, as_of: str | None =
     return store.read_store(spark, stores.price_history, PRICE_HISTORY_DDL).select(*S.PRICE_HISTORY_COLUMNS)
 
 
+def history_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the histories that the nightly runs left, correct them for rows loaded too late
+    for those runs, and return the hourly prices that were corrected."""
+    ensure_utc(spark)
+    stores = Stores.under(run_dir(spark, "late-repair"))
+    load_raw(spark, data_dir, stores)
+    ticks = store.read_store(spark, stores.raw_ticks, RAW_TICK_STORE_DDL)
+    candles = store.read_store(spark, stores.raw_candles, RAW_CANDLE_STORE_DDL)
+    seen = []
+    for rows, ts_col, rollup, path in (
+        (ticks, "timestamp", rollups.hourly_prices, stores.price_history),
+        (candles, "record_datetime", lambda c: rollups.hourly_ohlc(c, close_from="first"), stores.ohlc_history),
+    ):
+        rolled_up = corrections.rollup_batches(rows, ts_col).checkpoint()
+        on_time = corrections.marked_late(rows, ts_col, rolled_up).where("NOT late")
+        store.write_days(with_history_date(rollup(on_time)), path)
+        seen.append(dict(rolled_up.collect()))
+    for day in seen[0].keys() | seen[1].keys():
+        _finish(spark, stores, day, *(days.get(day) for days in seen))
+    return repair_late(spark, stores)[0]
+
+
+def compact_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both raw tables by day and load, merge each day's files, and count them."""
+    stores = Stores.under(run_dir(ensure_utc(spark), "compact"))
+    counted = []
+    for table, path, ddl, order in (
+        ("raw_ticks", stores.raw_ticks, RAW_TICK_STORE_DDL, ["currency", "timestamp"]),
+        ("raw_candles", stores.raw_candles, RAW_CANDLE_STORE_DDL, ["symbol", "record_datetime"]),
+    ):
+        store.append_raw(read_table(spark, data_dir, table), path, order[1])
+        before = store.compact(spark, path, ddl, order)
+        after = store.data_files(spark, path)
+        files_ = spark.createDataFrame(
+            [(table, dt.date.fromisoformat(day), n, after[day]) for day, n in before.items()],
+            "table_name string, dt date, files_before bigint, files_after bigint",
+        )
+        days = store.read_store(spark, path, ddl).groupBy("dt").agg(
+            F.count("*").alias("rows"), F.count_distinct("batch_id").alias("batches")
+        )
+        counted.append(files_.join(days, "dt").select("table_name", "dt", "rows", "batches", "files_before", "files_after"))
+    return counted[0].unionAll(counted[1])
+
+
 def retain_ticks(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Expire raw ticks older than 14 days before ``as_of`` from storage (twice, to show
     it is idempotent) and return what remains."""

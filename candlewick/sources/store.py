@@ -6,52 +6,30 @@ it wrote before, so replays never duplicate rows. History tables are laid out
 ``dt=<date of the bucket start>/``; a rollup replaces whole days.
 
 Retention drops whole expired ``dt`` folders and rewrites only the boundary day.
+``compact`` merges the files of many small loads. Both replace files through
+``candlewick.sources.switch``, so readers never see a day in part.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from candlewick.functions.time import utc_date
+from candlewick.schemas import struct_type
+from candlewick.sources import switch
+from candlewick.sources.files import NULL_PARTITION, children, delete_path, exists, list_partitions, total_size
 
-
-#: Spark's folder name for rows whose partition column is NULL.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` folders directly under ``path``, but for NULL's."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(f"{column}=") and not name.endswith(f"={NULL_PARTITION}"):
-            out.append(name[len(column) + 1:])
-    return sorted(out)
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this store manages (a partition or a staging folder)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+#: In files that hold several loads, the load of each row; elsewhere the folder says it.
+LOADED_AS, MERGED = "loaded_as", "merged-"
+#: Days whose files are larger than this on average are not worth merging.
+SMALL_FILE = 8 << 20
 
 
 def _laid_out(df: DataFrame, partitions: list[str], order: list[str]) -> DataFrame:
@@ -77,24 +55,50 @@ def append_raw(df: DataFrame, path: str, ts_col: str, by_batch: bool = True) ->
     )
 
 
+def _read(spark: SparkSession, path: str, ddl: str, paths: list[str]) -> DataFrame:
+    """Files of a store with their partition columns and, in case several loads were merged
+    into them, ``LOADED_AS``."""
+    schema = struct_type(ddl)
+    if "batch_id" in schema.names:
+        schema = schema.add(LOADED_AS, StringType())
+    return spark.read.option("basePath", path).schema(schema).parquet(*paths)
+
+
+def _by_load(rows: DataFrame) -> DataFrame:
+    """Rows with the id of the load that brought them, wherever they are stored now."""
+    if LOADED_AS not in rows.columns:
+        return rows
+    return rows.withColumn("batch_id", F.coalesce(LOADED_AS, "batch_id")).drop(LOADED_AS)
+
+
 def read_store(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
     """Read a partitioned store; partition columns come back as columns. With ``ddl``, a
     store that nothing was written to yet has no rows."""
-    reader = spark.read.option("basePath", path)
-    if ddl:
-        if not exists(spark, path):
-            return spark.createDataFrame([], ddl)
-        reader = reader.schema(ddl)
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    if ddl is None:
+        return spark.read.option("basePath", path).parquet(path)
+    if switch.pending(spark, path):
+        return read_days(spark, path, ddl, [*list_partitions(spark, path, "dt"), NULL_PARTITION])
+    if not children(spark, path):
+        return spark.createDataFrame([], ddl)
+    return _by_load(_read(spark, path, ddl, [path]))
 
 
 def read_days(spark: SparkSession, path: str, ddl: str, days: list[str]) -> DataFrame:
     """Read only the listed ``dt`` folders of a store, so neither listing nor scan touches
     other days."""
-    paths = [f"{path.rstrip('/')}/dt={d}" for d in days if exists(spark, f"{path.rstrip('/')}/dt={d}")]
-    if not paths:
-        return spark.createDataFrame([], ddl)
-    return spark.read.option("basePath", path).schema(ddl).parquet(*paths)
+    path = path.rstrip("/")
+    switched = {day.day: day for day in switch.pending(spark, path)}
+    paths, staged = [], []
+    for day in dict.fromkeys([*days, *(switched if NULL_PARTITION in days else [])]):
+        folder = f"{path}/dt={day}"
+        if day in switched:
+            paths += [f"{folder}/{name}" for name in switched[day].current(children(spark, folder))]
+            staged += [f"{path}/{switch.STAGED}/dt={day}/{name}" for name in switched[day].staged]
+        elif exists(spark, folder):
+            paths.append(folder)
+    found = [_read(spark, base, ddl, own) for base, own in ((path, paths), (f"{path}/{switch.STAGED}", staged)) if own]
+    return _by_load(reduce(DataFrame.unionByName, found)) if found else spark.createDataFrame([], ddl)
 
 
 def write_days(df: DataFrame, path: str, *partitions: str) -> None:
@@ -111,62 +115,89 @@ def write_days(df: DataFrame, path: str, *partitions: str) -> None:
     )
 
 
+def replace_days(spark: SparkSession, path: str, rows: DataFrame, days: list[str]) -> None:
+    """Put ``rows`` in place of all that the listed days hold; readers see each day as before or after."""
+    path = path.rstrip("/")
+    switch.settle(spark, path)
+    laid = _laid_out(rows, ["dt"], ["record_datetime", "name", "symbol"])
+    switch.replace(spark, path, laid, ["dt"], {day: children(spark, f"{path}/dt={day}") for day in days})
+
+
+def _older(names: list[str], before: str | None) -> list[str]:
+    """The folders of loads before the one named ``before``, and of merged loads."""
+    return [n for n in names if before is None or n < f"batch_id={before}" or n.startswith(f"batch_id={MERGED}")]
+
+
+def _rewrite(spark: SparkSession, path: str, ddl: str, days: list[str], change, before: str | None = None) -> None:
+    """Replace the files of some days by those of ``change(rows)``, which keeps the partition columns.
+
+    With ``before``, loads whose ids are not before it are left alone."""
+    old = {day: _older(children(spark, f"{path}/dt={day}"), before) for day in days}
+    by_load = any(n.startswith("batch_id=") for names in old.values() for n in names)
+    rows = _read(spark, path, ddl, [f"{path}/dt={day}/{name}" for day, names in old.items() for name in names])
+    switch.replace(spark, path, change(rows), ["dt", "batch_id"] if by_load else ["dt"], old)
+
+
 def expire(spark: SparkSession, path: str, ddl: str, ts_col: str, cutoff: dt.datetime) -> int:
     """Remove rows with ``ts_col < cutoff`` from a raw store and return how many.
 
-    Whole days before the cutoff's day are deleted as folders. In the cutoff's own day
-    the rows to keep are staged, then replace their partitions through Spark's dynamic
-    overwrite commit; partitions left with no rows to keep are deleted last. A run
-    interrupted at any point leaves no kept row missing, and running it again finishes
-    the purge; on a purged store it removes nothing.
+    Whole days before the cutoff's day are deleted as folders. In the cutoff's own day,
+    the files are replaced by such without the expired rows. A run interrupted at any point
+    leaves no kept row missing, and running it again finishes the purge; on a purged store
+    it removes nothing.
     """
-    cutoff_day = cutoff.date()
-    days = [d for d in list_partitions(spark, path, "dt") if dt.date.fromisoformat(d) <= cutoff_day]
-    if not days:
-        return 0
-    boundary = cutoff_day.isoformat()
+    path = path.rstrip("/")
+    switch.settle(spark, path)
+    boundary = cutoff.date().isoformat()
+    days = [d for d in list_partitions(spark, path, "dt") if d <= boundary]
     cut = F.to_timestamp(F.lit(cutoff.isoformat(sep=" ")))
     # Whole days before the cutoff's day expire entirely: a row count needs no column
     # data. Only the boundary day is filtered on time.
     whole = [d for d in days if d != boundary]
     expired = read_days(spark, path, ddl, whole).count() if whole else 0
-    on_boundary = 0
     if boundary in days:
         on_boundary = read_days(spark, path, ddl, [boundary]).filter(F.col(ts_col) < cut).count()
-    expired += on_boundary
-    if not expired:
-        return 0
-    if on_boundary:
-        _rewrite_boundary(spark, path, ddl, ts_col, cutoff_day, cut)
-    for d in days:
-        if d != boundary:
-            delete_path(spark, f"{path.rstrip('/')}/dt={d}")
+        if on_boundary:
+            _rewrite(spark, path, ddl, [boundary], lambda rows: rows.filter(F.col(ts_col) >= cut))
+        expired += on_boundary
+    for d in whole:
+        delete_path(spark, f"{path}/dt={d}")
     return int(expired)
 
 
-def _rewrite_boundary(spark: SparkSession, path: str, ddl: str, ts_col: str, day: dt.date, cut) -> None:
-    base = path.rstrip("/")
-    day_dir = f"{base}/dt={day.isoformat()}"
-    batches = list_partitions(spark, day_dir, "batch_id")
-    sub = ["batch_id"] if batches else []
-    staging = f"{base}/_staging-{uuid.uuid4().hex[:12]}"
-    keep = read_days(spark, path, ddl, [day.isoformat()]).filter(F.col(ts_col) >= cut).drop("dt")
-    keep.write.mode("overwrite").partitionBy(*sub).parquet(staging)
-    staged = spark.read.schema(keep.schema).parquet(staging)
-    kept_batches = set(list_partitions(spark, staging, "batch_id")) if sub else set()
-    has_rows = bool(kept_batches) if sub else not staged.isEmpty()
-    if has_rows:
-        (
-            staged.withColumn("dt", F.lit(day))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("dt", *sub)
-            .parquet(path)
-        )
-    if sub:
-        for b in batches:
-            if b not in kept_batches:
-                delete_path(spark, f"{day_dir}/batch_id={b}")
-    elif not has_rows:
-        delete_path(spark, day_dir)
-    delete_path(spark, staging)
+def data_files(spark: SparkSession, path: str) -> Counter[str]:
+    """How many data files hold each day."""
+    if not children(spark, path):
+        return Counter()
+    files = spark.read.option("basePath", path).parquet(path).inputFiles()
+    return Counter(f.rpartition("/dt=")[2].partition("/")[0] for f in files)
+
+
+def compact(spark: SparkSession, path: str, ddl: str, order: list[str], before: str | None = None) -> Counter[str]:
+    """Merge the files of each day that has more than one load, sorted by ``order``; returns
+    how many files each day had.
+
+    All rows stay as they are, the id of their load included. How many files a day gets
+    follows from its size. A stream that is running may write its last micro-batch again,
+    so give the id of that one as ``before``: loads from it on are left alone.
+    """
+    path = path.rstrip("/")
+    switch.settle(spark, path)
+    files = data_files(spark, path)
+    many = [
+        day
+        for day, n in files.items()
+        if n > 1 and day != NULL_PARTITION and total_size(spark, f"{path}/dt={day}") < n * SMALL_FILE
+    ]
+    if before is not None:
+        many = [day for day in many if len(_older(children(spark, f"{path}/dt={day}"), before)) > 1]
+    if not many:
+        return files
+    merged = f"{MERGED}{uuid.uuid4().hex[:12]}"
+
+    def together(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn(LOADED_AS, F.coalesce(LOADED_AS, "batch_id")).withColumn("batch_id", F.lit(merged))
+        return _laid_out(rows, ["dt"], order)
+
+    _rewrite(spark, path, ddl, many, together, before)
+    return files
