@@ -188,6 +188,26 @@ def poll_envelopes(scanned: DataFrame) -> DataFrame:
     )
 
 
+def finished_candles(responses: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every finished candle in the landed responses of known, named pairs: one row per id.
+
+    Entries after ``last`` may still change, so they are left out, as are entries whose time
+    or prices are not numbers. Of several responses with a candle, the latest poll counts
+    (then the greatest ``poll_id``), and within it the first entry."""
+    s1 = usable(responses).select("poll_id", "pair", "polled_at", C.result_map(F.col("body")).alias("r"))
+    s2 = s1.select("*", C.pair_key(F.col("r")).alias("k"), C.last_epoch(F.col("r")).alias("last"))
+    s3 = s2.select("poll_id", "pair", "polled_at", "last", F.posexplode(C.entries(F.col("r"), F.col("k"))).alias("pos", "entry"))
+    s4 = s3.select("*", C.decoded_entry(F.col("entry")).alias("d")).where("d.epoch <= last")
+    for value in ("record_datetime", "open", "high", "low", "close"):
+        s4 = s4.where(F.col(f"d.{value}").isNotNull())
+    known = pairs.where("name IS NOT NULL").select("pair", F.col("currency").alias("symbol"), "name")
+    rows = s4.join(known, "pair").select(
+        "symbol", "name", "d.record_datetime", F.struct("polled_at", "poll_id", (-F.col("pos")).alias("pos"), "d").alias("seen")
+    )
+    latest = rows.groupBy("symbol", "name", "record_datetime").agg(F.max("seen").alias("seen"))
+    return candle_rows(latest.select("symbol", "name", "record_datetime", *(f"seen.d.{c}" for c in ("open", "high", "low", "close"))))
+
+
 # DuckDB reference for classifying both pollers' landed responses (copies once).
 RESPONSE_OUTCOMES_SQL = """
 SELECT DISTINCT source, poll_id, CAST(NULL AS VARCHAR) AS pair, status,

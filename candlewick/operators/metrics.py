@@ -28,12 +28,14 @@ def distinct_polls(poll_log: DataFrame) -> DataFrame:
     return poll_log.dropDuplicates(["source", "poll_id"])
 
 
-def logged_polls(responses: DataFrame, items: DataFrame, messages: DataFrame, total_seconds: float) -> DataFrame:
+def logged_polls(
+    responses: DataFrame, items: DataFrame, messages: DataFrame, fetch_seconds: float, total_seconds: float
+) -> DataFrame:
     """The poll log of one run: a row per landed poll, those that failed included.
 
     ``items`` has the number of items per poll_id, ``messages`` the published envelopes;
-    polls in neither have 0. Every poll of the run took part in all its ``total_seconds``.
-    Responses are read and parsed in one pass, so the time of fetching alone is NULL.
+    polls in neither have 0. Every poll of the run took part in all its ``total_seconds``, of
+    which ``fetch_seconds`` went into reading responses.
     """
     landed = responses.select("source", "poll_id", "pair", "polled_at", "status").dropDuplicates(
         ["source", "poll_id", "pair"]
@@ -48,7 +50,7 @@ def logged_polls(responses: DataFrame, items: DataFrame, messages: DataFrame, to
         "poll_id", "source", "polled_at", "requests", "failed_requests",
         F.coalesce(F.col("items").cast("bigint"), F.lit(0)).alias("items"),
         F.coalesce("payload_bytes", F.lit(0)).alias("payload_bytes"),
-        F.lit(None).cast("double").alias("fetch_seconds"), F.lit(total_seconds).alias("total_seconds"),
+        F.lit(fetch_seconds).alias("fetch_seconds"), F.lit(total_seconds).alias("total_seconds"),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick import schemas as S
+from candlewick.functions.time import utc_date
 from candlewick.operators import candles, listings, symbols
 from candlewick.plans.maintenance import RAW_CANDLE_STORE_DDL, RAW_TICK_STORE_DDL
 from candlewick.session import ensure_utc, run_dir
@@ -41,6 +42,27 @@ def load_candles(responses: DataFrame, pairs: DataFrame, raw_path: str, rejects_
     _save_rejects(rejected, rejects_path, load_id)
 
 
+def backfill_candles(responses: DataFrame, pairs: DataFrame, raw_path: str, load_id: str) -> DataFrame:
+    """Append the finished candles of landed responses whose ids the raw store lacks; returns them.
+
+    A second run finds nothing to add. Only the days that the responses cover are read."""
+    spark = responses.sparkSession
+    found = candles.finished_candles(responses, pairs).withColumn("dt", utc_date("record_datetime")).checkpoint()
+    days = [r.dt.isoformat() for r in found.select("dt").distinct().collect()]
+    known = store.read_days(spark, raw_path, RAW_CANDLE_STORE_DDL, days).select("id")
+    new = found.drop("dt").join(known, "id", "left_anti").checkpoint()
+    store.append_raw(new.withColumn("batch_id", F.lit(load_id)), raw_path, "record_datetime")
+    return new.select(*S.RAW_CANDLE_COLUMNS)
+
+
+def candle_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill gaps in the raw candles from the landed responses, and return what was added."""
+    path = run_dir(ensure_utc(spark), "candle-backfill") + "/raw_candles"
+    store.append_raw(read_table(spark, data_dir, "raw_candles"), path, "record_datetime", by_batch=False)
+    pairs = symbols.known_pairs(read_table(spark, data_dir, "raw_ticks"))
+    return backfill_candles(read_table(spark, data_dir, "candle_responses"), pairs, path, "backfill")
+
+
 def listings_to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load landed listing responses into a raw tick table and return the stored ticks."""
     ensure_utc(spark)

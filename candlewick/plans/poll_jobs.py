@@ -69,10 +69,17 @@ def _append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def _fetch(responses: DataFrame) -> float:
+    """Read all responses without parsing them; returns the seconds it took."""
+    began = time.monotonic()
+    responses.agg(F.sum(F.octet_length("body"))).first()
+    return time.monotonic() - began
+
+
 def run_listing_poll(responses: DataFrame, out: PollOutputs) -> DataFrame:
     """Publish accepted listing polls and write the side reports; returns the accepted
     poll summaries."""
-    began = time.monotonic()
+    began, fetched = time.monotonic(), _fetch(responses)
     judged = listings.judged_polls(responses).checkpoint()
     accepted = listings.accepted_from(judged)
     messages = listing_messages(accepted)
@@ -88,14 +95,14 @@ def run_listing_poll(responses: DataFrame, out: PollOutputs) -> DataFrame:
     )
     _append(failed, out.failed_requests)
     items = judged.select("poll_id", F.size("parsed").alias("items")).filter(F.col("items") > 0)
-    _append(metrics.logged_polls(responses, items, messages, time.monotonic() - began), out.poll_log)
+    _append(metrics.logged_polls(responses, items, messages, fetched, time.monotonic() - began), out.poll_log)
     return listings.poll_summaries(accepted)
 
 
 def run_candle_poll(responses: DataFrame, pairs: DataFrame, out: PollOutputs) -> DataFrame:
     """Publish one candle envelope per poll and write the side reports; returns the
     poll summaries."""
-    began = time.monotonic()
+    began, fetched = time.monotonic(), _fetch(responses)
     judged = candles.judged_responses(responses).checkpoint()
     scanned = candles.scanned_from(judged, pairs)
     messages = candle_messages(scanned)
@@ -107,7 +114,7 @@ def run_candle_poll(responses: DataFrame, pairs: DataFrame, out: PollOutputs) ->
     )
     _append(failed, out.failed_requests)
     items = scanned.groupBy("poll_id").agg(F.count(F.lit(1)).alias("items"))
-    _append(metrics.logged_polls(responses, items, messages, time.monotonic() - began), out.poll_log)
+    _append(metrics.logged_polls(responses, items, messages, fetched, time.monotonic() - began), out.poll_log)
     return candles.poll_envelopes(scanned).select("poll_id", "envelope_time", "record_count", "symbols")
 
 

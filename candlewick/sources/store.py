@@ -40,12 +40,20 @@ def _laid_out(df: DataFrame, partitions: list[str], order: list[str]) -> DataFra
     return df.hint("rebalance", *(F.col(c) for c in partitions)).sortWithinPartitions(*partitions, *order)
 
 
+def _together(rows: DataFrame, name: str) -> DataFrame:
+    """Rows of several loads to be stored in one folder of that name."""
+    return rows.withColumn(LOADED_AS, F.col("batch_id")).withColumn("batch_id", F.lit(MERGED + name))
+
+
 def append_raw(df: DataFrame, path: str, ts_col: str, by_batch: bool = True) -> None:
     """Write raw rows partitioned by UTC date of ``ts_col`` and, when ``by_batch``, by
     ``batch_id``: a batch written again replaces its own partitions. Without
-    ``by_batch`` the load replaces the days it holds rows for."""
+    ``by_batch`` all batches of a day are stored together, and replace what was stored so
+    before."""
     out = df.withColumn("dt", utc_date(ts_col))
-    parts = ["dt", "batch_id"] if by_batch else ["dt"]
+    if not by_batch and "batch_id" in df.columns:
+        out = _together(out, "days")
+    parts = ["dt", "batch_id"] if "batch_id" in df.columns else ["dt"]
     (
         _laid_out(out, parts, ["currency" if "currency" in df.columns else "symbol", ts_col])
         .write.mode("overwrite")
@@ -68,7 +76,8 @@ def _by_load(rows: DataFrame) -> DataFrame:
     """Rows with the id of the load that brought them, wherever they are stored now."""
     if LOADED_AS not in rows.columns:
         return rows
-    return rows.withColumn("batch_id", F.coalesce(LOADED_AS, "batch_id")).drop(LOADED_AS)
+    load = F.when(F.col("batch_id").startswith(MERGED), F.col(LOADED_AS)).otherwise(F.col("batch_id"))
+    return rows.withColumn("batch_id", load).drop(LOADED_AS)
 
 
 def read_store(spark: SparkSession, path: str, ddl: str | None = None) -> DataFrame:
@@ -193,11 +202,6 @@ def compact(spark: SparkSession, path: str, ddl: str, order: list[str], before:
         many = [day for day in many if len(_older(children(spark, f"{path}/dt={day}"), before)) > 1]
     if not many:
         return files
-    merged = f"{MERGED}{uuid.uuid4().hex[:12]}"
-
-    def together(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn(LOADED_AS, F.coalesce(LOADED_AS, "batch_id")).withColumn("batch_id", F.lit(merged))
-        return _laid_out(rows, ["dt"], order)
-
-    _rewrite(spark, path, ddl, many, together, before)
+    name = uuid.uuid4().hex[:12]
+    _rewrite(spark, path, ddl, many, lambda rows: _laid_out(_together(_by_load(rows), name), ["dt"], order), before)
     return files

@@ -2,8 +2,9 @@
 
 Each micro-batch's polls become envelopes on their provider's topic. A registry of
 published polls (per topic) keeps a copy of a poll that lands in a later micro-batch
-from being published twice; messages carry the poll id as their key so the topic can
-be tied back to polls.
+from being published twice. All responses of a poll have to land together, in one file:
+those that come in a later micro-batch than the poll's first ones are not published.
+Messages carry the poll id as their key so the topic can be tied back to polls.
 """
 
 from __future__ import annotations

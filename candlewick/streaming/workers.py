@@ -161,6 +161,56 @@ def reload_failed(spark: SparkSession, topic: str, sink: str, quarantine: str) -
     return load_ids
 
 
+def _record_reason(record, decoded_time) -> F.Column:
+    """Why a single record of a rejected message can't become a tick, or NULL."""
+    too_long = (F.length(record["symbol"]) > S.MAX_CURRENCY_LEN) | (F.length(record["name"]) > S.MAX_NAME_LEN)
+    return (
+        F.when(decoded_time.isNull() | record["symbol"].isNull(), F.lit("null_column"))
+        .when(too_long, F.lit("too_long"))
+        .when(F.get(record["quotes"], 0).isNull(), F.lit("no_quotes"))
+    )
+
+
+def recover_ticks(spark: SparkSession, sink: str, quarantine: str, rejected: str, load_id: str) -> DataFrame:
+    """Store the good ticks of listing messages that were rejected as a whole; returns them.
+
+    A record is good if its symbol, name and quotes can be stored and nothing stored has its
+    key (symbol and envelope time). Of several with one key, the earliest message counts,
+    and in it the first record. The others go to ``rejected`` with a reason, ``duplicate_key``
+    if the key was taken. A second run finds nothing to store. Messages that do not parse
+    are left in the quarantine, as are failed micro-batches, which ``reload_failed`` stores."""
+    if not store.exists(spark, quarantine):
+        return spark.createDataFrame([], S.RAW_TICK_DDL)
+    held = spark.read.parquet(quarantine).filter(
+        (F.col("topic") == S.LISTING_TOPIC) & ~F.col("reject_reason").isin(BATCH_FAILED, RELOADED)
+    )
+    records = decode_listing_batch(held.select("topic", "partition", "offset", "timestamp", "value")).filter("decoded")
+    records = records.select(
+        "topic", "partition", "offset", "timestamp", "envelope_time", F.posexplode("records").alias("position", "record")
+    )
+    records = records.withColumn("reject_reason", _record_reason(F.col("record"), F.col("envelope_time"))).checkpoint()
+    days = [r[0].isoformat() for r in records.select(utc_date("envelope_time")).distinct().collect() if r[0]]
+    stored = store.read_days(spark, sink, TICK_STORE_DDL, days)
+    stored = stored.select(F.col("currency").alias("symbol"), F.col("timestamp").alias("envelope_time"), F.lit(True).alias("taken"))
+    order = F.struct("timestamp", "partition", "offset", "position")
+    good = records.filter("reject_reason IS NULL").withColumn("symbol", F.col("record.symbol"))
+    first = good.groupBy("symbol", "envelope_time").agg(F.min(order).alias("first"))
+    judged = good.join(first, ["symbol", "envelope_time"]).join(stored, ["symbol", "envelope_time"], "left")
+    taken = F.col("taken").isNotNull() | (F.col("first") != order)
+    judged = judged.withColumn("reject_reason", F.when(taken, F.lit("duplicate_key"))).checkpoint()
+    # A message landed twice under one offset is one message.
+    new = judged.filter("reject_reason IS NULL").dropDuplicates(["symbol", "envelope_time"])
+    ticks = ticks_from_records(new.withColumn("records", F.array("record")), "envelope_time").checkpoint()
+    store.append_raw(ticks.withColumn("batch_id", F.lit(load_id)), sink, "timestamp")
+    left = records.filter("reject_reason IS NOT NULL").unionByName(
+        judged.filter("reject_reason IS NOT NULL").select(*records.columns)
+    )
+    left.withColumn("batch_id", F.lit(load_id)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch_id").parquet(rejected)
+    return ticks
+
+
 def consume(spark: SparkSession, source: str, topic: str, sink: str, quarantine: str, checkpoint: str,
             load: str, max_files_per_trigger: int | None = None, every: str | None = None):
     """Consume a topic into its raw store, resumable from ``checkpoint``.
@@ -188,6 +238,13 @@ def tick_worker(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_store(spark, f"{root}/raw_ticks", TICK_STORE_DDL).select(*S.RAW_TICK_COLUMNS)
 
 
+def rejected_tick_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the listing topic, then recover the good ticks of the messages it rejected."""
+    root, src = run_dir(ensure_utc(spark), "tick-recovery"), table_path(data_dir, "topic_messages")
+    consume(spark, src, S.LISTING_TOPIC, f"{root}/raw_ticks", f"{root}/quarantine", f"{root}/checkpoint", "ticks")
+    return recover_ticks(spark, f"{root}/raw_ticks", f"{root}/quarantine", f"{root}/rejected_records", "recovered")
+
+
 def candle_worker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the candle topic into a raw candle store, stop, resume and return the
     stored candles, repeats included."""

@@ -47,7 +47,7 @@ def test_poll_log_holds_every_landed_poll(spark, sf001):
     for key, landed in (listings | responses).items():
         assert log[key].requests == len(landed)
         assert log[key].failed_requests == sum(status != 200 for _, status, _ in landed)
-        assert log[key].total_seconds > 0 and log[key].fetch_seconds is None
+        assert 0 < log[key].fetch_seconds < log[key].total_seconds
     for key, landed in listings.items():
         assert log[key].items == sum(_listed(status, body) for _, status, body in landed)
     accepted = {r.poll_id: r.record_count for r in candles.collect()}
@@ -58,5 +58,8 @@ def test_poll_log_holds_every_landed_poll(spark, sf001):
         published = read_topic(spark, out.topic, topic).select(F.octet_length("value")).collect()
         assert sorted(r[0] for r in published) == sorted(n for k in polls if (n := log[k].payload_bytes))
 
+    durations = {r.source: r.asDict() for r in metrics_jobs.poll_duration_summary(spark, root).collect()}
+    assert all(min(v for k, v in r.items() if k != "source") > 0 for r in durations.values()) and len(durations) == 2
+
     counts = {r.source: r.requests for r in metrics_jobs.poll_request_counts(spark, root).collect()}
     assert sum(counts.values()) == sum(map(len, (listings | responses).values()))
