@@ -34,6 +34,9 @@ SHARD_BYTES = 2_000_000
 #: Anchors with more different windows than this have their strings counted by hash instead.
 SHARD_WINDOWS = 20_000
 
+#: Size of the table that tells which texts may be concerned. Others are not shuffled.
+MARKS = 1 << 20
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -193,6 +196,15 @@ def _spans(document: list[int], starts: list[np.ndarray], length: int) -> pa.Rec
 SPANS = "document bigint, low bigint, high bigint"
 
 
+def _concerned(texts: DataFrame, by: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The texts whose documents' marks are among those of ``by``; with ``left_anti``, the others.
+
+    Some texts that ``by`` does not have share a mark with one that it has."""
+    mark = F.pmod("document", F.lit(MARKS)).cast("int").alias("mark")
+    # At most MARKS rows.
+    return texts.withColumn("mark", mark).join(F.broadcast(by.select(mark).distinct()), "mark", how).drop("mark")
+
+
 def repeated_spans(spark: SparkSession, texts: DataFrame, length: int = LENGTH, shard_windows: int = SHARD_WINDOWS) -> DataFrame:
     """Spans (document, low, high) of repeated text; they may overlap.
 
@@ -226,7 +238,7 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
     spans = [marks.join(copied, ["anchor", "window"]).select("document", "low", "high")]
 
     wanted = windows.where("windows > 1").select("anchor", "first.*", (F.col("windows") > shard_windows).alias("many"))
-    wanted = wanted.groupBy("document").agg(F.collect_list(F.struct("anchor", "low", "high", "many")).alias("wanted"))
+    wanted = wanted.groupBy("document").agg(F.collect_list(F.struct("anchor", "low", "high", "many")).alias("wanted")).checkpoint()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in text_blocks(batches):
@@ -240,7 +252,7 @@ def repeated_spans(spark: SparkSession, texts: DataFrame, length: int = LENGTH,
                 [pa.array([f[k] for f in found], t) for k, t in enumerate(kinds)], ["anchor", "document", "low", "bytes", "many"]
             )
 
-    parts = texts.join(wanted, "document").mapInArrow(cut, "anchor bigint, document bigint, low bigint, bytes binary, many boolean")
+    parts = _concerned(texts, wanted).join(wanted, "document").mapInArrow(cut, "anchor bigint, document bigint, low bigint, bytes binary, many boolean")
     if windows.where(F.col("windows") > shard_windows).isEmpty():
         few = parts
     else:
@@ -306,7 +318,7 @@ def without_repeats(spark: SparkSession, documents: DataFrame, length: int = LEN
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     ).withColumn("document", F.xxhash64("doc_id", "text"))
     spans = repeated_spans(spark, texts.select("document", "text"), length).distinct()
-    spans = spans.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("spans"))
+    spans = spans.groupBy("document").agg(F.sort_array(F.collect_list(F.struct("low", "high"))).alias("spans")).checkpoint()
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in text_blocks(batches):
@@ -326,7 +338,9 @@ def without_repeats(spark: SparkSession, documents: DataFrame, length: int = LEN
                 ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"],
             )
 
-    return texts.join(spans, "document", "left").mapInArrow(
+    whole = _concerned(texts, spans, "left_anti").withColumn("spans", F.lit(None).cast("array<struct<low:bigint,high:bigint>>"))
+    cut = _concerned(texts, spans).join(spans, "document", "left")
+    return cut.unionByName(whole).mapInArrow(
         remove, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
     )
 
