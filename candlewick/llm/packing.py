@@ -12,10 +12,12 @@ equal length.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,8 @@ from candlewick.session import checkpoint_root
 
 CAPACITY = 2048
 END_ID = 0
-VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+#: The vocabulary as ranks, and as a whole with its special tokens.
+VOCABULARY_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
@@ -45,18 +48,23 @@ def _encoder(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(os.path.dirname(path), TOKENIZER_FILE)) as whole:
+        special = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Tokenizer:
     """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
 
     A token never spans the space before a word, so each distinct word of a batch is
-    encoded once and the texts are put together from the words' ids.
+    encoded once and the texts are put together from the words' ids. A special token that
+    is spelled out in a text, such as an end-of-text marker, is one token.
     """
 
     def __init__(self, path: str):
-        self._encode = _encoder(path).encode_ordinary
+        encoder = _encoder(path)
+        self._encode = partial(encoder.encode, allowed_special="all")
+        self._unsplittable = "|".join([_UNSPLITTABLE, *map(re.escape, sorted(encoder.special_tokens_set))])
         self._words: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
@@ -64,7 +72,7 @@ class Tokenizer:
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, _UNSPLITTABLE)
+        whole = pc.match_substring_regex(texts, self._unsplittable)
         words = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         coded = words.flatten().dictionary_encode()
         offsets = words.offsets.to_numpy() - words.offsets[0].as_py()

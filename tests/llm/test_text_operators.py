@@ -112,9 +112,8 @@ def test_packing_round_trip(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
     random.seed(5)
-    texts = [*ODD, *("".join(random.choice(["a", "'s", " ", "  ", "\n", " ", "9", "é", "!", "\x1c"]) for _ in range(60)) for _ in range(300))]
+    texts = [*ODD, "a <|endoftext|> b", "<|endoftext|><|endoftext|>", "a  <|endoftext|>\n x", *("".join(random.choice(["a", "'s", " ", "  ", "\n", " ", "9", "é", "!", "\x1c"]) for _ in range(60)) for _ in range(300))]
     pieces = packing.token_pieces(documents(spark, texts), folder, capacity=64).checkpoint()
     placed = packing.pack(pieces, capacity=64)
     whole = {r.sequence_id: bytes(r.ids) for r in packing.sequences(placed).collect()}
