@@ -89,14 +89,18 @@ def _repeated(lines: DataFrame, needed: Column | int, *keys: str) -> DataFrame:
     return lines.select("template", "document", "line").join(recurring, "template").where("document != keeper").select("document", "line")
 
 
-def without_boilerplate(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def without_boilerplate(
+    documents: DataFrame, min_documents: int = MIN_DOCUMENTS, counted: str = "n_dropped"
+) -> DataFrame:
     """Every document without the lines whose templates recur; all other columns stay.
 
     A template recurs if it stands in ``min_documents`` (2 or more) different texts, or in two if
     it has LONG_WORDS fixed words. Copies of a whole document count once, and so lose nothing for
     being copies. The first document (by doc_id) with a recurring template keeps its lines. Lines
-    without a letter or digit, such as closing brackets, belong to the text around them and stay. Adds n_dropped. A null text stays null,
-    and a text that loses all lines is empty. Repeated rows lose the same lines.
+    without a letter or digit, such as closing brackets, belong to the text around them and stay.
+    Adds how many lines were dropped, as the column ``counted``, in place of one of that name. A
+    null text stays null, and a text that loses all lines is empty. Repeated rows lose the same
+    lines.
     """
     keyed = documents.withColumn("_document", F.xxhash64("doc_id", "text"))
     texts = keyed.select(F.col("_document").alias("document"), F.xxhash64("text").alias("copy"), "doc_id", "text")
@@ -124,8 +128,8 @@ def without_boilerplate(documents: DataFrame, min_documents: int = MIN_DOCUMENTS
         F.array_join(F.transform(kept, lambda k: F.get("_lines", k)), "\n")
     )
     joined = keyed.join(dropped, "_document", "left").withColumn("_lines", F.when(F.col("_dropped").isNotNull(), split))
-    columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns]
-    return joined.select(*columns, F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped"))
+    columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in documents.columns if c != counted]
+    return joined.select(*columns, F.coalesce(F.size("_dropped"), F.lit(0)).alias(counted))
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,13 +69,15 @@ class FactorizationMachine:
 
 
 def train(sample: DataFrame, n_terms: int = TERMS, factors: int = FACTORS, steps: int = STEPS) -> FactorizationMachine:
-    """Fit on a bounded sample: text and label (1: toxic). An empty sample gives 0.5 for any text."""
+    """Fit on a bounded sample: text and label (1: toxic). With an empty sample, no text is taken for toxic."""
     column = telling_terms(sample, word_terms, n_terms)
     x, labels = sample_presence(sample, word_terms, column)
     vectors = np.random.default_rng(0).normal(0, 0.01, (n_terms, factors))
     model = FactorizationMachine(column, np.zeros(1), np.zeros(n_terms), vectors)
     if len(labels):
         model.fit(x, labels, steps)
+    else:
+        model.bias -= 30
     return model
 
 
@@ -84,7 +86,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
 
     ``labels`` has doc_id and label (1: toxic); at most ``max_rows`` of them are used. Null
     and empty texts get the score of a text without any known term; repeated rows each
-    get their own, equal score.
+    get their own, equal score. Without labels, nothing is taken for toxic.
     """
     model = train(labelled_sample(documents, labels, max_rows))
     rows = scored(documents, lambda texts: [model.score(texts)], "score double")
@@ -92,7 +94,9 @@ def toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
-    """``documents``, with all their columns, without those predicted toxic as in ``toxicity``."""
+    """``documents``, with all their columns, without those predicted toxic as in ``toxicity``.
+
+    Without labels, all stay."""
     model = train(labelled_sample(documents, labels, max_rows))
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
