@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from hashlib import blake2b
+from ipaddress import IPv6Address
 from math import isqrt, prod
 
 import pyarrow as pa
@@ -49,6 +50,8 @@ def permuted(value: int, size: int, key: bytes, kind: str, back: bool = False) -
 
 
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+# Letters with accents and the like, in Unicode order.
+_ACCENTED = ("ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
 
 
 def _characters(text: str, key: bytes, kind: str, back: bool, alphabets: tuple[str, ...] = _ALPHABETS) -> str:
@@ -86,12 +89,15 @@ def _card_end(text: str, low: int, high: int) -> int | None:
     """Where the card number ends that begins at ``low``, a border of digit groups; None if none does.
 
     Next to other numbers, only groups of four or more digits make up a card number."""
+    after_number = re.search("[0-9][ -]?$", text[max(low - 2, 0) : low])
+    if after_number and re.search("[ -]", text[low : low + 4]):
+        return None
     ends = []
     for end in range(low + 13, high + 1):
         if not re.match(r"[0-9](?![0-9])", text[end - 1 : end + 1]):
             continue
         sizes = [len(group) for group in re.split("[ -]", text[low:end])]
-        alone = not re.match("[ -]?[0-9]", text[end : end + 2]) and not re.search("[0-9][ -]?$", text[max(low - 2, 0) : low])
+        alone = not re.match("[ -]?[0-9]", text[end : end + 2]) and not after_number
         if sum(sizes) >= 13 and (min(sizes) >= 4 or alone and max(sizes) < 13) and _card(text[low:end], b"", False):
             ends.append((abs(sum(sizes) - 16), end))
     return min(ends)[1] if ends else None
@@ -105,15 +111,23 @@ def _address(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _day(text: str, key: bytes, back: bool) -> str | None:
+    """Dates with the year first, or with the day or the month first, as far as the numbers tell."""
     numbers = re.findall(r"\d+", text)
-    order = "ymd" if len(numbers[0]) == 4 else "dmy"
-    try:
-        day = date(*(int(numbers[order.index(c)]) for c in "ymd")).toordinal() - _FIRST_DAY
-    except ValueError:
+    for order in ("ymd",) if len(numbers[0]) == 4 else ("dmy", "mdy"):
+        try:
+            day = date(*(int(numbers[order.index(c)]) for c in "ymd")).toordinal() - _FIRST_DAY
+            break
+        except ValueError:
+            continue
+    else:
         return None
     if not 0 <= day < _DAYS:
         return None
-    new = date.fromordinal(_FIRST_DAY + permuted(day, _DAYS, key, "date", back))
+    while True:
+        day = permuted(day, _DAYS, key, "date", back)
+        new = date.fromordinal(_FIRST_DAY + day)
+        if order != "mdy" or new.day > 12:  # else it would read as day and month
+            break
     values = {"y": f"{new.year:04}", "m": f"{new.month:02}", "d": f"{new.day:02}"}
     parts = iter(order)
     return re.sub(r"\d+", lambda _: values[next(parts)], text)
@@ -144,15 +158,54 @@ def _hexadecimal(text: str, key: bytes, back: bool) -> str:
             return text
 
 
+def _national(text: str, key: bytes, back: bool) -> str | None:
+    """A telephone number with a leading zero, which stays."""
+    if not 9 <= len(re.sub(r"\D", "", text)) <= 12:
+        return None
+    return text[0] + _characters(text[1:], key, "phone", back)
+
+
+def _account(text: str, key: bytes, back: bool) -> str | None:
+    """An international bank account number: the country stays, and the check digits follow."""
+    plain = text.replace(" ", "")
+
+    def rest(country: str, check: str, body: str) -> int:
+        return int("".join(str(int(c, 36)) for c in body + country + check)) % 97
+
+    if not 15 <= len(plain) <= 34 or rest(plain[:2], plain[2:4], plain[4:]) != 1 or not 2 <= int(plain[2:4]) <= 98:
+        return None
+    body = _characters(plain[4:], key, "account", back)
+    new = iter(f"{plain[:2]}{98 - rest(plain[:2], '00', body):02}{body}")
+    return re.sub("[^ ]", lambda _: next(new), text)
+
+
+def _long_address(text: str, key: bytes, back: bool) -> str | None:
+    """An IPv6 address; very short ones, which program code may hold too, stay."""
+    try:
+        IPv6Address(text)
+    except ValueError:
+        return None
+    digits = text.replace(":", "")
+    if len(digits) < 8:
+        return None
+    new = iter(_hexadecimal(digits, key, back))
+    return re.sub("[^:]", lambda _: next(new), text)
+
+
 def _plain(kind: str, alphabets: tuple[str, ...] = _ALPHABETS) -> Callable[[str, bytes, bool], str]:
     return lambda text, key, back: _characters(text, key, kind, back, alphabets)
 
 
 #: What each kind looks like. Only the group named as the kind is replaced.
 FORMATS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
-    "email": (r"(?P<email>[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+)(?=(?:\.[A-Za-z0-9-]+)+)", _plain("email")),
+    "email": (
+        r"(?u:(?<![\w.+-])(?P<email>[\w.+-]{1,254}@[\w-]{1,63})(?=\.[\w-]))",
+        _plain("email", (*_ALPHABETS, *_ACCENTED)),
+    ),
+    "account": (r"(?<!\w)(?P<account>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)", _account),
+    "ipv6": (r"(?<![\w:])(?P<ipv6>(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4})(?![\w:])", _long_address),
     "address": (r"(?<![\d.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)", _address),
-    "date": (r"(?<![\d/.-])(?P<date>\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![/-]?\d)", _day),
+    "date": (r"(?<![\d/.-])(?P<date>\d{4}(?:-\d\d-|/\d\d/|\.\d\d\.)\d\d|\d\d[/.]\d\d[/.]\d{4})(?![/-]?\d)", _day),
     "security": (r"(?<![\d-])(?P<security>\d{3}-\d\d-\d{4})(?!-?\d)", _security_number),
     "phone": (r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?P<phone>(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!-?\d)", _plain("phone")),
     "international": (
@@ -160,9 +213,15 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
         r"(?P<international>\(?\d(?:[ .()/-]{0,2}\d){6,11})(?!\d)",
         _plain("phone"),
     ),
+    "national": (r"(?<![\w.,/+-])(?P<national>0\d{1,4}(?:[ /-]\d{2,8}){1,4})(?![\w/-]|[.,]\d)", _national),
     "card": (r"(?<!\d)(?P<card>\d(?:[ -]?\d){12,18})", _card),
     "access": (r"(?<!\w)(?:AKIA)(?P<access>[0-9A-Z]{16})(?!\w)", _plain("access", _ALPHABETS[::2])),
     "hex": (r"(?i:password|token|secret|key)\s?[=:]\s?\"?(?P<hex>[0-9a-fA-F]{16,64})(?!\w)", _hexadecimal),
+    # Other secrets have a digit or sign in them, so that words of a sentence stay.
+    "secret": (
+        r"(?i:password|passwd|pwd|token|secret|key)\s?[=:]\s?[\"']?(?P<secret>(?=[^\s\"']{0,63}[0-9])[^\s\"']{6,64})(?![^\s\"'])",
+        _plain("secret"),
+    ),
 }
 _ANY = re.compile("|".join(pattern for pattern, _ in FORMATS.values()), re.ASCII)
 _HINT = re.compile(r"[0-9@]")

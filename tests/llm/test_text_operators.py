@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import pairwise
 
@@ -299,6 +300,33 @@ def test_international_telephone_numbers():
         assert pseudonyms.replaced(new, b"key", back=True)[0] == f"call {code}{number}."
 
 
+@pytest.mark.parametrize("kind, value, gone", [
+    # Personal data made up for this test.
+    ("email", "jörg.weiß@firma.de", "jörg"), ("email", "müller@firma.de", "mü"), ("email", ".x@firma.de", "x@"),
+    ("date", "12/31/1999", "12/31"), ("date", "2024/02/29", "02/29"), ("date", "31.12.1999", "31.12"),
+    ("national", "0151 23456789", "23456789"), ("national", "06 12 34 56 78", "12 34"),
+    ("account", "DE89 3704 0044 0532 0130 00", "3704"), ("account", "GB82WEST12345698765432", "WEST"),
+    ("ipv6", "2001:db8:85a3::8a2e:370:7334", "85a3"), ("secret", "password: hunter2!x", "hunter"),
+])
+def test_more_kinds_of_personal_data(kind, value, gone):
+    text = f"see {value}, and so on" if kind != "secret" else f"see {value} and so on"
+    new, kinds = pseudonyms.replaced(text, b"key")
+    assert kinds == [kind] and gone not in new and len(new) == len(text)
+    assert pseudonyms.replaced(new, b"key", back=True)[0] == text
+
+
+def test_ordinary_text_stays():
+    text = "key: the 12 rules; 10:30:45; std::vector a::b; 0 1 2 3; 007 12; DE12 3456 7890 1234 5678 90; token: words follow"
+    assert pseudonyms.replaced(text, b"key") == (text, [])
+
+
+@pytest.mark.parametrize("word", ["a", "a1", "a.", "1", "é", "a@", "a:", "0 ", "A1", "1-"])
+def test_long_words_take_linear_time(word):
+    began = time.process_time()
+    pseudonyms.replaced(word * (1_000_000 // len(word)) + " x@y.de", b"key")
+    assert time.process_time() - began < 20
+
+
 def test_classifiers_on_held_out_texts(spark):
     texts = [prose(k, 30) + (" you fool" if k % 3 == 0 else " my friend") + (" !!!" * 20 if k % 5 == 0 else "") for k in range(600)]
     rows, known = documents(spark, texts), spark.range(400)
