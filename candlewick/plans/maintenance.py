@@ -85,6 +85,21 @@ def purged_to(spark: SparkSession, stores: Stores) -> dt.datetime:
     return dt.datetime.fromisoformat(files.read_text(spark, path)) if files.exists(spark, path) else dt.datetime.min
 
 
+def _start_notes(spark: SparkSession, stores: Stores) -> None:
+    """Begin the notes of stores that have none. Days that their histories hold count as
+    finished, and all raw days but the oldest as complete."""
+    if files.exists(spark, f"{stores.notes}/purged_to"):
+        return
+    known = {d for path in (stores.price_history, stores.ohlc_history) for d in store.list_partitions(spark, path, "dt")}
+    raw = {d for path in (stores.raw_ticks, stores.raw_candles) for d in store.list_partitions(spark, path, "dt")}
+    for day in known:
+        _finish(spark, stores, dt.date.fromisoformat(day), None, None)
+    limit = dt.datetime.min
+    if known and raw:
+        limit = dt.datetime.fromisoformat(min(raw)) + dt.timedelta(days=1)
+    files.write_text(spark, f"{stores.notes}/purged_to", limit.isoformat())
+
+
 def rollup_day(spark: SparkSession, stores: Stores, day: dt.date) -> dict[str, int]:
     """Roll up one UTC day (buckets starting in it) into both history tables, replacing
     those days. Returns the rows written per history table.
@@ -126,6 +141,7 @@ def run_daily(spark: SparkSession, stores: Stores, as_of: dt.datetime) -> dict[s
 
     A failing rollup raises before anything is purged. Returns, per table,
     (rows written, rows expired)."""
+    _start_notes(spark, stores)
     day = as_of.date() - dt.timedelta(days=1)
     written = rollup_day(spark, stores, day)
     expired = purge(spark, stores, as_of - dt.timedelta(days=S.RETENTION_DAYS))
@@ -144,6 +160,7 @@ def catch_up(spark: SparkSession, stores: Stores, as_of: dt.datetime, first_day:
     Days that were finished before are left alone. Only days that hold raw rows need a run,
     and the last one, which purges: a stray row from long ago costs one run, not one for
     every day since."""
+    _start_notes(spark, stores)
     last = as_of.date() - dt.timedelta(days=1)
     found = {d for path in (stores.raw_ticks, stores.raw_candles) for d in store.list_partitions(spark, path, "dt")}
     missed = {d for d in map(dt.date.fromisoformat, found) if first_day <= d <= last} - finished_days(spark, stores)

@@ -58,6 +58,9 @@ def test_catching_up_twice_keeps_history_whose_raw_rows_are_purged(spark, stores
     maintenance.catch_up(spark, stores, at("29 00:05:00"))
     maintenance.run_daily(spark, stores, at("16 00:05:00"))
     assert histories(spark, stores) == first
+    store.delete_path(spark, stores.notes)  # as in stores from before notes were kept
+    maintenance.catch_up(spark, stores, at("29 00:05:00"))
+    assert histories(spark, stores) == first
 
 
 def test_late_rows_correct_single_hours(spark, stores):
