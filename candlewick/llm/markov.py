@@ -28,8 +28,8 @@ ENDINGS = 4096
 FIRST_STEPS, PARTS = 6, 255
 #: Steps after those, each over all training texts.
 STEPS = 2
-#: Training follows the states over so many words at a time; scores follow them over whole texts.
-SEGMENT = 256
+#: Training follows pieces of so many words side by side; the size changes its speed, not its results.
+PIECE = 512
 
 _END = np.array([1], np.uint64)
 
@@ -110,38 +110,79 @@ class HiddenMarkovModel:
             total[:active] += np.log10(scale)
         return total[np.argsort(order)]
 
-    def expected(self, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Expected starts, moves and emissions of the states, by forward and backward recursions."""
-        cuts = [np.arange(a, b, SEGMENT) for a, b in zip(bounds[:-1], bounds[1:])]
-        starts = np.concatenate(cuts)
-        sizes = np.minimum(np.repeat(bounds[1:], [len(c) for c in cuts]) - starts, SEGMENT)
+    def _through(self, classes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Per piece, how likely its words are between each state at its first and last word, up to a factor."""
         order = np.argsort(-sizes, kind="stable")
         starts, sizes = starts[order], sizes[order]
+        states = len(self.start)
+        found = np.tile(np.eye(states), (len(sizes), 1, 1))
+        for step, n in enumerate(np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), "right")):
+            now = (found[:n].reshape(-1, states) @ self.moves).reshape(n, states, states) if step else found[:n]
+            now = now * self.emissions[classes[starts[:n] + step]][:, None]
+            if step % 8 == 0:
+                now /= now.sum((1, 2), keepdims=True)
+            found[:n] = now
+        found /= found.sum((1, 2), keepdims=True)
+        return found[np.argsort(order)]
+
+    def _around(
+        self, classes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, nth: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What the rest of its text says of each piece: the state at the word before it (zeros at a
+        text's start), and how likely the words after it are by the state at its last word."""
+        before, after = np.zeros((len(nth), len(self.start))), np.ones((len(nth), len(self.start)))
+        last = np.append(nth[1:] == 0, True)
+        split = np.flatnonzero((nth > 0) | ~last)
+        if len(split):
+            through = self._through(classes, starts[split], sizes[split])
+            for k, piece in zip(split, through):
+                state = (before[k] @ self.moves if nth[k] else self.start) @ piece
+                if not last[k]:
+                    before[k + 1] = state / state.sum()
+            for k, piece in zip(split[::-1], through[::-1]):
+                if nth[k]:
+                    likely = self.moves @ (piece @ after[k])
+                    after[k - 1] = likely / likely.sum()
+        return before, after
+
+    def expected(self, classes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Expected starts, moves and emissions of the states, by forward and backward recursions.
+
+        Pieces of long texts are followed side by side, each with what the rest of its text says
+        of it, so the counts are those of whole texts."""
+        pieces = -(-np.diff(bounds) // PIECE)
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        starts = np.repeat(bounds[:-1], pieces) + nth * PIECE
+        sizes = np.minimum(np.repeat(bounds[1:], pieces) - starts, PIECE)
+        before, after = self._around(classes, starts, sizes, nth)
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes, first, before, after = (x[order] for x in (starts, sizes, nth == 0, before, after))
         active = np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), "right")
         forward, emitted = [], []
         for step, n in enumerate(active):
             b = self.emissions[classes[starts[:n] + step]]
-            state = (forward[-1][:n] @ self.moves if step else self.start) * b
+            state = (forward[-1][:n] @ self.moves if step else before @ self.moves + first[:, None] * self.start) * b
             scale = state.sum(1, keepdims=True)
             forward.append(state / scale)
             emitted.append(b / scale)
-        moved, later = np.zeros_like(self.moves), np.ones((active[-1], len(self.start)))
+        moved, later = np.zeros_like(self.moves), np.ones((0, len(self.start)))
         counts = np.zeros((self.emissions.shape[0], len(self.start)))
         seen, owned = [], []
         for step in range(len(active) - 1, -1, -1):
             n = active[step]
             if len(later) < n:
-                later = np.concatenate([later, np.ones((n - len(later), len(self.start)))])
+                ending = after[len(later) : n]
+                ending = ending / (forward[step][len(later) :] * ending).sum(1, keepdims=True)
+                later = np.concatenate([later, ending])
             seen.append(forward[step] * later)
             owned.append(classes[starts[:n] + step])
-            if step:
-                weighted = emitted[step] * later
-                moved += self.moves * (forward[step - 1][:n].T @ weighted)
-                later = weighted @ self.moves.T
+            weighted = emitted[step] * later
+            moved += self.moves * ((forward[step - 1][:n] if step else before).T @ weighted)
+            later = weighted @ self.moves.T
         weights, kinds = np.concatenate(seen), np.concatenate(owned)
         for k in range(len(self.start)):
             counts[:, k] = np.bincount(kinds, weights[:, k], len(counts))
-        return seen[-1].sum(0), moved, counts
+        return seen[-1][first].sum(0), moved, counts
 
     def updated(self, starts: np.ndarray, moves: np.ndarray, emissions: np.ndarray) -> HiddenMarkovModel:
         """The model that makes these expected counts likeliest, with a little smoothing."""

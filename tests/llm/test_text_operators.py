@@ -220,6 +220,34 @@ def test_forward_recursion_sums_over_all_paths():
     assert model.expected(np.array(seen), np.array([0, 4]))[2].sum() == pytest.approx(4)
 
 
+@pytest.mark.parametrize("piece", [1, 2, 3, 100])
+def test_training_counts_equal_sums_over_all_paths_however_texts_are_cut(piece, monkeypatch):
+    monkeypatch.setattr(markov, "PIECE", piece)
+    random_ = np.random.default_rng(2)
+    start, moves, emissions = (x / x.sum(-1, keepdims=True) for x in (random_.random(2), random_.random((2, 2)), random_.random((2, 3))))
+    model = markov.HiddenMarkovModel(np.zeros(0, np.uint64), None, None, start, moves, emissions.T)
+    texts = [[2, 0, 1, 1, 2, 0, 0], [1], [0, 2, 2], [1, 0, 2, 1]]
+    starts, moved, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for words in texts:
+        paths = {}
+        for path in np.ndindex(*[2] * len(words)):
+            p = start[path[0]] * emissions[path[0], words[0]]
+            for t in range(1, len(words)):
+                p *= moves[path[t - 1], path[t]] * emissions[path[t], words[t]]
+            paths[path] = p
+        whole = sum(paths.values())
+        for path, p in paths.items():
+            starts[path[0]] += p / whole
+            for t, state in enumerate(path):
+                emitted[words[t], state] += p / whole
+                if t:
+                    moved[path[t - 1], state] += p / whole
+    bounds = np.cumsum([0, *map(len, texts)])
+    found = model.expected(np.array(sum(texts, [])), bounds)
+    for got, wanted in zip(found, (starts, moved, emitted)):
+        assert got == pytest.approx(wanted)
+
+
 def test_last_training_steps_count_all_texts_alike(spark, monkeypatch):
     seen, updated = [], markov.HiddenMarkovModel.updated
     monkeypatch.setattr(markov.HiddenMarkovModel, "updated", lambda *a: seen.append(a[3].sum()) or updated(*a))
