@@ -193,6 +193,20 @@ def envelopes(accepted: DataFrame) -> DataFrame:
     )
 
 
+def _measures(quote: Column) -> list[Column]:
+    """A tick's measures, as its coin's ``quote`` gives them."""
+    same = [
+        "percent_change_1h", "percent_change_24h", "percent_change_7d", "percent_change_30d",
+        "percent_change_60d", "percent_change_90d", "percent_change_1y",
+    ]
+    return [
+        quote.getField("price").alias("price"),
+        quote.getField("volume_24h").alias("volume_24"),
+        quote.getField("market_cap").alias("market_cap"),
+        *[quote.getField(c).alias(c) for c in same],
+    ]
+
+
 def ticks_from_records(df: DataFrame, time_col: str, records: str = "records") -> DataFrame:
     """One tick per record: currency = symbol, the given time, the listing source tag,
     name and supplies, and the measures of the record's first quote whatever its name."""
@@ -206,13 +220,23 @@ def ticks_from_records(df: DataFrame, time_col: str, records: str = "records") -
         F.col("r.circulating_supply").alias("circulating_supply"),
         F.col("r.total_supply").alias("total_supply"),
         F.col("r.max_supply").alias("max_supply"),
-        q.getField("price").alias("price"),
-        q.getField("volume_24h").alias("volume_24"),
-        q.getField("market_cap").alias("market_cap"),
-        *[q.getField(c).alias(c) for c in (
-            "percent_change_1h", "percent_change_24h", "percent_change_7d", "percent_change_30d",
-            "percent_change_60d", "percent_change_90d", "percent_change_1y",
-        )],
+        *_measures(q),
+    )
+
+
+def ticks_not_in_usd(accepted: DataFrame) -> DataFrame:
+    """The ticks of accepted polls whose measures are in another currency than USD, as they come
+    from the coin's first quote: that quote's name, and the measures of the coin's first USD
+    quote. Without one, ``repaired`` is false and the measures are NULL."""
+    rows = accepted.select("polled_at", F.explode("records").alias("r"))
+    in_usd = lambda quote: quote.getField("name").eqNullSafe(F.lit("USD"))
+    first, usd = F.get("r.quotes", F.lit(0)), F.get(F.filter("r.quotes", in_usd), F.lit(0))
+    return rows.where(~in_usd(first)).select(
+        F.col("r.symbol").alias("currency"),
+        F.col("polled_at").alias("timestamp"),
+        first.getField("name").alias("quote_name"),
+        usd.isNotNull().alias("repaired"),
+        *_measures(usd),
     )
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from candlewick import schemas as S
 from candlewick.functions.time import utc_date
-from candlewick.operators import candles, listings, symbols
+from candlewick.operators import candles, listings, rollups, symbols
+from candlewick.plans import maintenance
 from candlewick.plans.maintenance import RAW_CANDLE_STORE_DDL, RAW_TICK_STORE_DDL
 from candlewick.session import ensure_utc, run_dir
 from candlewick.sources import store
@@ -83,3 +84,16 @@ def candles_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     if not store.exists(spark, f"{root}/raw_candles"):
         return spark.createDataFrame([], S.RAW_CANDLE_DDL)
     return store.read_store(spark, f"{root}/raw_candles", RAW_CANDLE_STORE_DDL).select(*S.RAW_CANDLE_COLUMNS)
+
+
+def usd_tick_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ticks from landed listing responses and roll them up, then correct those that were
+    priced in another currency than USD; returns the corrections."""
+    stores = maintenance.Stores.under(run_dir(ensure_utc(spark), "usd-repair"))
+    responses = read_table(spark, data_dir, "listing_responses")
+    load_listing_ticks(responses, stores.raw_ticks, f"{stores.raw_ticks}_rejected", "listings")
+    ticks = store.read_store(spark, stores.raw_ticks, RAW_TICK_STORE_DDL)
+    store.write_days(maintenance.with_history_date(rollups.hourly_prices(ticks)), stores.price_history)
+    wrong = listings.ticks_not_in_usd(listings.accepted_polls(responses)).checkpoint()
+    maintenance.repair_quotes(spark, stores, wrong)
+    return wrong

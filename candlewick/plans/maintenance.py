@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick import schemas as S
-from candlewick.functions.time import bucket_date
+from candlewick.functions.time import bucket_date, hour_end, utc_date
 from candlewick.operators import corrections, rollups
 from candlewick.plans.schedule import RUN_TIME_OF_DAY, as_timestamp
 from candlewick.session import ensure_utc, run_dir
@@ -213,6 +213,23 @@ def repair_late(spark: SparkSession, stores: Stores) -> tuple[DataFrame, DataFra
     return fixed[0], fixed[1]
 
 
+def repair_quotes(spark: SparkSession, stores: Stores, wrong: DataFrame) -> None:
+    """Correct stored ticks that were priced in another currency than USD, and the price history.
+
+    ``wrong`` is as ``listings.ticks_not_in_usd`` gives it. History is corrected in the
+    hours that it holds; those whose raw ticks are purged stay as they are. A second run changes
+    nothing."""
+    keys = ["currency", "timestamp"]
+    fixes = wrong.drop("quote_name", "repaired").dropDuplicates(keys).checkpoint()
+    days = [r.dt.isoformat() for r in fixes.select(utc_date("timestamp").alias("dt")).distinct().collect()]
+    store.correct(spark, stores.raw_ticks, RAW_TICK_STORE_DDL, fixes, keys, days)
+    held = set(files.list_partitions(spark, stores.price_history, "dt"))
+    ticks = store.read_days(spark, stores.raw_ticks, RAW_TICK_STORE_DDL, [d for d in days if d in held])
+    touched = fixes.select(hour_end("timestamp").alias("record_datetime"), F.col("currency").alias("symbol")).distinct()
+    prices = rollups.hourly_prices(ticks).join(touched, ["record_datetime", "symbol"], "left_semi")
+    _put_hours(spark, stores.price_history, PRICE_HISTORY_DDL, prices, ["record_datetime", "symbol"])
+
+
 def _report(spark: SparkSession, counts: dict[str, tuple[int, int]]) -> DataFrame:
     rows = [(k, int(w), int(e)) for k, (w, e) in counts.items()]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_expired bigint")

@@ -147,6 +147,28 @@ def _rewrite(spark: SparkSession, path: str, ddl: str, days: list[str], change,
     switch.replace(spark, path, change(rows), ["dt", "batch_id"] if by_load else ["dt"], old)
 
 
+def correct(spark: SparkSession, path: str, ddl: str, rows: DataFrame, keys: list[str], days: list[str]) -> None:
+    """Give the stored rows of some days the values of those in ``rows`` with equal ``keys``.
+
+    ``rows`` has each key once. All other stored rows and columns stay as they are, and readers
+    see each day as before or after."""
+    path = path.rstrip("/")
+    switch.settle(spark, path)
+    values = [c for c in rows.columns if c not in keys]
+    new = rows.select(*keys, F.struct(*values).alias("_new"))
+
+    def change(stored: DataFrame) -> DataFrame:
+        joined = stored.join(new, keys, "left")
+        put = {c: F.when(F.col("_new").isNull(), F.col(c)).otherwise(F.col(f"_new.{c}")).alias(c) for c in values}
+        parts = [c for c in ("dt", "batch_id") if c in stored.columns]
+        return _laid_out(joined.select(*[put.get(c, F.col(c)) for c in stored.columns]), parts, keys)
+
+    held = set(list_partitions(spark, path, "dt"))
+    days = [d for d in days if d in held]
+    if days:
+        _rewrite(spark, path, ddl, days, change)
+
+
 def expire(spark: SparkSession, path: str, ddl: str, ts_col: str, cutoff: dt.datetime) -> int:
     """Remove rows with ``ts_col < cutoff`` from a raw store and return how many.
 
