@@ -115,15 +115,16 @@ class HiddenMarkovModel:
         order = np.argsort(-sizes, kind="stable")
         starts, sizes = starts[order], sizes[order]
         states = len(self.start)
-        found = np.tile(np.eye(states), (len(sizes), 1, 1))
+        # By first state, so that each product is too small for threads of its own.
+        found = np.repeat(np.eye(states)[:, None], len(sizes), 1)
         for step, n in enumerate(np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), "right")):
-            now = (found[:n].reshape(-1, states) @ self.moves).reshape(n, states, states) if step else found[:n]
-            now = now * self.emissions[classes[starts[:n] + step]][:, None]
+            now = found[:, :n] @ self.moves if step else found[:, :n]
+            now = now * self.emissions[classes[starts[:n] + step]]
             if step % 8 == 0:
-                now /= now.sum((1, 2), keepdims=True)
-            found[:n] = now
-        found /= found.sum((1, 2), keepdims=True)
-        return found[np.argsort(order)]
+                now /= now.sum((0, 2))[:, None]
+            found[:, :n] = now
+        found /= found.sum((0, 2))[:, None]
+        return found.swapaxes(0, 1)[np.argsort(order)]
 
     def _around(
         self, classes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, nth: np.ndarray
