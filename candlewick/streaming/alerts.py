@@ -60,7 +60,8 @@ def price_moves(ticks: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         elif reference is None:
             reference = float(prices[0])
         state.update((int(latest[-1]), reference))
-        yield pd.DataFrame(alerts, columns=["currency", "time", "price", "reference_price", "change"])
+        if alerts:
+            yield pd.DataFrame(alerts, columns=["currency", "time", "price", "reference_price", "change"])
 
     found = rows.groupBy("currency").applyInPandasWithState(
         follow, "currency string, time bigint, price double, reference_price double, change double",
