@@ -168,3 +168,25 @@ def test_compaction_report(spark, sf0001):
     got = report.where("table_name = 'raw_ticks'").select("dt", "rows", "batches")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert all(r.files_after == 1 <= r.files_before for r in report.collect())
+
+
+def tasks_of(spark, group, step):
+    """What ``step`` returns, and the tasks of each Spark job that it ran."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        result = step()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    return result, [tracker.getStageInfo(s).numTasks for s in stages]
+
+
+def test_many_loads_are_counted_and_listed_in_few_tasks(spark, tmp_path):
+    path, loads = str(tmp_path / "raw"), 80
+    store.append_raw(ticks(spark, [("AAA", "16 10:00:00", float(k), f"b{k}") for k in range(loads)]), path, "timestamp")
+    files, tasks = tasks_of(spark, "count", lambda: store.data_files(spark, path))
+    assert dict(files) == {"2024-05-16": loads} and tasks == []
+    back, tasks = tasks_of(spark, "list", lambda: store.read_store(spark, path, RAW_TICK_STORE_DDL))
+    assert max(tasks) <= store.TASKS_PER_CORE * spark.sparkContext.defaultParallelism < loads
+    assert back.count() == back.select("batch_id").distinct().count() == loads
