@@ -10,7 +10,7 @@ from candlewick import schemas as S
 from candlewick.operators import corrections, rollups
 from candlewick.plans import maintenance
 from candlewick.plans.maintenance import OHLC_HISTORY_DDL, PRICE_HISTORY_DDL, RAW_CANDLE_STORE_DDL, RAW_TICK_STORE_DDL
-from candlewick.session import ensure_utc
+from candlewick.session import ensure_utc, settings
 from candlewick.sources import store, switch
 from candlewick.sources.tables import read_table
 from candlewick.streaming import hourly
@@ -190,3 +190,17 @@ def test_many_loads_are_counted_and_listed_in_few_tasks(spark, tmp_path):
     back, tasks = tasks_of(spark, "list", lambda: store.read_store(spark, path, RAW_TICK_STORE_DDL))
     assert max(tasks) <= store.TASKS_PER_CORE * spark.sparkContext.defaultParallelism < loads
     assert back.count() == back.select("batch_id").distinct().count() == loads
+
+
+def test_each_load_is_one_file_however_large_the_table(spark, tmp_path):
+    path, loads = str(tmp_path / "raw"), 40
+    ensure_utc(spark)
+    fields = enumerate(S.struct_type(S.RAW_TICK_DDL))
+    made = {f.name: F.rand(k) if f.dataType.typeName() == "double" else F.lit("x") for k, f in fields}
+    made |= {"timestamp": F.lit(at("16 10:00:00")), "batch_id": F.concat(F.lit("b"), F.col("id") % loads)}
+    rows = spark.range(0, 40_000, 1, 8).select(*[c.alias(name) for name, c in made.items()])
+    # Several times what a task should take, but no single load is.
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
+        store.append_raw(rows, path, "timestamp")
+    assert dict(store.data_files(spark, path)) == {"2024-05-16": loads}
+    assert store.read_store(spark, path, RAW_TICK_STORE_DDL).count() == 40_000
